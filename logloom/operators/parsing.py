@@ -166,13 +166,20 @@ def _system_time(canon: Column, fmt: Column, parts: Column, year: Column) -> Col
     return out
 
 
-def classify_lines(lines: DataFrame, syslog_year: int | None = None) -> DataFrame:
+def classify_lines(
+    lines: DataFrame, syslog_year: int | None = None, system_formats: list[str] | None = SYSTEM_PARSE_ORDER
+) -> DataFrame:
     """Every input row plus the parse decision.
 
     Added columns: ``stripped`` (the line without surrounding white space),
     ``blank``, ``format`` (the winning format, NULL when rejected or blank),
     ``kind`` (``access`` or ``system``), ``timestamp``, ``utc_offset_sec`` and
     ``canon``, the winning pattern's canonical string.
+
+    ``system_formats`` may cut the system precedence list short, or be empty:
+    whether a line is an access line never depends on the system patterns, and
+    whether it belongs to a system format depends only on the formats before
+    it, so a query about one format skips the patterns after it.
     """
     year = F.lit(default_syslog_year() if syslog_year is None else int(syslog_year))
     df = _with(lines, stripped=strip_line(F.col("value")))
@@ -192,11 +199,12 @@ def classify_lines(lines: DataFrame, syslog_year: int | None = None) -> DataFram
             F.col("acc_time_parts").isNotNull(), timeparse.access_time(F.col("acc_time_parts"))
         ),
     )
+    order = list(system_formats or [])
     df = _with(
         df,
-        sys_canon=F.when(
-            F.col("access_time").isNull(), _canonical(F.col("stripped"), SYSTEM_PARSE_ORDER)
-        ),
+        sys_canon=F.when(F.col("access_time").isNull(), _canonical(F.col("stripped"), order))
+        if order
+        else F.lit(None).cast("string"),
     )
     df = _with(
         df,
@@ -344,7 +352,10 @@ def extract_fields(classified: DataFrame, keep: list[str] | tuple[str, ...] = ()
 
 
 def parse_logs(
-    lines: DataFrame, syslog_year: int | None = None, keep: list[str] | tuple[str, ...] = ()
+    lines: DataFrame,
+    syslog_year: int | None = None,
+    keep: list[str] | tuple[str, ...] = (),
+    system_formats: list[str] | None = SYSTEM_PARSE_ORDER,
 ) -> DataFrame:
     """Mixed-format lines to one typed row per accepted line.
 
@@ -352,20 +363,21 @@ def parse_logs(
     ``system``; columns the kind lacks are NULL. Blank and rejected lines give
     no row. ``keep`` carries extra input columns through unchanged.
     """
-    return extract_fields(classify_lines(lines, syslog_year), keep)
+    return extract_fields(classify_lines(lines, syslog_year, system_formats), keep)
 
 
 def parse_format(lines: DataFrame, fmt: str, syslog_year: int | None = None) -> DataFrame:
     """Rows whose winning format is ``fmt``, with that format's columns."""
     if fmt not in JAVA_PATTERNS:
         raise ValueError(f"unknown log format {fmt!r}")
-    parsed = parse_logs(lines, syslog_year).filter(F.col("format") == fmt)
+    upto = [] if fmt in ACCESS_FORMATS else SYSTEM_PARSE_ORDER[: SYSTEM_PARSE_ORDER.index(fmt) + 1]
+    parsed = parse_logs(lines, syslog_year, system_formats=upto).filter(F.col("format") == fmt)
     return parsed.select(*(ACCESS_OUTPUT if fmt in ACCESS_FORMATS else SYSTEM_OUTPUT))
 
 
 def parsed_access_rows(lines: DataFrame, syslog_year: int | None = None) -> DataFrame:
     """Accepted access lines in the access layout, plus ``format``."""
-    parsed = parse_logs(lines, syslog_year).filter(F.col("kind") == ACCESS)
+    parsed = parse_logs(lines, syslog_year, system_formats=[]).filter(F.col("kind") == ACCESS)
     return parsed.select(*ACCESS_OUTPUT, "format")
 
 
