@@ -51,56 +51,57 @@ def _partitions(table: str) -> list[str]:
     return ["load_id"] if table == "anomalies" else ["event_date", "load_id"]
 
 
-def _append(df: DataFrame, location: str, table: str, load_id: str, overwrite_load: bool = False) -> None:
+def append_rows(df: DataFrame, location: str, table: str, load_id: str) -> None:
+    """Append rows carrying all of the table's columns (ids as given) as one load."""
     rows = df.withColumn("load_id", F.lit(load_id))
     if table != "anomalies":
         rows = rows.withColumn("event_date", _event_date())
     rows = _typed(rows, table)
     order = "detected_at" if table == "anomalies" else "timestamp"
-    writer = rows.sortWithinPartitions(order).write.partitionBy(*_partitions(table))
-    if overwrite_load:
-        # Replacing exactly the partitions of this load makes a replay idempotent.
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    else:
-        writer = writer.mode("append")
-    writer.parquet(location)
+    rows.sortWithinPartitions(order).write.mode("append").partitionBy(*_partitions(table)).parquet(location)
 
 
 def write_access(df: DataFrame, location: str, load_id: str | None = None) -> str:
     """Append access rows (ids as given) to the stored access table; returns the load id."""
     load_id = load_id or new_load_id()
-    _append(df.select(*schemas.ACCESS_COLUMNS), location, "access_logs", load_id)
+    append_rows(df.select(*schemas.ACCESS_COLUMNS), location, "access_logs", load_id)
     return load_id
 
 
 def write_system(df: DataFrame, location: str, load_id: str | None = None) -> str:
     """Append system rows (ids as given) to the stored system table; returns the load id."""
     load_id = load_id or new_load_id()
-    _append(df.select(*schemas.SYSTEM_COLUMNS), location, "system_logs", load_id)
+    append_rows(df.select(*schemas.SYSTEM_COLUMNS), location, "system_logs", load_id)
     return load_id
 
 
+def load_stored(spark: SparkSession, location: str, table: str, load_id: str) -> bool:
+    """True when the stored table already holds rows of ``load_id`` (a partition lookup)."""
+    rows = read_stored(spark, location, table).filter(F.col("load_id") == load_id)
+    return bool(rows.limit(1).count())
+
+
 def append_with_new_ids(
     spark: SparkSession, df: DataFrame, location: str, table: str, load_id: str | None = None,
-    overwrite_load: bool = False,
+    skip_if_loaded: bool = False,
 ) -> str:
     """Append rows to a stored table, giving them ids that continue the table's.
 
     The table is created first when missing. ``df`` is read twice (row
     counts per partition, then the rows), so it should be persisted when
-    expensive.
+    expensive. With ``skip_if_loaded`` a load whose id is already stored is
+    not written again, which makes replaying a stream batch harmless.
     """
     load_id = load_id or new_load_id()
     create_if_missing(spark, location, table)
+    if skip_if_loaded and load_stored(spark, location, table, load_id):
+        return load_id
     existing = read_stored(spark, location, table)
-    if overwrite_load:
-        existing = existing.filter(F.col("load_id") != load_id)
-    # A single scalar, taken before the write so the job never reads the
-    # files it replaces. Only the id column is scanned.
+    # A single scalar, read before the write. Only the id column is scanned.
     first_id = next_id_after(existing.select("id")).first()["_first_id"]
     columns = [c for c in BASE_COLUMNS[table] if c != "id"]
     rows = with_dense_ids(df.select(*columns), int(first_id))
-    _append(rows, location, table, load_id, overwrite_load)
+    append_rows(rows, location, table, load_id)
     return load_id
 
 
