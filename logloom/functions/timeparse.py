@@ -82,47 +82,11 @@ def _p(parts: Column, idx: int) -> Column:
     return F.try_element_at(parts, F.lit(idx))
 
 
-def iso_naive(text: Column, start: int = 1) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` (fixed width, from ``start``) read as UTC."""
-    return make_utc(
-        _int(F.substring(text, start, 4)),
-        _int(F.substring(text, start + 5, 2)),
-        _int(F.substring(text, start + 8, 2)),
-        _int(F.substring(text, start + 11, 2)),
-        _int(F.substring(text, start + 14, 2)),
-        _int(F.substring(text, start + 17, 2)),
-    )
-
-
 def expand_year(two_digits: Column) -> Column:
     """Two-digit year to four: 69-99 are 19xx, 00-68 are 20xx."""
     return F.when(two_digits < CENTURY_PIVOT, two_digits + 2000).otherwise(two_digits + 1900)
 
 
-def short_year_slashed(text: Column, start: int = 1) -> Column:
-    """``yy/MM/dd HH:mm:ss`` (fixed width, from ``start``) read as UTC."""
-    return make_utc(
-        expand_year(_int(F.substring(text, start, 2))),
-        _int(F.substring(text, start + 3, 2)),
-        _int(F.substring(text, start + 6, 2)),
-        _int(F.substring(text, start + 9, 2)),
-        _int(F.substring(text, start + 12, 2)),
-        _int(F.substring(text, start + 15, 2)),
-    )
-
-
-def short_year_compact(text: Column, start: int = 1) -> Column:
-    """``yyMMddHHmmss`` (date and time digits back to back, from ``start``) read as UTC."""
-    return make_utc(
-        expand_year(_int(F.substring(text, start, 2))),
-        _int(F.substring(text, start + 2, 2)),
-        _int(F.substring(text, start + 4, 2)),
-        _int(F.substring(text, start + 6, 2)),
-        _int(F.substring(text, start + 8, 2)),
-        _int(F.substring(text, start + 10, 2)),
-    )
-
-
 def offset_seconds(zone: Column) -> Column:
     """Seconds east of UTC for ``Z``, ``+hhmm``, ``+hh:mm`` or with seconds."""
     digits = F.translate(zone, "+:-", "")
@@ -142,54 +106,90 @@ def access_time_parts(text: Column) -> Column:
     return time_parts(text, ACCESS_TIME, 7)
 
 
-def access_time(parts: Column) -> Column:
-    """Struct ``(ts, offset)`` from :func:`access_time_parts`, or NULL if invalid.
-
-    ``ts`` is the instant; ``offset`` the writer's offset in seconds.
-    """
-    offset = offset_seconds(_p(parts, 7))
-    local = make_utc(
-        _int(_p(parts, 3)),
-        month_number(_p(parts, 2)),
-        _int(F.ltrim(_p(parts, 1))),
-        _int(_p(parts, 4)),
-        _int(_p(parts, 5)),
-        _int(_p(parts, 6)),
-    )
-    instant = F.timestamp_seconds(F.unix_seconds(local) - offset)
-    return F.when(local.isNotNull(), F.struct(instant.alias("ts"), offset.alias("offset")))
+def access_components(parts: Column) -> dict[str, Column]:
+    """Wall-clock fields and offset of an access-log time, from :func:`access_time_parts`."""
+    return {
+        "y": _int(_p(parts, 3)),
+        "mo": month_number(_p(parts, 2)),
+        "d": _int(F.ltrim(_p(parts, 1))),
+        "h": _int(_p(parts, 4)),
+        "mi": _int(_p(parts, 5)),
+        "s": _int(_p(parts, 6)),
+        "off": offset_seconds(_p(parts, 7)),
+    }
 
 
 def apache_error_time_parts(text: Column) -> Column:
     return time_parts(text, APACHE_ERROR_TIME, 7)
 
 
-def apache_error_time(parts: Column) -> Column:
-    """``Dow Mon d H:M:S yyyy`` as UTC; the weekday need not fit the date."""
-    return F.when(
-        is_weekday(_p(parts, 1)),
-        make_utc(
-            _int(_p(parts, 7)),
-            month_number(_p(parts, 2)),
-            _int(F.ltrim(_p(parts, 3))),
-            _int(_p(parts, 4)),
-            _int(_p(parts, 5)),
-            _int(_p(parts, 6)),
-        ),
-    )
+def apache_error_components(parts: Column) -> dict[str, Column]:
+    """``Dow Mon d H:M:S yyyy``; ``ok`` requires a real weekday abbreviation (it need not fit the date)."""
+    return {
+        "y": _int(_p(parts, 7)),
+        "mo": month_number(_p(parts, 2)),
+        "d": _int(F.ltrim(_p(parts, 3))),
+        "h": _int(_p(parts, 4)),
+        "mi": _int(_p(parts, 5)),
+        "s": _int(_p(parts, 6)),
+        "ok": is_weekday(_p(parts, 1)),
+    }
 
 
 def syslog_time_parts(text: Column) -> Column:
     return time_parts(text, SYSLOG_TIME, 5)
 
 
-def syslog_time(parts: Column, year: Column) -> Column:
-    """``Mon d H:M:S`` in the given year as UTC; 29 February needs a leap year."""
-    return make_utc(
-        year,
-        month_number(_p(parts, 1)),
-        _int(F.ltrim(_p(parts, 2))),
-        _int(_p(parts, 3)),
-        _int(_p(parts, 4)),
-        _int(_p(parts, 5)),
-    )
+def syslog_components(parts: Column, year: Column) -> dict[str, Column]:
+    """``Mon d H:M:S`` in the given year; 29 February then needs a leap year."""
+    return {
+        "y": year,
+        "mo": month_number(_p(parts, 1)),
+        "d": _int(F.ltrim(_p(parts, 2))),
+        "h": _int(_p(parts, 3)),
+        "mi": _int(_p(parts, 4)),
+        "s": _int(_p(parts, 5)),
+        "ok": parts.isNotNull(),
+    }
+
+
+def iso_components(text: Column, start: int = 1) -> dict[str, Column]:
+    """``yyyy-MM-dd HH:mm:ss`` at a fixed position."""
+    return {
+        "y": _int(F.substring(text, start, 4)),
+        "mo": _int(F.substring(text, start + 5, 2)),
+        "d": _int(F.substring(text, start + 8, 2)),
+        "h": _int(F.substring(text, start + 11, 2)),
+        "mi": _int(F.substring(text, start + 14, 2)),
+        "s": _int(F.substring(text, start + 17, 2)),
+        "ok": F.lit(True),
+    }
+
+
+def short_slashed_components(text: Column, start: int = 1) -> dict[str, Column]:
+    """``yy/MM/dd HH:mm:ss`` at a fixed position."""
+    return {
+        "y": expand_year(_int(F.substring(text, start, 2))),
+        "mo": _int(F.substring(text, start + 3, 2)),
+        "d": _int(F.substring(text, start + 6, 2)),
+        "h": _int(F.substring(text, start + 9, 2)),
+        "mi": _int(F.substring(text, start + 12, 2)),
+        "s": _int(F.substring(text, start + 15, 2)),
+        "ok": F.lit(True),
+    }
+
+
+def short_compact_components(text: Column, start: int = 1) -> dict[str, Column]:
+    """``yyMMddHHmmss`` at a fixed position."""
+    return {
+        "y": expand_year(_int(F.substring(text, start, 2))),
+        "mo": _int(F.substring(text, start + 2, 2)),
+        "d": _int(F.substring(text, start + 4, 2)),
+        "h": _int(F.substring(text, start + 6, 2)),
+        "mi": _int(F.substring(text, start + 8, 2)),
+        "s": _int(F.substring(text, start + 10, 2)),
+        "ok": F.lit(True),
+    }
+
+
+COMPONENTS = ("y", "mo", "d", "h", "mi", "s")

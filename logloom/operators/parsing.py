@@ -117,53 +117,70 @@ def _format_of(canon: Column) -> Column:
     return F.when(_matched(canon), out)
 
 
-def _part(s: Column, sep: str, limit: int, idx: int) -> Column:
-    """Element ``idx`` (1-based) of ``s`` split on a literal separator."""
-    pattern = "\\" + sep if sep in "]|" else sep
-    return F.try_element_at(F.split(s, pattern, limit), F.lit(idx))
+def _rest(s: Column, start: int) -> Column:
+    return F.substr(s, F.lit(start))
 
 
-def _before(s: Column, sep: str) -> Column:
-    return F.substring_index(s, sep, 1)
+def _el(arr: Column, idx: int) -> Column:
+    return F.try_element_at(arr, F.lit(idx))
 
 
-def _after(s: Column, sep: str) -> Column:
-    return _part(s, sep, 2, 2)
+def _split(s: Column, sep: str, limit: int) -> Column:
+    """``s`` split on a literal one-character separator into at most ``limit`` parts."""
+    return F.split(s, "\\" + sep if sep in "]|" else sep, limit)
 
 
-def _rest(s: Column, start: int) -> Column:
-    return F.substr(s, F.lit(start))
-
+def _case(fmt: Column, values: dict[str, Column]) -> Column:
+    out = None
+    for name, value in values.items():
+        out = (F if out is None else out).when(fmt == name, value)
+    return out
 
-def _access_time_text(canon: Column, fmt: Column) -> Column:
-    tail = _part(_rest(canon, BODY), " ", 6, 6)
-    return F.when(fmt == "nginx_combined", _before(tail, "]")).otherwise(tail)
 
+# Where each system layout's space-separated part starts in the canonical
+# string (after the marker, the tag and any fixed-width time), and how many
+# parts a split there yields; the last part keeps the rest of the line.
+_SYSTEM_SPLIT = {
+    "apache_error": (BODY, 2),  # level | time]message
+    "syslog": (BODY, 4),  # host | service | pid | time]message
+    "zookeeper": (BODY + 19, 2),  # level | source<LF>message
+    "hadoop": (BODY + 19, 3),  # level | class | message
+    "openstack": (BODY + 19, 4),  # pid | level | module | message
+    "spark": (BODY + 17, 2),  # level | source:message
+    "windows": (BODY + 19, 3),  # level | component | message
+    "hdfs": (BODY + 12, 3),  # pid | level | source:message
+}
 
-def _system_time_text(canon: Column, fmt: Column) -> Column:
-    """The time text of the layouts that need a pattern check (Apache error, syslog)."""
-    body = _rest(canon, BODY)
-    return F.when(fmt == "apache_error", _before(_after(body, " "), "]")).when(
-        fmt == "syslog", _before(_part(body, " ", 4, 4), "]")
-    )
+# The second split, of one part of the first, for layouts that need it.
+_SYSTEM_SECOND = {
+    "apache_error": (2, "]"),
+    "syslog": (4, "]"),
+    "zookeeper": (2, "\n"),
+    "spark": (2, ":"),
+    "hdfs": (3, ":"),
+}
 
 
-def _system_time(canon: Column, fmt: Column, parts: Column, year: Column) -> Column:
-    # Fixed-width layouts are read straight from the canonical string.
-    branches = {
-        "apache_error": timeparse.apache_error_time(parts),
-        "syslog": timeparse.syslog_time(parts, year),
-        "zookeeper": timeparse.iso_naive(canon, BODY),
-        "hadoop": timeparse.iso_naive(canon, BODY),
-        "openstack": timeparse.iso_naive(canon, BODY),
-        "spark": timeparse.short_year_slashed(canon, BODY),
-        "windows": timeparse.iso_naive(canon, BODY),
-        "hdfs": timeparse.short_year_compact(canon, BODY),
+def _system_components(canon: Column, fmt: Column, parts: Column, year: Column) -> dict[str, Column]:
+    """Per field, the winning layout's value; fixed-width times come straight from the canonical string."""
+    by_format = {
+        "apache_error": timeparse.apache_error_components(parts),
+        "syslog": timeparse.syslog_components(parts, year),
+        "zookeeper": timeparse.iso_components(canon, BODY),
+        "hadoop": timeparse.iso_components(canon, BODY),
+        "openstack": timeparse.iso_components(canon, BODY),
+        "spark": timeparse.short_slashed_components(canon, BODY),
+        "windows": timeparse.iso_components(canon, BODY),
+        "hdfs": timeparse.short_compact_components(canon, BODY),
+    }
+    return {
+        key: _case(fmt, {name: comps[key] for name, comps in by_format.items()})
+        for key in timeparse.COMPONENTS + ("ok",)
     }
-    out = None
-    for name, value in branches.items():
-        out = (F if out is None else out).when(fmt == name, value)
-    return out
+
+
+def _make_utc(prefix: str) -> Column:
+    return timeparse.make_utc(*[F.col(f"{prefix}{k}") for k in timeparse.COMPONENTS])
 
 
 def classify_lines(
@@ -173,56 +190,80 @@ def classify_lines(
 
     Added columns: ``stripped`` (the line without surrounding white space),
     ``blank``, ``format`` (the winning format, NULL when rejected or blank),
-    ``kind`` (``access`` or ``system``), ``timestamp``, ``utc_offset_sec`` and
-    ``canon``, the winning pattern's canonical string.
+    ``kind`` (``access`` or ``system``), ``timestamp``, ``utc_offset_sec``, and
+    ``p``, ``q``, ``r``: the winning canonical string split into its fields
+    (see :func:`extract_fields`).
 
     ``system_formats`` may cut the system precedence list short, or be empty:
     whether a line is an access line never depends on the system patterns, and
     whether it belongs to a system format depends only on the formats before
     it, so a query about one format skips the patterns after it.
+
+    Every intermediate is its own projection, so it is computed once and read
+    by the expressions that need it; each canonical string is split once.
     """
     year = F.lit(default_syslog_year() if syslog_year is None else int(syslog_year))
     df = _with(lines, stripped=strip_line(F.col("value")))
-    # Each intermediate below is its own projection so that it is computed
-    # once and then read by the expressions that need it.
-    df = _with(df, acc_canon=_canonical(F.col("stripped"), ACCESS_FORMATS))
+
+    # Access: both layouts split the same way; combined splits its tail again.
+    df = _with(df, acc_raw=_canonical(F.col("stripped"), ACCESS_FORMATS))
+    matched = _matched(F.col("acc_raw"))
+    df = _with(df, acc_fmt=_format_of(F.col("acc_raw")),
+               acc_p=F.when(matched, _split(_rest(F.col("acc_raw"), BODY), " ", 6)))
+    combined = F.col("acc_fmt") == "nginx_combined"
+    df = _with(df, acc_q=F.when(combined, _split(_el(F.col("acc_p"), 6), "]", 2)))
     df = _with(
         df,
-        acc_canon=F.when(_matched(F.col("acc_canon")), F.col("acc_canon")),
-        acc_fmt=_format_of(F.col("acc_canon")),
+        acc_r=F.when(combined, _split(_el(F.col("acc_q"), 2), '"', 2)),
+        acc_time_parts=timeparse.access_time_parts(
+            F.when(combined, _el(F.col("acc_q"), 1)).otherwise(_el(F.col("acc_p"), 6))
+        ),
     )
-    df = _with(df, acc_time_text=_access_time_text(F.col("acc_canon"), F.col("acc_fmt")))
-    df = _with(df, acc_time_parts=timeparse.access_time_parts(F.col("acc_time_text")))
+    df = _with(df, **{f"a_{k}": v for k, v in timeparse.access_components(F.col("acc_time_parts")).items()})
+    df = _with(df, a_local=F.when(F.col("acc_time_parts").isNotNull(), _make_utc("a_")))
     df = _with(
         df,
         access_time=F.when(
-            F.col("acc_time_parts").isNotNull(), timeparse.access_time(F.col("acc_time_parts"))
+            F.col("a_local").isNotNull(),
+            F.struct(
+                F.timestamp_seconds(F.unix_seconds(F.col("a_local")) - F.col("a_off")).alias("ts"),
+                F.col("a_off").alias("offset"),
+            ),
         ),
     )
+
+    # System: only for lines that are not access lines.
     order = list(system_formats or [])
     df = _with(
         df,
-        sys_canon=F.when(F.col("access_time").isNull(), _canonical(F.col("stripped"), order))
+        sys_raw=F.when(F.col("access_time").isNull(), _canonical(F.col("stripped"), order))
         if order
         else F.lit(None).cast("string"),
     )
+    df = _with(df, sys_fmt=_format_of(F.col("sys_raw")))
+    fmt = F.col("sys_fmt")
     df = _with(
         df,
-        sys_canon=F.when(_matched(F.col("sys_canon")), F.col("sys_canon")),
-        sys_fmt=_format_of(F.col("sys_canon")),
+        sys_p=_case(
+            fmt,
+            {name: _split(_rest(F.col("sys_raw"), start), " ", n) for name, (start, n) in _SYSTEM_SPLIT.items()},
+        ),
     )
-    df = _with(df, sys_time_text=_system_time_text(F.col("sys_canon"), F.col("sys_fmt")))
     df = _with(
         df,
-        sys_time_parts=F.when(
-            F.col("sys_fmt") == "apache_error",
-            timeparse.apache_error_time_parts(F.col("sys_time_text")),
-        ).when(F.col("sys_fmt") == "syslog", timeparse.syslog_time_parts(F.col("sys_time_text"))),
+        sys_q=_case(
+            fmt, {name: _split(_el(F.col("sys_p"), i), sep, 2) for name, (i, sep) in _SYSTEM_SECOND.items()}
+        ),
     )
     df = _with(
         df,
-        system_time=_system_time(F.col("sys_canon"), F.col("sys_fmt"), F.col("sys_time_parts"), year),
+        sys_time_parts=F.when(fmt == "apache_error", timeparse.apache_error_time_parts(_el(F.col("sys_q"), 1)))
+        .when(fmt == "syslog", timeparse.syslog_time_parts(_el(F.col("sys_q"), 1))),
     )
+    components = _system_components(F.col("sys_raw"), fmt, F.col("sys_time_parts"), year)
+    df = _with(df, **{f"s_{k}": v for k, v in components.items()})
+    df = _with(df, system_time=F.when(F.col("s_ok"), _make_utc("s_")))
+
     is_access = F.col("access_time").isNotNull()
     is_system = F.col("system_time").isNotNull()
     return df.select(
@@ -233,89 +274,74 @@ def classify_lines(
         F.when(is_access, F.lit(ACCESS)).when(is_system, F.lit(SYSTEM)).alias("kind"),
         F.when(is_access, F.col("access_time.ts")).otherwise(F.col("system_time")).alias("timestamp"),
         F.when(is_access, F.col("access_time.offset")).alias("utc_offset_sec"),
-        F.when(is_access, F.col("acc_canon")).when(is_system, F.col("sys_canon")).alias("canon"),
+        F.when(is_access, F.col("acc_p")).when(is_system, F.col("sys_p")).alias("p"),
+        F.when(is_access, F.col("acc_q")).when(is_system, F.col("sys_q")).alias("q"),
+        F.when(is_access, F.col("acc_r")).alias("r"),
     )
 
 
-def _access_fields(canon: Column, fmt: Column) -> dict[str, Column]:
-    body = _rest(canon, BODY)
-    tail = _part(body, " ", 6, 6)
+def _access_fields(p: Column, q: Column, r: Column, fmt: Column) -> dict[str, Column]:
     combined = fmt == "nginx_combined"
-    after_time = _after(tail, "]")
     return {
-        "status": _part(body, " ", 6, 1).try_cast("int"),
-        "size": _part(body, " ", 6, 2).try_cast("bigint"),
-        "ip": _part(body, " ", 6, 3),
-        "method": _part(body, " ", 6, 4),
-        "path": _part(body, " ", 6, 5),
-        "referer": F.when(combined, _before(after_time, '"')),
-        "user_agent": F.when(combined, _after(after_time, '"')),
+        "status": _el(p, 1).try_cast("int"),
+        "size": _el(p, 2).try_cast("bigint"),
+        "ip": _el(p, 3),
+        "method": _el(p, 4),
+        "path": _el(p, 5),
+        "referer": F.when(combined, _el(r, 1)),
+        "user_agent": F.when(combined, _el(r, 2)),
     }
 
 
-def _system_fields(canon: Column, fmt: Column) -> dict[str, Column]:
-    body = _rest(canon, BODY)
-
-    def case(values: dict[str, Column]) -> Column:
-        out = None
-        for name, value in values.items():
-            out = (F if out is None else out).when(fmt == name, value)
-        return out
-
-    ae_rest = _after(body, " ")
-    sl_tail = _part(body, " ", 4, 4)
-    zk_rest = _rest(body, 20)
-    zk_after_level = _after(zk_rest, " ")
-    iso_rest = _rest(body, 20)
-    sp_rest = _rest(body, 18)
-    sp_after_level = _after(sp_rest, " ")
-    hd_rest = _rest(body, 13)
-    hd_after_level = _part(hd_rest, " ", 3, 3)
-    syslog_message = _after(sl_tail, "]")
+def _system_fields(p: Column, q: Column, fmt: Column) -> dict[str, Column]:
     return {
-        "level": case(
+        "level": _case(
+            fmt,
             {
-                "apache_error": _before(body, " "),
-                "syslog": levels.infer_level(syslog_message),
-                "zookeeper": levels.fold_level(_before(zk_rest, " ")),
-                "hadoop": levels.fold_level(_part(iso_rest, " ", 3, 1)),
-                "openstack": levels.fold_level(_part(iso_rest, " ", 4, 2)),
-                "spark": levels.fold_level(_before(sp_rest, " ")),
-                "windows": levels.fold_level(_part(iso_rest, " ", 3, 1)),
-                "hdfs": levels.fold_level(_part(hd_rest, " ", 3, 2)),
-            }
+                "apache_error": _el(p, 1),
+                "syslog": levels.infer_level(_el(q, 2)),
+                "zookeeper": levels.fold_level(_el(p, 1)),
+                "hadoop": levels.fold_level(_el(p, 1)),
+                "openstack": levels.fold_level(_el(p, 2)),
+                "spark": levels.fold_level(_el(p, 1)),
+                "windows": levels.fold_level(_el(p, 1)),
+                "hdfs": levels.fold_level(_el(p, 2)),
+            },
         ),
-        "source": case(
+        "source": _case(
+            fmt,
             {
                 "apache_error": F.lit("apache"),
-                "syslog": _part(body, " ", 4, 2),
-                "zookeeper": levels.before_colon(_before(zk_after_level, "\n")),
-                "hadoop": levels.short_source(_part(iso_rest, " ", 3, 2)),
-                "openstack": levels.short_source(_part(iso_rest, " ", 4, 3)),
-                "spark": levels.short_source(_before(sp_after_level, ":")),
-                "windows": _part(iso_rest, " ", 3, 2),
-                "hdfs": levels.short_source(_before(hd_after_level, ":")),
-            }
+                "syslog": _el(p, 2),
+                "zookeeper": levels.before_colon(_el(q, 1)),
+                "hadoop": levels.short_source(_el(p, 2)),
+                "openstack": levels.short_source(_el(p, 3)),
+                "spark": levels.short_source(_el(q, 1)),
+                "windows": _el(p, 2),
+                "hdfs": levels.short_source(_el(q, 1)),
+            },
         ),
-        "message": case(
+        "message": _case(
+            fmt,
             {
-                "apache_error": _after(ae_rest, "]"),
-                "syslog": syslog_message,
-                "zookeeper": _after(zk_after_level, "\n"),
-                "hadoop": _part(iso_rest, " ", 3, 3),
-                "openstack": _part(iso_rest, " ", 4, 4),
-                "spark": _after(sp_after_level, ":"),
-                "windows": _part(iso_rest, " ", 3, 3),
-                "hdfs": _after(hd_after_level, ":"),
-            }
+                "apache_error": _el(q, 2),
+                "syslog": _el(q, 2),
+                "zookeeper": _el(q, 2),
+                "hadoop": _el(p, 3),
+                "openstack": _el(p, 4),
+                "spark": _el(q, 2),
+                "windows": _el(p, 3),
+                "hdfs": _el(q, 2),
+            },
         ),
-        "hostname": F.when(fmt == "syslog", _before(body, " ")),
-        "pid": case(
+        "hostname": F.when(fmt == "syslog", _el(p, 1)),
+        "pid": _case(
+            fmt,
             {
-                "syslog": F.nullif(_part(body, " ", 4, 3), F.lit("")),
-                "openstack": _part(iso_rest, " ", 4, 1),
-                "hdfs": _before(hd_rest, " "),
-            }
+                "syslog": F.nullif(_el(p, 3), F.lit("")),
+                "openstack": _el(p, 1),
+                "hdfs": _el(p, 1),
+            },
         ).try_cast("bigint"),
     }
 
@@ -333,7 +359,7 @@ def rows_where(df: DataFrame, condition: Column, columns: list[Column]) -> DataF
 
 def extract_fields(classified: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Accepted rows of :func:`classify_lines` with all typed columns."""
-    canon = F.col("canon")
+    p, q, r = F.col("p"), F.col("q"), F.col("r")
     fmt = F.col("format")
     is_access = F.col("kind") == ACCESS
     is_system = F.col("kind") == SYSTEM
@@ -345,8 +371,8 @@ def extract_fields(classified: DataFrame, keep: list[str] | tuple[str, ...] = ()
         "timestamp": F.col("timestamp"),
         "utc_offset_sec": F.col("utc_offset_sec"),
     }
-    columns.update({k: F.when(is_access, v) for k, v in _access_fields(canon, fmt).items()})
-    columns.update({k: F.when(is_system, v) for k, v in _system_fields(canon, fmt).items()})
+    columns.update({k: F.when(is_access, v) for k, v in _access_fields(p, q, r, fmt).items()})
+    columns.update({k: F.when(is_system, v) for k, v in _system_fields(p, q, fmt).items()})
     out = [columns[name].cast(schemas.PARSED[name].dataType).alias(name) for name in schemas.PARSED_COLUMNS]
     return rows_where(classified, fmt.isNotNull(), out + [F.col(k) for k in keep])
 

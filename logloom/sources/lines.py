@@ -8,6 +8,22 @@ from pyspark.sql import functions as F
 from ..functions.text import is_blank, repair_utf8, strip_line
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a batch input that arrives in fewer partitions than the session has cores.
+
+    Parsing costs far more per row than reading, so a small table stored as
+    one or two row groups would otherwise be parsed by one or two tasks. A
+    large input already has many partitions and is left as it is, so this
+    never adds a shuffle at scale. Streaming inputs are left alone.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_log_lines(lines: DataFrame) -> DataFrame:
     """Non-blank lines with surrounding Unicode white space stripped.
 

@@ -40,7 +40,10 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "log_lines")
+    """The raw lines, spread over all cores when the table is small (see ``spread_small_input``)."""
+    from .lines import spread_small_input
+
+    return spread_small_input(read_table(spark, tables_dir, "log_lines"))
 
 
 def access_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
