@@ -77,6 +77,8 @@ LAYOUTS = {
 
 
 FORMAT_TAGS = {fmt: chr(ord("A") + i) for i, fmt in enumerate(LAYOUTS)}
+# Branches compare small integer codes (tag A is 1), not format names.
+FORMAT_CODES = {fmt: i + 1 for i, fmt in enumerate(LAYOUTS)}
 TAGGED_LAYOUTS = {fmt: " " + FORMAT_TAGS[fmt] + layout[1:] for fmt, layout in LAYOUTS.items()}
 BODY = 3  # position where a canonical string's groups start
 
@@ -109,12 +111,17 @@ def _matched(canon: Column) -> Column:
     return F.startswith(canon, F.lit(" "))
 
 
-def _format_of(canon: Column) -> Column:
-    tag = F.substring(canon, 2, 1)
-    out = None
-    for fmt, letter in FORMAT_TAGS.items():
-        out = (F if out is None else out).when(tag == letter, F.lit(fmt))
-    return F.when(_matched(canon), out)
+def _code_of(canon: Column) -> Column:
+    """The winning format's code, from the tag after the marker; NULL when nothing matched."""
+    return F.when(_matched(canon), F.ascii(F.substring(canon, 2, 1)) - F.lit(ord("A") - 1))
+
+
+def _name_of(code: Column) -> Column:
+    return F.try_element_at(F.array(*[F.lit(fmt) for fmt in LAYOUTS]), code)
+
+
+def _is(code: Column, fmt: str) -> Column:
+    return code == F.lit(FORMAT_CODES[fmt])
 
 
 def _rest(s: Column, start: int) -> Column:
@@ -133,7 +140,7 @@ def _split(s: Column, sep: str, limit: int) -> Column:
 def _case(fmt: Column, values: dict[str, Column]) -> Column:
     out = None
     for name, value in values.items():
-        out = (F if out is None else out).when(fmt == name, value)
+        out = (F if out is None else out).when(_is(fmt, name), value)
     return out
 
 
@@ -189,7 +196,8 @@ def classify_lines(
     """Every input row plus the parse decision.
 
     Added columns: ``stripped`` (the line without surrounding white space),
-    ``blank``, ``format`` (the winning format, NULL when rejected or blank),
+    ``blank``, ``code`` and ``format`` (the winning format's number and name,
+    NULL when rejected or blank),
     ``kind`` (``access`` or ``system``), ``timestamp``, ``utc_offset_sec``, and
     ``p``, ``q``, ``r``: the winning canonical string split into its fields
     (see :func:`extract_fields`).
@@ -208,9 +216,9 @@ def classify_lines(
     # Access: both layouts split the same way; combined splits its tail again.
     df = _with(df, acc_raw=_canonical(F.col("stripped"), ACCESS_FORMATS))
     matched = _matched(F.col("acc_raw"))
-    df = _with(df, acc_fmt=_format_of(F.col("acc_raw")),
+    df = _with(df, acc_fmt=_code_of(F.col("acc_raw")),
                acc_p=F.when(matched, _split(_rest(F.col("acc_raw"), BODY), " ", 6)))
-    combined = F.col("acc_fmt") == "nginx_combined"
+    combined = _is(F.col("acc_fmt"), "nginx_combined")
     df = _with(df, acc_q=F.when(combined, _split(_el(F.col("acc_p"), 6), "]", 2)))
     df = _with(
         df,
@@ -240,7 +248,7 @@ def classify_lines(
         if order
         else F.lit(None).cast("string"),
     )
-    df = _with(df, sys_fmt=_format_of(F.col("sys_raw")))
+    df = _with(df, sys_fmt=_code_of(F.col("sys_raw")))
     fmt = F.col("sys_fmt")
     df = _with(
         df,
@@ -257,8 +265,8 @@ def classify_lines(
     )
     df = _with(
         df,
-        sys_time_parts=F.when(fmt == "apache_error", timeparse.apache_error_time_parts(_el(F.col("sys_q"), 1)))
-        .when(fmt == "syslog", timeparse.syslog_time_parts(_el(F.col("sys_q"), 1))),
+        sys_time_parts=F.when(_is(fmt, "apache_error"), timeparse.apache_error_time_parts(_el(F.col("sys_q"), 1)))
+        .when(_is(fmt, "syslog"), timeparse.syslog_time_parts(_el(F.col("sys_q"), 1))),
     )
     components = _system_components(F.col("sys_raw"), fmt, F.col("sys_time_parts"), year)
     df = _with(df, **{f"s_{k}": v for k, v in components.items()})
@@ -266,11 +274,13 @@ def classify_lines(
 
     is_access = F.col("access_time").isNotNull()
     is_system = F.col("system_time").isNotNull()
+    df = _with(df, code=F.when(is_access, F.col("acc_fmt")).when(is_system, F.col("sys_fmt")))
     return df.select(
         *lines.columns,
         "stripped",
         is_blank(F.col("stripped")).alias("blank"),
-        F.when(is_access, F.col("acc_fmt")).when(is_system, F.col("sys_fmt")).alias("format"),
+        "code",
+        _name_of(F.col("code")).alias("format"),
         F.when(is_access, F.lit(ACCESS)).when(is_system, F.lit(SYSTEM)).alias("kind"),
         F.when(is_access, F.col("access_time.ts")).otherwise(F.col("system_time")).alias("timestamp"),
         F.when(is_access, F.col("access_time.offset")).alias("utc_offset_sec"),
@@ -281,7 +291,7 @@ def classify_lines(
 
 
 def _access_fields(p: Column, q: Column, r: Column, fmt: Column) -> dict[str, Column]:
-    combined = fmt == "nginx_combined"
+    combined = _is(fmt, "nginx_combined")
     return {
         "status": _el(p, 1).try_cast("int"),
         "size": _el(p, 2).try_cast("bigint"),
@@ -334,7 +344,7 @@ def _system_fields(p: Column, q: Column, fmt: Column) -> dict[str, Column]:
                 "hdfs": _el(q, 2),
             },
         ),
-        "hostname": F.when(fmt == "syslog", _el(p, 1)),
+        "hostname": F.when(_is(fmt, "syslog"), _el(p, 1)),
         "pid": _case(
             fmt,
             {
@@ -360,13 +370,13 @@ def rows_where(df: DataFrame, condition: Column, columns: list[Column]) -> DataF
 def extract_fields(classified: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Accepted rows of :func:`classify_lines` with all typed columns."""
     p, q, r = F.col("p"), F.col("q"), F.col("r")
-    fmt = F.col("format")
+    fmt = F.col("code")
     is_access = F.col("kind") == ACCESS
     is_system = F.col("kind") == SYSTEM
     columns = {
         "file": F.col("file"),
         "line_no": F.col("line_no"),
-        "format": fmt,
+        "format": F.col("format"),
         "kind": F.col("kind"),
         "timestamp": F.col("timestamp"),
         "utc_offset_sec": F.col("utc_offset_sec"),
@@ -374,7 +384,7 @@ def extract_fields(classified: DataFrame, keep: list[str] | tuple[str, ...] = ()
     columns.update({k: F.when(is_access, v) for k, v in _access_fields(p, q, r, fmt).items()})
     columns.update({k: F.when(is_system, v) for k, v in _system_fields(p, q, fmt).items()})
     out = [columns[name].cast(schemas.PARSED[name].dataType).alias(name) for name in schemas.PARSED_COLUMNS]
-    return rows_where(classified, fmt.isNotNull(), out + [F.col(k) for k in keep])
+    return rows_where(classified, F.col("format").isNotNull(), out + [F.col(k) for k in keep])
 
 
 def parse_logs(

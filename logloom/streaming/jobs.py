@@ -29,6 +29,7 @@ from .. import schemas
 from ..operators import parsing
 from ..session import configure
 from ..sinks.tables import append_with_new_ids
+from ..sources.lines import spread_small_input
 
 
 def read_line_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -87,13 +88,20 @@ def start_stream_ingest(
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Append every batch of arriving lines to the access and system tables until stopped."""
+    """Append every batch of arriving lines to the access and system tables until stopped.
+
+    Each micro-batch is parsed inside the batch function, where it is an
+    ordinary DataFrame: a small batch is spread over all cores first, and the
+    parsed rows are kept for the two appends.
+    """
     configure(spark)
-    parsed = parse_stream(read_line_stream(spark, source, max_files_per_trigger), since, syslog_year)
+    lines = read_line_stream(spark, source, max_files_per_trigger)
+    if since is not None:
+        lines = lines.filter(F.col("received_at") > F.lit(since).cast("timestamp"))
 
     def store(batch: DataFrame, batch_id: int) -> None:
         load_id = f"{name}-{batch_id:012d}"
-        rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        rows = parsing.parse_logs(spread_small_input(batch), syslog_year).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             access = rows.filter(F.col("kind") == parsing.ACCESS).select(
                 *[c for c in schemas.ACCESS_COLUMNS if c != "id"]
@@ -106,7 +114,7 @@ def start_stream_ingest(
         finally:
             rows.unpersist()
 
-    writer = parsed.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
+    writer = lines.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, processing_time).start()
 
 
