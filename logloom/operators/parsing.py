@@ -26,6 +26,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -83,6 +84,22 @@ TAGGED_LAYOUTS = {fmt: " " + FORMAT_TAGS[fmt] + layout[1:] for fmt, layout in LA
 BODY = 3  # position where a canonical string's groups start
 
 
+_PLANS: dict = {}
+
+
+def _cached(key: tuple, build):
+    """Column trees built once per Spark application and reused by every query.
+
+    Building them costs thousands of calls into the JVM; the trees are
+    unresolved expressions, so any DataFrame may use them.
+    """
+    sc = SparkContext._active_spark_context
+    full_key = (sc.applicationId if sc is not None else None, *key)
+    if full_key not in _PLANS:
+        _PLANS[full_key] = build()
+    return _PLANS[full_key]
+
+
 def default_syslog_year() -> int:
     """Syslog lines carry no year; by default they are read in the current UTC year."""
     return datetime.now(timezone.utc).year
@@ -210,76 +227,96 @@ def classify_lines(
     Every intermediate is its own projection, so it is computed once and read
     by the expressions that need it; each canonical string is split once.
     """
-    year = F.lit(default_syslog_year() if syslog_year is None else int(syslog_year))
-    df = _with(lines, stripped=strip_line(F.col("value")))
+    year = default_syslog_year() if syslog_year is None else int(syslog_year)
+    order = tuple(system_formats or ())
+    stages, output = _cached(("classify", order, year), lambda: _classify_plan(order, year))
+    df = lines
+    for stage in stages:
+        df = df.withColumns(stage)
+    return df.select(*lines.columns, *output)
+
+
+def _classify_plan(order: tuple[str, ...], syslog_year: int) -> tuple[list[dict[str, Column]], list[Column]]:
+    """The projection stages of :func:`classify_lines` and its output columns."""
+    year = F.lit(syslog_year)
+    stages: list[dict[str, Column]] = [{"stripped": strip_line(F.col("value"))}]
 
     # Access: both layouts split the same way; combined splits its tail again.
-    df = _with(df, acc_raw=_canonical(F.col("stripped"), ACCESS_FORMATS))
+    stages.append({"acc_raw": _canonical(F.col("stripped"), ACCESS_FORMATS)})
     matched = _matched(F.col("acc_raw"))
-    df = _with(df, acc_fmt=_code_of(F.col("acc_raw")),
-               acc_p=F.when(matched, _split(_rest(F.col("acc_raw"), BODY), " ", 6)))
-    combined = _is(F.col("acc_fmt"), "nginx_combined")
-    df = _with(df, acc_q=F.when(combined, _split(_el(F.col("acc_p"), 6), "]", 2)))
-    df = _with(
-        df,
-        acc_r=F.when(combined, _split(_el(F.col("acc_q"), 2), '"', 2)),
-        acc_time_parts=timeparse.access_time_parts(
-            F.when(combined, _el(F.col("acc_q"), 1)).otherwise(_el(F.col("acc_p"), 6))
-        ),
+    stages.append(
+        {
+            "acc_fmt": _code_of(F.col("acc_raw")),
+            "acc_p": F.when(matched, _split(_rest(F.col("acc_raw"), BODY), " ", 6)),
+        }
     )
-    df = _with(df, **{f"a_{k}": v for k, v in timeparse.access_components(F.col("acc_time_parts")).items()})
-    df = _with(df, a_local=F.when(F.col("acc_time_parts").isNotNull(), _make_utc("a_")))
-    df = _with(
-        df,
-        access_time=F.when(
-            F.col("a_local").isNotNull(),
-            F.struct(
-                F.timestamp_seconds(F.unix_seconds(F.col("a_local")) - F.col("a_off")).alias("ts"),
-                F.col("a_off").alias("offset"),
+    combined = _is(F.col("acc_fmt"), "nginx_combined")
+    stages.append({"acc_q": F.when(combined, _split(_el(F.col("acc_p"), 6), "]", 2))})
+    stages.append(
+        {
+            "acc_r": F.when(combined, _split(_el(F.col("acc_q"), 2), '"', 2)),
+            "acc_time_parts": timeparse.access_time_parts(
+                F.when(combined, _el(F.col("acc_q"), 1)).otherwise(_el(F.col("acc_p"), 6))
             ),
-        ),
+        }
+    )
+    stages.append({f"a_{k}": v for k, v in timeparse.access_components(F.col("acc_time_parts")).items()})
+    stages.append({"a_local": F.when(F.col("acc_time_parts").isNotNull(), _make_utc("a_"))})
+    stages.append(
+        {
+            "access_time": F.when(
+                F.col("a_local").isNotNull(),
+                F.struct(
+                    F.timestamp_seconds(F.unix_seconds(F.col("a_local")) - F.col("a_off")).alias("ts"),
+                    F.col("a_off").alias("offset"),
+                ),
+            )
+        }
     )
 
     # System: only for lines that are not access lines.
-    order = list(system_formats or [])
-    df = _with(
-        df,
-        sys_raw=F.when(F.col("access_time").isNull(), _canonical(F.col("stripped"), order))
-        if order
-        else F.lit(None).cast("string"),
+    stages.append(
+        {
+            "sys_raw": F.when(F.col("access_time").isNull(), _canonical(F.col("stripped"), list(order)))
+            if order
+            else F.lit(None).cast("string")
+        }
     )
-    df = _with(df, sys_fmt=_code_of(F.col("sys_raw")))
+    stages.append({"sys_fmt": _code_of(F.col("sys_raw"))})
     fmt = F.col("sys_fmt")
-    df = _with(
-        df,
-        sys_p=_case(
-            fmt,
-            {name: _split(_rest(F.col("sys_raw"), start), " ", n) for name, (start, n) in _SYSTEM_SPLIT.items()},
-        ),
+    stages.append(
+        {
+            "sys_p": _case(
+                fmt,
+                {name: _split(_rest(F.col("sys_raw"), start), " ", n) for name, (start, n) in _SYSTEM_SPLIT.items()},
+            )
+        }
     )
-    df = _with(
-        df,
-        sys_q=_case(
-            fmt, {name: _split(_el(F.col("sys_p"), i), sep, 2) for name, (i, sep) in _SYSTEM_SECOND.items()}
-        ),
+    stages.append(
+        {
+            "sys_q": _case(
+                fmt, {name: _split(_el(F.col("sys_p"), i), sep, 2) for name, (i, sep) in _SYSTEM_SECOND.items()}
+            )
+        }
     )
-    df = _with(
-        df,
-        sys_time_parts=F.when(_is(fmt, "apache_error"), timeparse.apache_error_time_parts(_el(F.col("sys_q"), 1)))
-        .when(_is(fmt, "syslog"), timeparse.syslog_time_parts(_el(F.col("sys_q"), 1))),
+    stages.append(
+        {
+            "sys_time_parts": F.when(
+                _is(fmt, "apache_error"), timeparse.apache_error_time_parts(_el(F.col("sys_q"), 1))
+            ).when(_is(fmt, "syslog"), timeparse.syslog_time_parts(_el(F.col("sys_q"), 1)))
+        }
     )
     components = _system_components(F.col("sys_raw"), fmt, F.col("sys_time_parts"), year)
-    df = _with(df, **{f"s_{k}": v for k, v in components.items()})
-    df = _with(df, system_time=F.when(F.col("s_ok"), _make_utc("s_")))
+    stages.append({f"s_{k}": v for k, v in components.items()})
+    stages.append({"system_time": F.when(F.col("s_ok"), _make_utc("s_"))})
 
     is_access = F.col("access_time").isNotNull()
     is_system = F.col("system_time").isNotNull()
-    df = _with(df, code=F.when(is_access, F.col("acc_fmt")).when(is_system, F.col("sys_fmt")))
-    return df.select(
-        *lines.columns,
-        "stripped",
+    stages.append({"code": F.when(is_access, F.col("acc_fmt")).when(is_system, F.col("sys_fmt"))})
+    output = [
+        F.col("stripped"),
         is_blank(F.col("stripped")).alias("blank"),
-        "code",
+        F.col("code"),
         _name_of(F.col("code")).alias("format"),
         F.when(is_access, F.lit(ACCESS)).when(is_system, F.lit(SYSTEM)).alias("kind"),
         F.when(is_access, F.col("access_time.ts")).otherwise(F.col("system_time")).alias("timestamp"),
@@ -287,7 +324,8 @@ def classify_lines(
         F.when(is_access, F.col("acc_p")).when(is_system, F.col("sys_p")).alias("p"),
         F.when(is_access, F.col("acc_q")).when(is_system, F.col("sys_q")).alias("q"),
         F.when(is_access, F.col("acc_r")).alias("r"),
-    )
+    ]
+    return stages, output
 
 
 def _access_fields(p: Column, q: Column, r: Column, fmt: Column) -> dict[str, Column]:
@@ -369,6 +407,11 @@ def rows_where(df: DataFrame, condition: Column, columns: list[Column]) -> DataF
 
 def extract_fields(classified: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Accepted rows of :func:`classify_lines` with all typed columns."""
+    out = _cached(("extract",), _extract_columns)
+    return rows_where(classified, F.col("format").isNotNull(), out + [F.col(k) for k in keep])
+
+
+def _extract_columns() -> list[Column]:
     p, q, r = F.col("p"), F.col("q"), F.col("r")
     fmt = F.col("code")
     is_access = F.col("kind") == ACCESS
@@ -383,8 +426,7 @@ def extract_fields(classified: DataFrame, keep: list[str] | tuple[str, ...] = ()
     }
     columns.update({k: F.when(is_access, v) for k, v in _access_fields(p, q, r, fmt).items()})
     columns.update({k: F.when(is_system, v) for k, v in _system_fields(p, q, fmt).items()})
-    out = [columns[name].cast(schemas.PARSED[name].dataType).alias(name) for name in schemas.PARSED_COLUMNS]
-    return rows_where(classified, F.col("format").isNotNull(), out + [F.col(k) for k in keep])
+    return [columns[name].cast(schemas.PARSED[name].dataType).alias(name) for name in schemas.PARSED_COLUMNS]
 
 
 def parse_logs(
