@@ -75,6 +75,41 @@ def write_system(df: DataFrame, location: str, load_id: str | None = None) -> st
     return load_id
 
 
+_FOOTER_CONF = {
+    # The file-source v2 reader answers MAX from Parquet footer statistics.
+    "spark.sql.sources.useV1SourceList": "avro,csv,json,kafka,orc,text",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
+
+
+def next_id(spark: SparkSession, location: str, table: str) -> int:
+    """One past the largest stored id, read from Parquet footers only.
+
+    The maximum is pushed into the scan, so only row-group statistics are
+    read, whatever the table's size. Files without statistics fall back to
+    scanning the ``id`` column.
+    """
+    previous = {key: spark.conf.get(key, None) for key in _FOOTER_CONF}
+    try:
+        for key, value in _FOOTER_CONF.items():
+            spark.conf.set(key, value)
+        try:
+            return int(next_id_after(read_stored(spark, location, table).select("id")).first()["_first_id"])
+        except Exception:
+            _restore(spark, previous)
+            return int(next_id_after(read_stored(spark, location, table).select("id")).first()["_first_id"])
+    finally:
+        _restore(spark, previous)
+
+
+def _restore(spark: SparkSession, previous: dict) -> None:
+    for key, value in previous.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
 def load_stored(spark: SparkSession, location: str, table: str, load_id: str) -> bool:
     """True when the stored table already holds rows of ``load_id`` (a partition lookup)."""
     rows = read_stored(spark, location, table).filter(F.col("load_id") == load_id)
@@ -96,11 +131,10 @@ def append_with_new_ids(
     create_if_missing(spark, location, table)
     if skip_if_loaded and load_stored(spark, location, table, load_id):
         return load_id
-    existing = read_stored(spark, location, table)
-    # A single scalar, read before the write. Only the id column is scanned.
-    first_id = next_id_after(existing.select("id")).first()["_first_id"]
+    # A single scalar, read from footers before the write.
+    first_id = next_id(spark, location, table)
     columns = [c for c in BASE_COLUMNS[table] if c != "id"]
-    rows = with_dense_ids(df.select(*columns), int(first_id))
+    rows = with_dense_ids(df.select(*columns), first_id)
     append_rows(rows, location, table, load_id)
     return load_id
 
