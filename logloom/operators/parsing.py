@@ -405,10 +405,21 @@ def rows_where(df: DataFrame, condition: Column, columns: list[Column]) -> DataF
     return df.select(F.inline(F.when(condition, F.array(F.struct(*columns)))))
 
 
-def extract_fields(classified: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
-    """Accepted rows of :func:`classify_lines` with all typed columns."""
+def extract_fields(
+    classified: DataFrame,
+    keep: list[str] | tuple[str, ...] = (),
+    all_rows: bool = False,
+    extra: list[Column] | None = None,
+) -> DataFrame:
+    """Accepted rows of :func:`classify_lines` with all typed columns.
+
+    With ``all_rows`` rejected and blank lines come out too, with NULL
+    fields; ``extra`` adds columns computed from the classified row.
+    """
     out = _cached(("extract",), _extract_columns)
-    return rows_where(classified, F.col("format").isNotNull(), out + [F.col(k) for k in keep])
+    keep_cols = [F.col(k) for k in keep] + list(extra or [])
+    condition = F.lit(True) if all_rows else F.col("format").isNotNull()
+    return rows_where(classified, condition, out + keep_cols)
 
 
 def _extract_columns() -> list[Column]:

@@ -1,30 +1,69 @@
 """Load jobs: raw log lines into the stored access and system tables.
 
-The lines are classified once and kept (memory, spilling to disk) while the
-two appends and the per-file counts read them; a lost executor's share is
-recomputed from the source, and because parsing is deterministic it comes
-out identical, ids included.
+The lines are parsed once into a staging Parquet table below the shared
+checkpoint folder: one row per input line, typed fields for accepted lines
+and an ``outcome`` (``access``, ``system``, ``failed`` or ``blank``). Both
+appends and the per-file counts read that table, so the parse never runs
+twice, nothing large is cached in executor memory, and a lost executor only
+costs re-reading its staged files. The staging folder is removed at the end.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .. import schemas
 from ..operators import parsing
-from ..session import configure
+from ..session import configure, new_work_dir
 from ..sinks.tables import append_with_new_ids, new_load_id
 
+STAGED = T.StructType(schemas.PARSED.fields + [T.StructField("outcome", T.StringType())])
+
+
+def stage_lines(spark: SparkSession, lines: DataFrame, syslog_year: int | None = None) -> tuple[str, DataFrame]:
+    """Parse ``lines`` once into a new staging folder; returns the folder and the staged table."""
+    folder = new_work_dir(spark, "staged-lines")
+    classified = parsing.classify_lines(lines, syslog_year)
+    outcome = (
+        F.when(F.col("kind").isNotNull(), F.col("kind"))
+        .when(F.col("blank"), F.lit("blank"))
+        .otherwise(F.lit("failed"))
+        .alias("outcome")
+    )
+    parsing.extract_fields(classified, all_rows=True, extra=[outcome]).write.parquet(folder)
+    return folder, spark.read.schema(STAGED).parquet(folder)
+
+
+def remove_staging(spark: SparkSession, folder: str) -> None:
+    """Delete a staging folder made by :func:`stage_lines` in this run."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def per_file_counts(staged: DataFrame) -> DataFrame:
+    """``file, access_lines, system_lines, failed_lines``; blank lines count nowhere."""
+    return staged.groupBy("file").agg(
+        F.count_if(F.col("outcome") == "access").alias("access_lines"),
+        F.count_if(F.col("outcome") == "system").alias("system_lines"),
+        F.count_if(F.col("outcome") == "failed").alias("failed_lines"),
+    )
+
+
 NO_ENTRIES = "No valid entries found"
 
 
 def _store(
     spark: SparkSession, parsed: DataFrame, access_location: str, system_location: str, load_id: str
 ) -> None:
-    access = parsed.filter(F.col("kind") == parsing.ACCESS).select(*[c for c in schemas.ACCESS_COLUMNS if c != "id"])
-    system = parsed.filter(F.col("kind") == parsing.SYSTEM).select(*[c for c in schemas.SYSTEM_COLUMNS if c != "id"])
+    access = parsed.filter(F.col("outcome") == parsing.ACCESS).select(
+        *[c for c in schemas.ACCESS_COLUMNS if c != "id"]
+    )
+    system = parsed.filter(F.col("outcome") == parsing.SYSTEM).select(
+        *[c for c in schemas.SYSTEM_COLUMNS if c != "id"]
+    )
     append_with_new_ids(spark, access, access_location, "access_logs", load_id)
     append_with_new_ids(spark, system, system_location, "system_logs", load_id)
 
@@ -46,18 +85,12 @@ def ingest_logs(
     """
     configure(spark)
     load_id = load_id or new_load_id()
-    classified = parsing.classify_lines(lines, syslog_year).persist(StorageLevel.MEMORY_AND_DISK)
+    folder, staged = stage_lines(spark, lines, syslog_year)
     try:
-        parsed = parsing.extract_fields(classified)
-        _store(spark, parsed, access_location, system_location, load_id)
-        stats = classified.groupBy("file").agg(
-            F.count_if(F.col("kind") == parsing.ACCESS).alias("access_lines"),
-            F.count_if(F.col("kind") == parsing.SYSTEM).alias("system_lines"),
-            F.count_if(~F.col("blank") & F.col("format").isNull()).alias("failed_lines"),
-        )
-        return stats.checkpoint(eager=True)
+        _store(spark, staged, access_location, system_location, load_id)
+        return per_file_counts(staged).checkpoint(eager=True)
     finally:
-        classified.unpersist()
+        remove_staging(spark, folder)
 
 
 def upload_log_file(
@@ -76,19 +109,18 @@ def upload_log_file(
     """
     configure(spark)
     load_id = load_id or new_load_id()
-    one_file = lines.filter(F.col("file") == file)
-    parsed = parsing.parse_logs(one_file, syslog_year).persist(StorageLevel.MEMORY_AND_DISK)
+    folder, staged = stage_lines(spark, lines.filter(F.col("file") == file), syslog_year)
     try:
-        counts = parsed.agg(
-            F.count_if(F.col("kind") == parsing.ACCESS).alias("access_rows"),
-            F.count_if(F.col("kind") == parsing.SYSTEM).alias("system_rows"),
+        counts = staged.agg(
+            F.count_if(F.col("outcome") == "access").alias("access_rows"),
+            F.count_if(F.col("outcome") == "system").alias("system_rows"),
         ).first()
         access_rows, system_rows = int(counts["access_rows"]), int(counts["system_rows"])
         if access_rows + system_rows == 0:
             raise ValueError(NO_ENTRIES)
-        _store(spark, parsed, access_location, system_location, load_id)
+        _store(spark, staged, access_location, system_location, load_id)
     finally:
-        parsed.unpersist()
+        remove_staging(spark, folder)
     return spark.createDataFrame(
         [(access_rows, system_rows, access_rows + system_rows)],
         "access_rows bigint, system_rows bigint, loaded bigint",

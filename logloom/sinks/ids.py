@@ -15,6 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _POSITION_BITS = 33
+# Above this many input partitions the offsets table (16 bytes a row) is no
+# longer broadcast.
+BROADCAST_PARTITIONS = 1_000_000
 
 
 def with_dense_ids(df: DataFrame, first_id: Column | int = 1, name: str = "id") -> DataFrame:
@@ -36,6 +39,10 @@ def with_dense_ids(df: DataFrame, first_id: Column | int = 1, name: str = "id")
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
     start = F.lit(first_id) if isinstance(first_id, int) else first_id
+    # One row per input partition; broadcast it while that count is modest,
+    # otherwise let the planner join by partition number.
+    if df.rdd.getNumPartitions() <= BROADCAST_PARTITIONS:
+        offsets = F.broadcast(offsets)
     out = tagged.join(offsets, "_part").withColumn(
         name, (start + F.col("_offset") + F.col("_pos")).cast("bigint")
     )

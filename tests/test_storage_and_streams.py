@@ -41,10 +41,19 @@ def test_new_ids_are_dense_and_continue(spark, sf0001, scratch):
     assert sorted(ids) == list(range(1, 2 * n + 1))
 
 
+def _staging_folders(spark):
+    from logloom.session import checkpoint_root
+
+    root = checkpoint_root(spark).replace("file:", "")
+    return {n for n in os.listdir(root) if "staged-lines" in n} if os.path.isdir(root) else set()
+
+
 def test_ingest_stores_parsed_rows_and_reports_stats(spark, sf0001, scratch):
     lines = tables.log_lines(spark, sf0001)
     a_loc, s_loc = f"{scratch}/a", f"{scratch}/s"
+    before = _staging_folders(spark)
     stats = loads.ingest_logs(spark, lines, a_loc, s_loc, YEAR)
+    assert _staging_folders(spark) == before
     assert_same(rows_of(stats), rows_of(parsing.parse_stats(lines, YEAR)))
     loads.ingest_logs(spark, lines, a_loc, s_loc, YEAR)
     stored_a = tables.read_stored(spark, a_loc, "access_logs")
