@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from ..functions.text import is_blank, repair_utf8, strip_line
 
+# Above this many scan partitions the per-split line offsets are joined
+# without a broadcast.
+BROADCAST_SPLITS = 1_000_000
+
 
 def spread_small_input(df: DataFrame) -> DataFrame:
     """Spread a batch input that arrives in fewer partitions than the session has cores.
@@ -58,6 +62,9 @@ def read_text_logs(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         "file", "block", "_first_mid",
         (F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) + F.lit(1)).alias("_first_line"),
     )
+    # One row per scan split; broadcast while the split count is modest.
+    if raw.rdd.getNumPartitions() <= BROADCAST_SPLITS:
+        starts = F.broadcast(starts)
     numbered = raw.join(starts, ["file", "block"]).select(
         "file",
         (F.col("_first_line") + F.col("_mid") - F.col("_first_mid")).cast("bigint").alias("line_no"),
