@@ -275,13 +275,14 @@ def _classify_plan(order: tuple[str, ...], syslog_year: int) -> tuple[list[dict[
     )
 
     # System: only for lines that are not access lines.
-    stages.append(
-        {
-            "sys_raw": F.when(F.col("access_time").isNull(), _canonical(F.col("stripped"), list(order)))
-            if order
-            else F.lit(None).cast("string")
-        }
-    )
+    # One projection per pattern: a line already rewritten by an earlier
+    # pattern skips the later ones instead of running them to no effect.
+    stages.append({"sys_raw": F.when(F.col("access_time").isNull(), F.col("stripped"))})
+    for fmt in order:
+        attempt = F.regexp_replace(F.col("sys_raw"), JAVA_PATTERNS[fmt] + "(?s:.*)", TAGGED_LAYOUTS[fmt])
+        stages.append({"sys_raw": F.when(_matched(F.col("sys_raw")), F.col("sys_raw")).otherwise(attempt)})
+    if not order:
+        stages.append({"sys_raw": F.lit(None).cast("string")})
     stages.append({"sys_fmt": _code_of(F.col("sys_raw"))})
     fmt = F.col("sys_fmt")
     stages.append(
@@ -307,7 +308,8 @@ def _classify_plan(order: tuple[str, ...], syslog_year: int) -> tuple[list[dict[
         }
     )
     components = _system_components(F.col("sys_raw"), fmt, F.col("sys_time_parts"), year)
-    stages.append({f"s_{k}": v for k, v in components.items()})
+    stages.append({f"s_{k}": components[k] for k in ("y", "mo", "d")})
+    stages.append({f"s_{k}": components[k] for k in ("h", "mi", "s", "ok")})
     stages.append({"system_time": F.when(F.col("s_ok"), _make_utc("s_"))})
 
     is_access = F.col("access_time").isNotNull()
@@ -416,28 +418,40 @@ def extract_fields(
     With ``all_rows`` rejected and blank lines come out too, with NULL
     fields; ``extra`` adds columns computed from the classified row.
     """
-    out = _cached(("extract",), _extract_columns)
+    stages, out = _cached(("extract",), _extract_plan)
+    df = classified
+    for stage in stages:
+        df = df.withColumns(stage)
     keep_cols = [F.col(k) for k in keep] + list(extra or [])
     condition = F.lit(True) if all_rows else F.col("format").isNotNull()
-    return rows_where(classified, condition, out + keep_cols)
+    return rows_where(df, condition, out + keep_cols)
 
 
-def _extract_columns() -> list[Column]:
+# Typed fields are computed a few at a time, each group in its own
+# projection, so that no generated method grows past what the JVM compiles.
+_FIELD_GROUPS = [
+    ["status", "size", "ip", "method", "path", "referer", "user_agent"],
+    ["level", "source"],
+    ["message", "hostname", "pid"],
+]
+
+
+def _extract_plan() -> tuple[list[dict[str, Column]], list[Column]]:
     p, q, r = F.col("p"), F.col("q"), F.col("r")
     fmt = F.col("code")
     is_access = F.col("kind") == ACCESS
     is_system = F.col("kind") == SYSTEM
-    columns = {
-        "file": F.col("file"),
-        "line_no": F.col("line_no"),
-        "format": F.col("format"),
-        "kind": F.col("kind"),
-        "timestamp": F.col("timestamp"),
-        "utc_offset_sec": F.col("utc_offset_sec"),
-    }
-    columns.update({k: F.when(is_access, v) for k, v in _access_fields(p, q, r, fmt).items()})
-    columns.update({k: F.when(is_system, v) for k, v in _system_fields(p, q, fmt).items()})
-    return [columns[name].cast(schemas.PARSED[name].dataType).alias(name) for name in schemas.PARSED_COLUMNS]
+    fields = {k: F.when(is_access, v) for k, v in _access_fields(p, q, r, fmt).items()}
+    fields.update({k: F.when(is_system, v) for k, v in _system_fields(p, q, fmt).items()})
+    stages = [
+        {f"f_{name}": fields[name].cast(schemas.PARSED[name].dataType) for name in group}
+        for group in _FIELD_GROUPS
+    ]
+    typed = {name for group in _FIELD_GROUPS for name in group}
+    out = [
+        (F.col(f"f_{name}") if name in typed else F.col(name)).alias(name) for name in schemas.PARSED_COLUMNS
+    ]
+    return stages, out
 
 
 def parse_logs(
