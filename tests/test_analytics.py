@@ -76,7 +76,7 @@ def test_unsupported_interval_raises():
 
 
 def _access_rows(spark, specs):
-    """specs: (hour, count, status, ip) on 2024-01-15 UTC, rows 10 seconds apart."""
+    """Made-up requests: specs are (hour, count, status, ip) on 2024-01-15 UTC, 10 seconds apart."""
     rows, i = [], 0
     base = dt.datetime(2024, 1, 15)
     for hour, count, status, ip in specs:
