@@ -9,6 +9,9 @@ dropped.
 
 from __future__ import annotations
 
+import sys
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,24 +22,52 @@ WEEKDAYS = ["mon", "tue", "wed", "thu", "fri", "sat", "sun"]
 # Two-digit years below this pivot belong to the 2000s, the rest to the 1900s.
 CENTURY_PIVOT = 69
 
+# Non-ASCII decimal digits (Unicode category Nd) and their values, built by
+# rule. Pattern ``\\d`` matches them and integer conversion accepts them, so
+# they are mapped to ASCII before every cast.
+_ND = [chr(c) for c in range(0x80, sys.maxunicode + 1) if unicodedata.category(chr(c)) == "Nd"]
+UNICODE_DIGITS = "".join(_ND)
+DIGIT_VALUES = "".join(str(unicodedata.decimal(ch)) for ch in _ND)
+
+# Time layouts follow the C-library strptime rules: a field position takes
+# any Unicode digit where that grammar says \\d, and only ASCII where it names
+# a range such as [0-5].
 _WS = r"[\s\x1c-\x1f]"
-_DAY = r"( [1-9]|3[01]|[12][0-9]|0[1-9]|[1-9])"
-_HOUR = r"(2[0-3]|[01][0-9]|[0-9])"
-_MINSEC = r"([0-5][0-9]|[0-9])"
+_D = r"\p{Nd}"
+_DAY = rf"( [1-9]|3[01]|[12]{_D}|0[1-9]|[1-9])"
+_HOUR = rf"(2[0-3]|[01]{_D}|{_D})"
+_MINSEC = rf"([0-5]{_D}|{_D})"
 _MON = r"([A-Za-z]{3})"
+_YEAR = rf"({_D}{{4}})"
 
 # d/Mon/yyyy:H:M:S then +hhmm, +hh:mm (optionally with seconds) or Z.
 ACCESS_TIME = (
-    rf"(?U)^{_DAY}/{_MON}/([0-9]{{4}}):{_HOUR}:{_MINSEC}:{_MINSEC}{_WS}+"
-    r"(Z|[+-](?:2[0-3]|[01][0-9]):?[0-5][0-9](?::?[0-5][0-9])?)$"
+    rf"(?U)^{_DAY}/{_MON}/{_YEAR}:{_HOUR}:{_MINSEC}:{_MINSEC}{_WS}+"
+    rf"(Z|[+-]{_D}{_D}:?[0-5]{_D}(?::?[0-5]{_D})?)$"
 )
 # Dow Mon d H:M:S yyyy; the weekday must be a real abbreviation.
 APACHE_ERROR_TIME = (
-    rf"(?U)^([A-Za-z]{{3}}){_WS}+{_MON}{_WS}+{_DAY}{_WS}+{_HOUR}:{_MINSEC}:{_MINSEC}{_WS}+([0-9]{{4}})$"
+    rf"(?U)^([A-Za-z]{{3}}){_WS}+{_MON}{_WS}+{_DAY}{_WS}+{_HOUR}:{_MINSEC}:{_MINSEC}{_WS}+{_YEAR}$"
 )
 # Mon d H:M:S, no year.
 SYSLOG_TIME = rf"(?U)^{_MON}{_WS}+{_DAY}{_WS}+{_HOUR}:{_MINSEC}:{_MINSEC}$"
 
+# Fixed-width layouts whose digits the line pattern already checked: which
+# positions may hold non-ASCII digits.
+_MONTH2 = r"(?:1[0-2]|0[1-9])"
+_DAY2 = rf"(?:3[01]|[12]{_D}|0[1-9])"
+_HOUR2 = rf"(?:2[0-3]|[01]{_D})"
+_MINSEC2 = rf"(?:[0-5]{_D})"
+ISO_FIXED = rf"^{_D}{{4}}-{_MONTH2}-{_DAY2} {_HOUR2}:{_MINSEC2}:{_MINSEC2}$"
+SLASHED_FIXED = rf"^{_D}{{2}}/{_MONTH2}/{_DAY2} {_HOUR2}:{_MINSEC2}:{_MINSEC2}$"
+COMPACT_FIXED = rf"^{_D}{{2}}{_MONTH2}{_DAY2}{_HOUR2}{_MINSEC2}{_MINSEC2}$"
+
+
+def ascii_digits(text: Column) -> Column:
+    """``text`` with every Unicode decimal digit replaced by its ASCII digit."""
+    return F.translate(text, UNICODE_DIGITS, DIGIT_VALUES)
+
+
 def month_number(abbrev: Column) -> Column:
     """1-12 for an English month abbreviation in any case, else NULL."""
     months = F.create_map(*[x for i, m in enumerate(MONTHS, 1) for x in (F.lit(m), F.lit(i))])
@@ -65,7 +96,7 @@ def make_utc(year: Column, month: Column, day: Column, hour: Column, minute: Col
 
 
 def _int(text: Column) -> Column:
-    return text.try_cast("int")
+    return ascii_digits(text).try_cast("int")
 
 
 def time_parts(text: Column, pattern: str, groups: int) -> Column:
@@ -88,15 +119,17 @@ def expand_year(two_digits: Column) -> Column:
 
 
 def offset_seconds(zone: Column) -> Column:
-    """Seconds east of UTC for ``Z``, ``+hhmm``, ``+hh:mm`` or with seconds."""
-    digits = F.translate(zone, "+:-", "")
+    """Seconds east of UTC for ``Z``, ``+hhmm``, ``+hh:mm`` or with seconds; NULL from 24 hours on."""
+    digits = ascii_digits(F.translate(zone, "+:-", ""))
     magnitude = (
         _int(F.substring(digits, 1, 2)) * 3600
         + _int(F.substring(digits, 3, 2)) * 60
         + F.coalesce(_int(F.nullif(F.substring(digits, 5, 2), F.lit(""))), F.lit(0))
     )
+    hours_ok = _int(F.substring(digits, 1, 2)) < 24
     return (
         F.when(zone == "Z", F.lit(0))
+        .when(~hours_ok, F.lit(None))
         .when(F.startswith(zone, F.lit("-")), -magnitude)
         .otherwise(magnitude)
     ).cast("int")
@@ -162,7 +195,7 @@ def iso_components(text: Column, start: int = 1) -> dict[str, Column]:
         "h": _int(F.substring(text, start + 11, 2)),
         "mi": _int(F.substring(text, start + 14, 2)),
         "s": _int(F.substring(text, start + 17, 2)),
-        "ok": F.lit(True),
+        "ok": F.substring(text, start, 19).rlike(ISO_FIXED),
     }
 
 
@@ -175,7 +208,7 @@ def short_slashed_components(text: Column, start: int = 1) -> dict[str, Column]:
         "h": _int(F.substring(text, start + 9, 2)),
         "mi": _int(F.substring(text, start + 12, 2)),
         "s": _int(F.substring(text, start + 15, 2)),
-        "ok": F.lit(True),
+        "ok": F.substring(text, start, 17).rlike(SLASHED_FIXED),
     }
 
 
@@ -188,7 +221,7 @@ def short_compact_components(text: Column, start: int = 1) -> dict[str, Column]:
         "h": _int(F.substring(text, start + 6, 2)),
         "mi": _int(F.substring(text, start + 8, 2)),
         "s": _int(F.substring(text, start + 10, 2)),
-        "ok": F.lit(True),
+        "ok": F.substring(text, start, 12).rlike(COMPACT_FIXED),
     }
 
 

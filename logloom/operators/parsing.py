@@ -145,6 +145,11 @@ def _rest(s: Column, start: int) -> Column:
     return F.substr(s, F.lit(start))
 
 
+def _number(text: Column, type_name: str) -> Column:
+    """Digits (any Unicode decimal digits) to a number; NULL when it does not fit."""
+    return timeparse.ascii_digits(text).try_cast(type_name)
+
+
 def _el(arr: Column, idx: int) -> Column:
     return F.try_element_at(arr, F.lit(idx))
 
@@ -333,8 +338,8 @@ def _classify_plan(order: tuple[str, ...], syslog_year: int) -> tuple[list[dict[
 def _access_fields(p: Column, q: Column, r: Column, fmt: Column) -> dict[str, Column]:
     combined = _is(fmt, "nginx_combined")
     return {
-        "status": _el(p, 1).try_cast("int"),
-        "size": _el(p, 2).try_cast("bigint"),
+        "status": _number(_el(p, 1), "int"),
+        "size": _number(_el(p, 2), "bigint"),
         "ip": _el(p, 3),
         "method": _el(p, 4),
         "path": _el(p, 5),
@@ -385,14 +390,17 @@ def _system_fields(p: Column, q: Column, fmt: Column) -> dict[str, Column]:
             },
         ),
         "hostname": F.when(_is(fmt, "syslog"), _el(p, 1)),
-        "pid": _case(
-            fmt,
-            {
-                "syslog": F.nullif(_el(p, 3), F.lit("")),
-                "openstack": _el(p, 1),
-                "hdfs": _el(p, 1),
-            },
-        ).try_cast("bigint"),
+        "pid": _number(
+            _case(
+                fmt,
+                {
+                    "syslog": F.nullif(_el(p, 3), F.lit("")),
+                    "openstack": _el(p, 1),
+                    "hdfs": _el(p, 1),
+                },
+            ),
+            "bigint",
+        ),
     }
 
 

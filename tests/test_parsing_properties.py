@@ -1,0 +1,79 @@
+"""Randomly mutated lines parse exactly as the line-at-a-time oracle says."""
+
+from __future__ import annotations
+
+import datetime as dt
+import random
+from collections import Counter
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from logloom import schemas
+from logloom.operators import parsing
+from logloom.sources import tables
+
+from . import pyparse
+from .helpers import assert_same, norm, rows_of
+from .test_parsing import FORMAT_LINES
+
+YEAR = 2026
+
+# Characters that tell regex dialects apart: ASCII and Unicode white space,
+# separators the layouts rely on, letters and digits outside ASCII, the byte
+# order mark and the replacement character.
+ALPHABET = list(" \t\x1c\x1f\u00a0\u2003\u3000[]\":.-/+,_$=@") + list("aZ09\u00e9\u540d\u0663") + ["\ufeff", "\ufffd"]
+
+
+def _mutate(line: str, rng: random.Random) -> str:
+    chars = list(line)
+    for _ in range(rng.randint(1, 3)):
+        op = rng.random()
+        pos = rng.randrange(len(chars) + 1)
+        if op < 0.4:
+            chars.insert(pos, rng.choice(ALPHABET))
+        elif op < 0.7 and chars:
+            del chars[min(pos, len(chars) - 1)]
+        elif chars:
+            chars[min(pos, len(chars) - 1)] = rng.choice(ALPHABET)
+    return "".join(chars)
+
+
+def _lines_df(spark, values):
+    # Made-up, deliberately corrupted lines for the test.
+    rows = [("mutated.log", i + 1, v, dt.datetime(2026, 3, 2)) for i, v in enumerate(values)]
+    return spark.createDataFrame(rows, schemas.LOG_LINES)
+
+
+def _oracle(values):
+    parsed, rejected = Counter(), 0
+    for i, v in enumerate(values):
+        out = pyparse.parse_line(v, YEAR)
+        if out is None:
+            continue
+        if out == ("rejected",):
+            rejected += 1
+            continue
+        parsed[tuple(norm(x) for x in ("mutated.log", i + 1) + out)] += 1
+    return parsed, rejected
+
+
+@settings(max_examples=3, deadline=None)
+@given(seed=st.integers(min_value=0, max_value=2**31 - 1))
+def test_mutated_sample_lines(spark, seed):
+    rng = random.Random(seed)
+    values = [_mutate(rng.choice(FORMAT_LINES), rng) for _ in range(1500)]
+    want, rejected = _oracle(values)
+    lines = _lines_df(spark, values)
+    assert_same(rows_of(parsing.parse_logs(lines, YEAR)), want)
+    assert parsing.rejected_lines(lines, YEAR).count() == rejected
+
+
+def test_mutated_table_lines(spark, sf0001):
+    rng = random.Random(20260302)
+    source = [r["value"] for r in tables.read_table(spark, sf0001, "log_lines").select("value").collect()]
+    values = [_mutate(v, rng) for v in source]
+    want, rejected = _oracle(values)
+    lines = _lines_df(spark, values)
+    assert_same(rows_of(parsing.parse_logs(lines, YEAR)), want)
+    assert parsing.rejected_lines(lines, YEAR).count() == rejected
