@@ -266,7 +266,10 @@ def _classify_plan(order: tuple[str, ...], syslog_year: int) -> tuple[list[dict[
         }
     )
     stages.append({f"a_{k}": v for k, v in timeparse.access_components(F.col("acc_time_parts")).items()})
-    stages.append({"a_local": F.when(F.col("acc_time_parts").isNotNull(), _make_utc("a_"))})
+    # An offset of 24 hours or more is no offset at all: the time is invalid.
+    stages.append(
+        {"a_local": F.when(F.col("acc_time_parts").isNotNull() & F.col("a_off").isNotNull(), _make_utc("a_"))}
+    )
     stages.append(
         {
             "access_time": F.when(

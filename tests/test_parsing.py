@@ -83,6 +83,9 @@ def test_edge_cases(spark):
         # 29 February in a non-leap year, and an access line with a +hh:mm offset
         "Feb 29 10:00:00 host svc[1]: hello",
         '1.2.3.4 - - [15/Jan/2024:10:30:00 +05:30] "GET / HTTP/1.1" 200 5 "-" "x" trailing',
+        # an offset of 24 hours or more, and a status in non-ASCII digits
+        '1.2.3.4 - - [15/Jan/2024:10:30:00 +2400] "GET / HTTP/1.1" 200 5',
+        '1.2.3.4 - - [15/Jan/2024:10:30:00 +0000] "GET / HTTP/1.1" \u0662\u0660\u0664 5',
     ]
     parsed = {r["line_no"]: r for r in parsing.parse_logs(_lines(spark, values), YEAR).collect()}
     assert 1 not in parsed and 2 not in parsed and 8 not in parsed
@@ -92,6 +95,7 @@ def test_edge_cases(spark):
     assert parsed[5]["level"] == "ERROR"
     assert parsed[6]["timestamp"].year == 2068 and parsed[7]["timestamp"].year == 1969
     assert parsed[9]["format"] == "nginx_combined" and parsed[9]["utc_offset_sec"] == 19800
+    assert 10 not in parsed and parsed[11]["status"] == 204
     leap = parsing.parse_logs(_lines(spark, values[7:8]), 2024).collect()
     assert leap and leap[0]["timestamp"] == dt.datetime(2024, 2, 29, 10, 0)
 
