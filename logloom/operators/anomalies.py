@@ -68,11 +68,7 @@ def _findings(scored: DataFrame, kind: str, flag: Column, ts: Column, ip: Column
 
 
 def access_bucket_series(access: DataFrame, interval: str = DEFAULT_INTERVAL) -> DataFrame:
-    """Per bucket: request count and error count, gap-filled over all requests.
-
-    Shared by the traffic and error detectors: built from the same logical
-    plan, Spark reuses its exchange and scans the table once.
-    """
+    """Per bucket: request count and error count, gap-filled over all requests."""
     return bucketize(
         access,
         {"requests": F.count(F.lit(1)), "errors": F.count_if(is_error_status(F.col("status")))},
@@ -87,20 +83,18 @@ def _two_sided(series: DataFrame, measure: str, kind: str, threshold: float) ->
 
 
 def traffic_spikes(
-    access: DataFrame, interval: str = DEFAULT_INTERVAL, threshold: float = DEFAULT_THRESHOLD,
-    series: DataFrame | None = None,
+    access: DataFrame, interval: str = DEFAULT_INTERVAL, threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
     """Buckets whose request count has ``|z| > threshold``; dips flag too."""
-    series = access_bucket_series(access, interval) if series is None else series
+    series = bucketize(access, {"requests": F.count(F.lit(1))}, interval)
     return _two_sided(series, "requests", TRAFFIC_SPIKE, threshold)
 
 
 def error_spikes(
-    access: DataFrame, interval: str = DEFAULT_INTERVAL, threshold: float = DEFAULT_THRESHOLD,
-    series: DataFrame | None = None,
+    access: DataFrame, interval: str = DEFAULT_INTERVAL, threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
     """Buckets whose error-response count has ``|z| > threshold``; the grid spans all requests."""
-    series = access_bucket_series(access, interval) if series is None else series
+    series = access_bucket_series(access, interval)
     return _two_sided(series, "errors", ERROR_SPIKE, threshold)
 
 
@@ -144,6 +138,59 @@ def suspicious_ips(
     return _findings(scored, SUSPICIOUS_IP, flag, F.lit(None), F.col("ip"))
 
 
+def access_bucket_spikes(
+    access: DataFrame, interval: str = DEFAULT_INTERVAL, threshold: float = DEFAULT_THRESHOLD
+) -> DataFrame:
+    """Traffic and error spikes together, from one scored series.
+
+    Both z-scores come from one statistics row, and each bucket is turned
+    into its candidate findings by one generator, so the request series is
+    built and scanned once for both detectors.
+    """
+    series = access_bucket_series(access, interval)
+    stats = series.agg(
+        F.avg("requests").alias("_m1"), F.stddev_samp("requests").alias("_s1"),
+        F.avg("errors").alias("_m2"), F.stddev_samp("errors").alias("_s2"),
+        F.count(F.lit(1)).alias("_n"),
+    )
+
+    def z(value: str, mean: str, std: str) -> Column:
+        return (
+            F.when(F.col("_n") < 2, F.lit(None).cast("double"))
+            .when(F.col(std) == 0, F.lit(0.0))
+            .otherwise((F.col(value) - F.col(mean)) / F.col(std))
+        )
+
+    # The statistics are a single row: broadcasting it is bounded.
+    scored = series.crossJoin(F.broadcast(stats)).select(
+        "timestamp", "requests", "errors",
+        z("requests", "_m1", "_s1").alias("z1"), z("errors", "_m2", "_s2").alias("z2"),
+    )
+    candidates = scored.select(
+        "timestamp",
+        F.inline(
+            F.array(
+                F.struct(F.lit(TRAFFIC_SPIKE).alias("type"), F.col("requests").alias("value"), F.col("z1").alias("z_score")),
+                F.struct(F.lit(ERROR_SPIKE).alias("type"), F.col("errors").alias("value"), F.col("z2").alias("z_score")),
+            )
+        ),
+    )
+    flagged = candidates.filter(F.abs(F.col("z_score")) > F.lit(float(threshold)))
+    rounded = F.round(F.col("z_score"), 2)
+    text = (
+        F.when(F.col("type") == TRAFFIC_SPIKE, F.format_string(DESCRIPTIONS[TRAFFIC_SPIKE], F.col("value"), rounded))
+        .otherwise(F.format_string(DESCRIPTIONS[ERROR_SPIKE], F.col("value"), rounded))
+    )
+    return flagged.select(
+        "type",
+        F.col("timestamp").cast("timestamp").alias("timestamp"),
+        F.lit(None).cast("string").alias("ip"),
+        F.col("value").cast("bigint").alias("value"),
+        rounded.alias("z_score"),
+        text.alias("description"),
+    )
+
+
 def detect_all(
     access: DataFrame,
     system: DataFrame,
@@ -154,11 +201,11 @@ def detect_all(
     """All four detectors, their findings concatenated with duplicates kept.
 
     Pure: nothing is stored (see :func:`logloom.sinks.tables.write_anomalies`).
+    The access table is read twice (request series, per-client counts) and
+    the system table once.
     """
-    series = access_bucket_series(access, interval)
     parts = [
-        traffic_spikes(access, interval, threshold, series=series),
-        error_spikes(access, interval, threshold, series=series),
+        access_bucket_spikes(access, interval, threshold),
         suspicious_ips(access, min_requests, threshold),
         syslog_error_spikes(system, interval, threshold),
     ]

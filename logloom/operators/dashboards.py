@@ -2,9 +2,11 @@
 
 Each table is scanned once into a ``GROUPING SETS`` aggregate: one grouping
 per panel (client, path, status, local hour, time grain, nothing), each with a
-map-side partial step, so one shuffle serves every panel. The panels then
-read that small aggregate; because they share one logical plan, Spark reuses
-its exchange instead of scanning again.
+map-side partial step, so one shuffle serves every panel. That aggregate is
+small (one row per distinct key of each grouping) and is checkpointed to the
+shared checkpoint folder, so the panels read it instead of each pruning the
+plan differently and scanning the table again. Calling a panel function
+therefore runs that one aggregation job.
 
 Dashboards come out in a long layout, ``(panel, key, timestamp, value)``;
 the summary report as text, ``(section, item, value)``.
@@ -75,7 +77,7 @@ def access_panels(access: DataFrame, interval: str = "1h", top: int = DASHBOARD_
         F.min("timestamp").alias("lo"),
         F.max("timestamp").alias("hi"),
         F.grouping_id().alias("gid"),
-    )
+    ).checkpoint(eager=True)
     total = agg.filter(F.col("gid") == overall).filter(F.col("n") > 0)
     ips = agg.filter(F.col("gid") == by_ip)
     series = from_grains(
@@ -119,7 +121,7 @@ def system_panels(system: DataFrame, interval: str = "1h", top: int = DASHBOARD_
         F.min("timestamp").alias("lo"),
         F.max("timestamp").alias("hi"),
         F.grouping_id().alias("gid"),
-    )
+    ).checkpoint(eager=True)
     total = agg.filter(F.col("gid") == overall).filter(F.col("n") > 0)
     sources = agg.filter(F.col("gid") == by_source)
     hosts = agg.filter((F.col("gid") == by_host) & F.col("hostname").isNotNull())
@@ -169,7 +171,7 @@ def summary_report(access: DataFrame, system: DataFrame, top: int = REPORT_TOP)
     a_agg = a.groupingSets(a_sets, *a_cols).agg(
         F.count(F.lit(1)).alias("n"), F.sum("size").alias("bytes"),
         F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi"), F.grouping_id().alias("gid"),
-    )
+    ).checkpoint(eager=True)
     a_total = a_agg.filter((F.col("gid") == a_all) & (F.col("n") > 0))
     a_ips = a_agg.filter(F.col("gid") == a_ip)
     a_unique = a_ips.agg(F.count(F.lit(1)).alias("u")).crossJoin(a_total.select())
@@ -182,7 +184,7 @@ def summary_report(access: DataFrame, system: DataFrame, top: int = REPORT_TOP)
     s_agg = s.groupingSets(s_sets, *s_cols).agg(
         F.count(F.lit(1)).alias("n"), F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi"),
         F.grouping_id().alias("gid"),
-    )
+    ).checkpoint(eager=True)
     s_total = s_agg.filter((F.col("gid") == s_all) & (F.col("n") > 0))
     s_sources = s_agg.filter(F.col("gid") == s_source)
     s_hosts = s_agg.filter((F.col("gid") == s_host) & F.col("hostname").isNotNull())

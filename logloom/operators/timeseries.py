@@ -110,9 +110,9 @@ def from_grains(grains: DataFrame, names: list[str], spec: Interval) -> DataFram
         buckets = grains.withColumnRenamed("g", "b")
         step = F.lit(spec.seconds).cast("bigint")
     elif spec.kind == "fixed":
-        origin = grains.agg(_floor_div(F.min("g"), DAY).alias("day")).select(
-            (F.col("day") * F.lit(DAY)).alias("origin")
-        )
+        origin = grains.agg(
+            _floor_div(F.min("g"), DAY).alias("day"), *[F.max(n).alias(f"_{n}") for n in names]
+        ).select((F.col("day") * F.lit(DAY)).alias("origin"))
         # One row, so broadcasting it is bounded whatever the data size.
         keyed = grains.crossJoin(F.broadcast(origin)).select(
             (F.col("origin") + _floor_div(F.col("g") - F.col("origin"), spec.seconds) * F.lit(spec.seconds)).alias("b"),
@@ -152,16 +152,26 @@ def _calendar_buckets(grains: DataFrame, kind: str, names: list[str]) -> DataFra
 
 
 def _fill(buckets: DataFrame, names: list[str], spec: Interval, step: Column | None) -> DataFrame:
-    bounds = buckets.agg(F.min("b").alias("lo"), F.max("b").alias("hi"))
+    # The grid's zero rows are computed as 0 * max(measure), which keeps every
+    # measure column in use on both sides of the union: both then read the
+    # same ``buckets`` plan and Spark computes it once, reusing its exchange,
+    # instead of pruning it into two different aggregates that each scan.
+    bounds = buckets.agg(
+        F.min("b").alias("lo"), F.max("b").alias("hi"), *[F.max(n).alias(f"_{n}") for n in names]
+    )
     if step is not None:
-        span = bounds.select("lo", step.alias("step"), ((F.col("hi") - F.col("lo")) / step).cast("bigint").alias("last"))
+        keep = [f"_{n}" for n in names]
+        span = bounds.select(
+            "lo", step.alias("step"), ((F.col("hi") - F.col("lo")) / step).cast("bigint").alias("last"), *keep
+        )
         chunks = span.select(
-            "lo", "step", "last",
+            "lo", "step", "last", *keep,
             F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor(F.col("last") / GRID_CHUNK).cast("bigint"))).alias("chunk"),
         ).repartition("chunk")
         offsets = chunks.select(
             "lo",
             "step",
+            *keep,
             F.explode(
                 F.sequence(
                     F.col("chunk") * GRID_CHUNK,
@@ -169,19 +179,20 @@ def _fill(buckets: DataFrame, names: list[str], spec: Interval, step: Column | N
                 )
             ).alias("i"),
         )
-        grid = offsets.select((F.col("lo") + F.col("i") * F.col("step")).alias("b"))
+        grid = offsets.select((F.col("lo") + F.col("i") * F.col("step")).alias("b"), *keep)
     else:
         # Calendar grids hold one row per week or month, a few thousand at most.
+        keep = [f"_{n}" for n in names]
         lo, hi = _utc_date(F.col("lo")), _utc_date(F.col("hi"))
         if spec.kind == "W":
-            dates = bounds.select(F.explode(F.sequence(lo, hi, F.expr("INTERVAL 7 DAYS"))).alias("d"))
+            dates = bounds.select(F.explode(F.sequence(lo, hi, F.expr("INTERVAL 7 DAYS"))).alias("d"), *keep)
         else:
             months = F.sequence(F.trunc(lo, "month"), F.trunc(hi, "month"), F.expr("INTERVAL 1 MONTH"))
-            dates = bounds.select(F.explode(months).alias("d"))
+            dates = bounds.select(F.explode(months).alias("d"), *keep)
             if spec.kind == "ME":
-                dates = dates.select(F.last_day("d").alias("d"))
-        grid = dates.select(_date_seconds(F.col("d")).alias("b"))
-    zeros = grid.select("b", *[F.lit(0).cast("bigint").alias(n) for n in names])
+                dates = dates.select(F.last_day("d").alias("d"), *keep)
+        grid = dates.select(_date_seconds(F.col("d")).alias("b"), *keep)
+    zeros = grid.select("b", *[(F.lit(0) * F.col(f"_{n}")).cast("bigint").alias(n) for n in names])
     filled = buckets.select("b", *[F.col(n).cast("bigint").alias(n) for n in names]).unionByName(zeros)
     return filled.groupBy("b").agg(*[F.sum(n).alias(n) for n in names]).select(
         _to_ts(F.col("b")).alias("timestamp"), *names

@@ -89,3 +89,10 @@ def test_next_id_reads_only_footers(spark, sf0001, scratch):
     expected = tables.access_logs(spark, sf0001).agg({"id": "max"}).first()[0] + 1
     assert sinks.next_id(spark, location, "access_logs") == expected
     assert spark.conf.get("spark.sql.parquet.aggregatePushdown", None) == previous["spark.sql.parquet.aggregatePushdown"]
+
+
+def test_dashboard_panels_read_the_checkpointed_aggregate(spark, sf001):
+    from logloom.operators import dashboards
+
+    panels = dashboards.access_panels(tables.access_logs(spark, sf001))
+    assert "FileScan parquet" not in _plan(panels)
