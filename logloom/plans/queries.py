@@ -1,8 +1,10 @@
 """Read-only jobs over a table folder: one function per query, ``(spark, tables_dir)``.
 
 Each job reads the tables it needs from ``tables_dir`` (``<table>.parquet``
-datasets), applies the library operators and returns a lazy DataFrame;
-nothing is collected. Optional parameters default to the documented values.
+datasets), applies the library operators and returns a DataFrame; nothing is
+collected to the driver. Most jobs are lazy; the dashboards and the summary
+report run their one aggregation when called and return panels that read its
+checkpoint. Optional parameters default to the documented values.
 """
 
 from __future__ import annotations
