@@ -52,11 +52,3 @@ def with_dense_ids(df: DataFrame, first_id: Column | int = 1, name: str = "id")
 def next_id_after(existing: DataFrame) -> DataFrame:
     """A single-row frame ``(_first_id)``: one past the largest id of ``existing``."""
     return existing.agg((F.coalesce(F.max("id"), F.lit(0)) + F.lit(1)).cast("bigint").alias("_first_id"))
-
-
-def append_ids(df: DataFrame, existing: DataFrame, name: str = "id") -> DataFrame:
-    """``df`` with new ids that continue after those of ``existing``."""
-    first = next_id_after(existing)
-    # A single row: broadcasting it is bounded.
-    joined = df.crossJoin(F.broadcast(first))
-    return with_dense_ids(joined, F.col("_first_id"), name).drop("_first_id")

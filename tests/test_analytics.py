@@ -6,6 +6,8 @@ import datetime as dt
 
 import pandas as pd
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from logloom import schemas
 from logloom.operators import anomalies, filters, summaries, timeseries
@@ -171,3 +173,14 @@ def test_dashboard_panels_agree_with_single_queries(spark, tables_dir):
     assert_same(rows_of(errors), want)
     hosts = sp.filter("panel = 'summary' AND key = 'unique_hosts'").collect()[0]["value"]
     assert hosts == summaries.system_summary(system).collect()[0]["unique_hosts"]
+
+
+@settings(max_examples=6, deadline=None)
+@given(n=st.integers(min_value=1, max_value=90), unit=st.sampled_from(["s", "min", "h", "D"]))
+def test_random_fixed_widths_match_pandas(spark, sf001, access_pdf, n, unit):
+    if unit == "s":
+        n *= 97  # second widths from 97 s: most do not divide a day
+    interval = f"{n}{unit}"
+    access = tables.access_logs(spark, sf001)
+    got = [tuple(norm(v) for v in r) for r in timeseries.traffic_over_time(access, interval).collect()]
+    assert got == _pandas_series(access_pdf, interval, "count")
