@@ -40,7 +40,9 @@ def read_log_lines(lines: DataFrame) -> DataFrame:
 def read_text_logs(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Plain text log files as ``file, line_no, value, received_at``.
 
-    Lines end at LF, CR or CRLF; bytes that are not UTF-8 are dropped.
+    Lines end at LF, CR or CRLF; bytes that are not UTF-8 are dropped, and so
+    is a UTF-8 byte-order mark at the very start of a file (Spark's line
+    reader skips it; the ``log_lines`` table keeps such marks as delivered).
     ``received_at`` is the file's modification time. ``line_no`` is the exact
     1-based line position: each scan split counts its lines (one row per
     split), a running sum per file in split order gives each split's first
