@@ -14,12 +14,22 @@ One regular-expression pass per tried pattern
 ---------------------------------------------
 Trying a pattern is a single ``regexp_replace`` that rewrites a matching
 line into a *canonical* string: a leading space (a stripped line never starts
-with one, so it marks a match), then the captured groups joined by separators
-that the preceding group's own pattern cannot contain. Fields then come out
-with ``split`` and ``substring_index``, which are plain string scans. A line
-that no pattern matches comes back unchanged. The patterns are tried in
-stages, each only for lines that are still unmatched, so a line costs as many
-regex passes as the position of its winning pattern.
+with one, so it marks a match), a one-letter format tag, then the captured
+groups joined by separators that the preceding group's own pattern cannot
+contain. Each canonical string is split once into an array column, and
+fields are read from it by position. A line that no pattern matches comes
+back unchanged. System patterns are tried one projection at a time and only
+for lines still unmatched, so a line costs as many regex passes as the
+position of its winning pattern.
+
+Plan shape
+----------
+Every intermediate is its own projection (Catalyst keeps a projection whose
+expensive columns are read more than once), the projections are kept narrow
+so each generated method stays small enough for the JVM to compile, branches
+compare small integer format codes, and accepted rows leave through a
+generator so that filters on parsed columns are never copied back into the
+classifier. The column trees are built once per Spark application.
 """
 
 from __future__ import annotations
