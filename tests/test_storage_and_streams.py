@@ -178,3 +178,22 @@ def test_stream_traffic_counts_late_lines(spark, sf0001, scratch):
     access = parsing.parsed_access_rows(tables.log_lines(spark, sf0001), YEAR)
     want = access.groupBy(F.date_trunc("hour", "timestamp").alias("timestamp")).count()
     assert_same(rows_of(got), rows_of(want))
+
+
+def test_stream_traffic_replay_does_not_double_count(spark, sf0001, scratch):
+    parts = _split_lines(spark, sf0001, f"{scratch}/prepared", parts=2)
+    source, ck, sink = f"{scratch}/incoming", f"{scratch}/ck", f"{scratch}/traffic"
+    os.makedirs(source)
+    for part in parts:
+        _arrive(part, source)
+        streams.start_stream_traffic(spark, source, sink, ck, syslog_year=YEAR).awaitTermination()
+    # Forget that the last batch was committed: the restart replays it.
+    commits = sorted(int(n) for n in os.listdir(f"{ck}/commits") if n.isdigit())
+    os.remove(f"{ck}/commits/{commits[-1]}")
+    crc = f"{ck}/commits/.{commits[-1]}.crc"
+    if os.path.exists(crc):
+        os.remove(crc)
+    streams.start_stream_traffic(spark, source, sink, ck, syslog_year=YEAR).awaitTermination()
+    access = parsing.parsed_access_rows(tables.log_lines(spark, sf0001), YEAR)
+    want = access.groupBy(F.date_trunc("hour", "timestamp").alias("timestamp")).count()
+    assert_same(rows_of(streams.read_traffic_sink(spark, sink)), rows_of(want))
