@@ -116,15 +116,17 @@ def _cut_plain(rows: np.ndarray, texts: pa.Array) -> Pieces:
 
 
 def _cut_odd(rows: np.ndarray, texts: pa.Array, specials: tuple[str, ...]) -> Pieces:
-    """Texts with runs of white space or special strings, cut with look-around."""
-    between = re.compile("|".join(f"({re.escape(s)})" for s in specials) or r"(?!)")
+    """Texts with runs of white space or special strings, cut with look-around.
+
+    A special string stays at the end of the piece before it.
+    """
+    between = re.compile("|".join(f"(?<={re.escape(s)})" for s in specials) or r"(?!)")
     lists = []
     for text in texts.to_pylist():
         parts = []
         for segment in between.split(text):
-            first, *rest = _CUT.split(segment or "")
-            parts.append(first)
-            parts += [f" {p}" for p in rest]
+            first, *rest = _CUT.split(segment)
+            parts += [first, *(f" {p}" for p in rest)]
         lists.append(parts)
     pieces = pa.array(chain.from_iterable(lists), pa.string()).dictionary_encode()
     starts = np.cumsum([0, *map(len, lists)])

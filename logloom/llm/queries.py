@@ -11,7 +11,29 @@ from pyspark.sql import functions as F
 
 from logloom.llm.packing import pack_documents
 from logloom.llm.quality_rules import quality_rules
+from logloom.llm.secret_scan import STRONG, scan_secrets, span_list
 from logloom.llm.tables import read_table
+from logloom.llm.token_counts import token_counts
+
+
+def counted_tokens(spark: SparkSession, tables_dir: str, budget: int = 1024) -> DataFrame:
+    """Size of every document in bytes and tokens, and how much of it fits the budget."""
+    counts = token_counts(read_table(spark, tables_dir, "documents"), budget)
+    over = (F.col("n_tokens") > budget).alias("over_limit")
+    return counts.select("doc_id", "n_bytes", "n_tokens", over, "fit_chars")
+
+
+def documents_with_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number and places of the credentials in every document."""
+    found = scan_secrets(read_table(spark, tables_dir, "documents"))
+    spans = F.col("spans")
+    count = lambda kind: F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id",
+        *map(count, STRONG),
+        F.sha2(span_list(spans, *STRONG), 256).alias("base_sha256"),
+        span_list(spans, *STRONG, "linked").alias("spans"),
+    )
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
