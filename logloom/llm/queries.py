@@ -14,6 +14,8 @@ from logloom.llm.quality_rules import quality_rules
 from logloom.llm.secret_scan import STRONG, scan_secrets, span_list
 from logloom.llm.tables import read_table
 from logloom.llm.token_counts import token_counts
+from logloom.llm.token_store import read_tokens, write_tokens
+from logloom.session import new_work_dir
 
 
 def counted_tokens(spark: SparkSession, tables_dir: str, budget: int = 1024) -> DataFrame:
@@ -36,6 +38,14 @@ def documents_with_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def stored_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents' token ids to a fresh token store and read them back."""
+    path = new_work_dir(spark, "tokens")
+    write_tokens(read_table(spark, tables_dir, "documents"), path)
+    stored = read_tokens(spark, path)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's pieces in training windows of 1024 tokens."""
     pieces = pack_documents(read_table(spark, tables_dir, "documents"))
