@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logloom.llm.chat_format import format_conversations, read_loss_texts, read_turns
 from logloom.llm.packing import pack_documents
 from logloom.llm.quality_rules import quality_rules
 from logloom.llm.secret_scan import STRONG, scan_secrets, span_list
@@ -38,6 +39,21 @@ def documents_with_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations, read them back, and return digests of what was read."""
+    made = format_conversations(turns).withColumn("turns", read_turns(F.col("formatted")))
+    made = made.withColumn("loss", F.array_join(read_loss_texts(F.col("formatted"), F.col("loss_spans")), ""))
+    lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return made.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
 def stored_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents' token ids to a fresh token store and read them back."""
     path = new_work_dir(spark, "tokens")
