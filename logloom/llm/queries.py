@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from logloom.llm.chat_format import format_conversations, read_loss_texts, read_turns
 from logloom.llm.packing import pack_documents
+from logloom.llm.quality_classifier import score_quality
 from logloom.llm.quality_rules import quality_rules
 from logloom.llm.secret_scan import STRONG, scan_secrets, span_list
 from logloom.llm.tables import read_table
@@ -70,6 +71,15 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def scored_documents(spark: SparkSession, tables_dir: str, threshold: float = 0.3) -> DataFrame:
+    """Quality score of every document; a fifth of the labels is held out to measure it."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = read_table(spark, tables_dir, "labels").where(~held_out)
+    scored = score_quality(read_table(spark, tables_dir, "documents"), labels)
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
 def judged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repetition figures and verdict of every document."""
     judged = quality_rules(read_table(spark, tables_dir, "documents"))
