@@ -165,7 +165,7 @@ def spread(pieces: Pieces, values: list[bytes], kind: str) -> tuple[np.ndarray,
 
 
 @lru_cache(maxsize=2)
-def _library_ids(tokenizer_text: str) -> PieceCache:
+def library_ids(tokenizer_text: str) -> PieceCache:
     tokenizer = load_tokenizer(tokenizer_text)
     merged = tokenizer.model.tokenize
 
@@ -185,6 +185,6 @@ def _library_ids(tokenizer_text: str) -> PieceCache:
 
 def encode(texts: pa.Array, tokenizer_text: str) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """The tokenizer's ids for whole texts: rows of the batch, ids of all of them, bounds."""
-    known = _library_ids(tokenizer_text)
+    known = library_ids(tokenizer_text)
     for pieces in cut(texts, special_strings(load_tokenizer(tokenizer_text))):
         yield pieces.rows, *spread(pieces, [known[p] for p in pieces.distinct], "<u4")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.llm.chat_format import format_conversations, read_loss_texts, read_turns
+from logloom.llm.lexicon import decode_documents, encode_documents
 from logloom.llm.packing import pack_documents
 from logloom.llm.quality_classifier import score_quality
 from logloom.llm.quality_rules import quality_rules
@@ -40,6 +41,17 @@ def documents_with_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def encoded_and_decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them."""
+    decoded = decode_documents(encode_documents(read_table(spark, tables_dir, "documents")))
+    return decoded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, read them back, and return digests of what was read."""
     made = format_conversations(turns).withColumn("turns", read_turns(F.col("formatted")))
