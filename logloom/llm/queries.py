@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from logloom.llm.chat_format import format_conversations, read_loss_texts, read_turns
 from logloom.llm.lexicon import decode_documents, encode_documents
+from logloom.llm.nearest import nearest_neighbours
 from logloom.llm.packing import pack_documents
 from logloom.llm.quality_classifier import score_quality
 from logloom.llm.quality_rules import quality_rules
@@ -97,3 +98,9 @@ def judged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     judged = quality_rules(read_table(spark, tables_dir, "documents"))
     first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     return judged.select(*first, *(c for c in judged.columns if c not in first))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest rows of every twentieth vector."""
+    found = nearest_neighbours(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+    return found.select("query_id", "rank", "vec_id", "score")
