@@ -74,6 +74,9 @@ def byte_letters() -> dict[int, str]:
 
 
 def letters_of(word: str) -> str:
+    """A word as its tokens spell it: one character for each byte."""
+    if word.isascii() and word.isprintable():
+        return word.replace(" ", "\u0120")
     return word.encode("utf-8").decode("latin-1").translate(byte_letters())
 
 

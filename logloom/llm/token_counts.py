@@ -9,6 +9,9 @@ position, and "does this text fit" or "where must it be cut" need no encoding.
 from __future__ import annotations
 
 import json
+import operator
+import string
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -43,6 +46,8 @@ def token_counts(docs: DataFrame, budget: int = 1024, keep_prefixes: bool = Fals
             doc_ids, text = batch.column("doc_id"), batch.column("text")
             n_bytes = pc.binary_length(text)
             for pieces in cut(text, specials):
+                for piece in sorted(p for p in pieces.distinct if p not in known):
+                    known[piece]  # neighbours in this order share their beginnings
                 steps, bounds = spread(pieces, [known[p] for p in pieces.distinct], "<i4")
                 counts = running_counts(steps, bounds)
                 filled = bounds[1:] > bounds[:-1]
@@ -91,6 +96,12 @@ class PrefixCounts:
             self.joined[pair] = len(self.halves)
             self.number.setdefault(left + right, len(self.halves))
             self.halves.append(pair)
+        self.lengths = [0] * len(self.halves)
+        for token, k in self.number.items():
+            self.lengths[k] = len(token)
+        #: The word walked last: its letters, and the count and last token after each.
+        #: The next word goes on from where it differs.
+        self.walked: tuple[str, list[int], list[int]] = "", [0], [-1]
 
     def may_follow(self, left: int, right: int) -> bool:
         """Whether encoding both tokens' bytes together gives back these two tokens.
@@ -115,17 +126,23 @@ class PrefixCounts:
     def word(self, word: str) -> list[int]:
         """Counts after each character of a single word."""
         letters = letters_of(word)
-        number = self.number
-        counts, last = [0], [-1]
-        for end in range(1, len(letters) + 1):
-            start = end - 1
-            while True:
-                token = number.get(letters[start:end])
-                if token is not None and (start == 0 or self.may_follow(last[start], token)):
-                    counts.append(counts[start] + 1)
-                    last.append(token)
-                    break
-                start -= 1
+        number, lengths = self.number, self.lengths
+        before, counts, last = self.walked
+        shared = len(before)
+        while not letters.startswith(before[:shared]):
+            shared -= 1
+        del counts[shared + 1 :], last[shared + 1 :]
+        for end in range(shared + 1, len(letters) + 1):
+            # Only one token fits. Most often it is the last one with another letter.
+            start = end - 1 - (lengths[last[-1]] if end > 1 else 0)
+            token = number.get(letters[start:end])
+            if token is None or start and not self.may_follow(last[start], token):
+                start = end - 1
+                while (token := number.get(letters[start:end])) is None or start and not self.may_follow(last[start], token):
+                    start -= 1
+            counts.append(counts[start] + 1)
+            last.append(token)
+        self.walked = letters, counts, last
         if len(letters) == len(word):
             return counts[1:]
         ends = np.cumsum([len(c.encode("utf-8")) for c in word])
@@ -133,6 +150,10 @@ class PrefixCounts:
 
     def piece(self, piece: str) -> list[int]:
         """Counts after each character of a piece, as if the text ended there."""
+        word = piece.rstrip(string.punctuation)
+        if word[:1] == " " and word[1:].isalpha():  # one word, or one with marks behind it
+            counts = self.word(word)
+            return counts + [counts[-1] + c for c in self.word(piece[len(word) :])] if len(word) < len(piece) else counts
         for special in self.specials:
             if piece.endswith(special):
                 body = piece[: -len(special)]
@@ -155,4 +176,5 @@ class PrefixCounts:
 
     def steps(self, piece: str) -> bytes:
         """How the count changes with each character of a piece."""
-        return np.diff(self.piece(piece), prepend=0).astype("<i4").tobytes()
+        counts = self.piece(piece)
+        return array("i", map(operator.sub, counts, [0, *counts])).tobytes()
