@@ -28,6 +28,8 @@ RIDGE = 1e-3
 MAX_LABELLED = 200_000
 SUMMING_TASKS = 8
 SCORE_STEPS = 2000
+#: Statistics that vary less than this are hardly informative and not scaled up further.
+LEAST_DEVIATION = 0.02
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _CLASSES = {
@@ -106,10 +108,7 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     text enter a score, so equal texts score alike; null and empty texts are scored as
     texts without words.
     """
-    spark = docs.sparkSession
-    path = new_work_dir(spark, "statistics")
-    texts(docs).mapInArrow(_measure, "doc_id long, statistics array<double>").write.parquet(path)
-    measured = spark.read.parquet(path)
+    measured = measure(docs)
     model = fit(measured, labels)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,6 +120,26 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return measured.mapInArrow(score, "doc_id long, score double")
 
 
+def drop_poor(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
+    """The rows, with all their columns, whose score is at least ``threshold``."""
+    model = fit(measure(docs), labels)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                statistics = np.array([text_statistics(t.as_py() or "") for t in batch.column("text")])
+                yield batch.filter(pa.array(model.probabilities(statistics) >= threshold))
+
+    return docs.mapInArrow(keep, docs.schema) if model else docs
+
+
+def measure(docs: DataFrame) -> DataFrame:
+    """The statistics of every text, as a small table of their own."""
+    path = new_work_dir(docs.sparkSession, "statistics")
+    texts(docs).mapInArrow(_measure, "doc_id long, statistics array<double>").write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
 def fit(measured: DataFrame, labels: DataFrame) -> KernelModel | None:
     """Learn from labelled rows: three quarters for the fit, the rest for calibration."""
     usable = labels.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("double").alias("quality"))
@@ -137,7 +156,7 @@ def fit(measured: DataFrame, labels: DataFrame) -> KernelModel | None:
     if not spread:
         return None
     _, mean, deviation = np.array(spread).T
-    model = KernelModel(mean, np.maximum(deviation, 1e-3))
+    model = KernelModel(mean, np.maximum(deviation, LEAST_DEVIATION))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((N_FREQUENCIES + 1, N_FREQUENCIES + 2))

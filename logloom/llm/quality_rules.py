@@ -33,6 +33,8 @@ RESULT = (
     "base_failed boolean, kept boolean, repeated_share double, repeated_line_share double"
 )
 
+KEPT = 6  # place of the verdict among the figures of a text
+
 
 def quality_rules(docs: DataFrame) -> DataFrame:
     """Repetition figures and the verdict ``kept``, one row per document.
@@ -47,7 +49,7 @@ def quality_rules(docs: DataFrame) -> DataFrame:
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [_judge(text.as_py()) for text in batch.column("text")]
+            rows = [judge_text(text.as_py()) for text in batch.column("text")]
             columns = [batch.column("doc_id"), *(pa.array(c) for c in zip(*rows))]
             if rows:
                 yield pa.record_batch(columns, [c.split()[0] for c in RESULT.split(", ")])
@@ -55,7 +57,17 @@ def quality_rules(docs: DataFrame) -> DataFrame:
     return texts(docs).mapInArrow(judge, RESULT)
 
 
-def _judge(text: str) -> tuple:
+def drop_repetitive(docs: DataFrame) -> DataFrame:
+    """The rows, with all their columns, whose text :func:`quality_rules` keeps."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([judge_text(t.as_py() or "")[KEPT] for t in batch.column("text")], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
+def judge_text(text: str) -> tuple:
     words = _WORD.findall(text)
     lengths = np.fromiter(map(len, words), np.int64, len(words))
     covered = repeated_words(words, (WINDOW, *NGRAM_LIMITS))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.llm.chat_format import format_conversations, read_loss_texts, read_turns
+from logloom.llm.jaccard_join import similar_documents
 from logloom.llm.lexicon import decode_documents, encode_documents
 from logloom.llm.nearest import nearest_neighbours
 from logloom.llm.packing import pack_documents
@@ -84,6 +85,11 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def linked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's group of near copies: sets of four-word shingles that are 85 percent equal."""
+    return similar_documents(read_table(spark, tables_dir, "documents"), words=4, percent=85)
+
+
 def scored_documents(spark: SparkSession, tables_dir: str, threshold: float = 0.3) -> DataFrame:
     """Quality score of every document; a fifth of the labels is held out to measure it."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
