@@ -17,9 +17,13 @@ from pyspark.sql import types as T
 from .. import schemas
 from ..operators import parsing
 from ..session import configure, new_work_dir
-from ..sinks.tables import append_with_new_ids, new_load_id
+from ..sinks.ids import STAGED_ROW, with_staged_row
+from ..sinks.tables import append_staged, new_load_id
+from ..storage import Folder
 
-STAGED = T.StructType(schemas.PARSED.fields + [T.StructField("outcome", T.StringType())])
+STAGED = T.StructType(
+    schemas.PARSED.fields + [T.StructField("outcome", T.StringType()), T.StructField(STAGED_ROW, T.LongType())]
+)
 
 
 def stage_lines(spark: SparkSession, lines: DataFrame, syslog_year: int | None = None) -> tuple[str, DataFrame]:
@@ -32,15 +36,13 @@ def stage_lines(spark: SparkSession, lines: DataFrame, syslog_year: int | None =
         .otherwise(F.lit("failed"))
         .alias("outcome")
     )
-    parsing.extract_fields(classified, all_rows=True, extra=[outcome]).write.parquet(folder)
+    with_staged_row(parsing.extract_fields(classified, all_rows=True, extra=[outcome])).write.parquet(folder)
     return folder, spark.read.schema(STAGED).parquet(folder)
 
 
 def remove_staging(spark: SparkSession, folder: str) -> None:
     """Delete a staging folder made by :func:`stage_lines` in this run."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    Folder(spark, folder).delete()
 
 
 def per_file_counts(staged: DataFrame) -> DataFrame:
@@ -56,16 +58,30 @@ NO_ENTRIES = "No valid entries found"
 
 
 def _store(
-    spark: SparkSession, parsed: DataFrame, access_location: str, system_location: str, load_id: str
+    spark: SparkSession, staged: DataFrame, access_location: str, system_location: str, load_id: str
 ) -> None:
-    access = parsed.filter(F.col("outcome") == parsing.ACCESS).select(
-        *[c for c in schemas.ACCESS_COLUMNS if c != "id"]
-    )
-    system = parsed.filter(F.col("outcome") == parsing.SYSTEM).select(
-        *[c for c in schemas.SYSTEM_COLUMNS if c != "id"]
-    )
-    append_with_new_ids(spark, access, access_location, "access_logs", load_id)
-    append_with_new_ids(spark, system, system_location, "system_logs", load_id)
+    for kind, columns, location, table in (
+        (parsing.ACCESS, schemas.ACCESS_COLUMNS, access_location, "access_logs"),
+        (parsing.SYSTEM, schemas.SYSTEM_COLUMNS, system_location, "system_logs"),
+    ):
+        rows = staged.filter(F.col("outcome") == kind).select(*[c for c in columns if c != "id"], STAGED_ROW)
+        append_staged(spark, rows, location, table, load_id)
+
+
+def store_lines(
+    spark: SparkSession,
+    lines: DataFrame,
+    access_location: str,
+    system_location: str,
+    syslog_year: int | None,
+    load_id: str,
+) -> None:
+    """Parse lines once and append both kinds; repeating the same ``load_id`` replaces its rows."""
+    folder, staged = stage_lines(spark, lines, syslog_year)
+    try:
+        _store(spark, staged, access_location, system_location, load_id)
+    finally:
+        remove_staging(spark, folder)
 
 
 def ingest_logs(

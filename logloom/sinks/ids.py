@@ -1,54 +1,55 @@
-"""Dense, unique row ids without a global sort.
-
-``monotonically_increasing_id`` packs the partition index into its upper bits
-and the row's position within the partition into the lower 33. Counting the
-rows of each partition (one row per partition, a table bounded by the task
-count rather than the data) and summing those counts in partition order
-gives every partition its first id; a row's id is that offset plus its
-position. No row moves to a single task, and the ids are deterministic as
-long as the input partitions are, so a retried task gets the same ids.
+"""Unique row ids without a global sort, and without reading the table.
+
+Rows get ids once they are stored in a staging table, so that the positions they
+are derived from cannot change between two evaluations of a plan. A load then
+reserves as many ids as it needs with an empty file, named after the range, in the
+table's ``_ids`` folder. Of loads that reserve at the same time, each one that sees
+an overlapping range gives its own up and tries again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import random
+import time
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-_POSITION_BITS = 33
-# Above this many input partitions the offsets table (16 bytes a row) is no
-# longer broadcast.
-BROADCAST_PARTITIONS = 1_000_000
-
-
-def with_dense_ids(df: DataFrame, first_id: Column | int = 1, name: str = "id") -> DataFrame:
-    """``df`` with ``name``: ids ``first_id, first_id + 1, ...``, unique across the frame.
-
-    ``first_id`` may be a literal or a column of a single-row frame already
-    joined in (see :func:`next_id_after`). Persist ``df`` first when it is
-    expensive: it is read twice.
-    """
-    tagged = df.withColumn("_mid", F.monotonically_increasing_id())
-    tagged = tagged.withColumns(
-        {
-            "_part": F.shiftright(F.col("_mid"), _POSITION_BITS),
-            "_pos": F.col("_mid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)),
-        }
-    )
-    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
-    # One row per input partition: a single ordered window over it is cheap.
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    start = F.lit(first_id) if isinstance(first_id, int) else first_id
-    # One row per input partition; broadcast it while that count is modest,
-    # otherwise let the planner join by partition number.
-    if df.rdd.getNumPartitions() <= BROADCAST_PARTITIONS:
-        offsets = F.broadcast(offsets)
-    out = tagged.join(offsets, "_part").withColumn(
-        name, (start + F.col("_offset") + F.col("_pos")).cast("bigint")
-    )
-    return out.drop("_mid", "_part", "_pos", "_offset")
-
-
-def next_id_after(existing: DataFrame) -> DataFrame:
-    """A single-row frame ``(_first_id)``: one past the largest id of ``existing``."""
-    return existing.agg((F.coalesce(F.max("id"), F.lit(0)) + F.lit(1)).cast("bigint").alias("_first_id"))
+from ..storage import Folder
+
+STAGED_ROW = "staged_row"
+_POSITION_BITS = 33  # of monotonically_increasing_id; the partition stands above them
+
+
+def with_staged_row(df: DataFrame) -> DataFrame:
+    """``df`` with the column that ids are derived from; write it before giving ids."""
+    return df.withColumn(STAGED_ROW, F.monotonically_increasing_id())
+
+
+def with_new_ids(spark: SparkSession, staged: DataFrame, location: str) -> DataFrame:
+    """Stored rows with ``id``: unique in the table at ``location``, ascending with the staged row."""
+    part = F.shiftright(STAGED_ROW, _POSITION_BITS)
+    position = F.col(STAGED_ROW).bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
+    sizes = staged.groupBy(part.alias("part")).agg((F.max(position) + 1).alias("size"))
+    up_to_here = Window.orderBy("part")
+    starts = sizes.select("part", (F.sum("size").over(up_to_here) - F.col("size")).alias("start"))
+    needed = sizes.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
+    first = reserve_ids(spark, location, int(needed))
+    # Two numbers for each task that staged rows.
+    placed = staged.withColumn("part", part).join(F.broadcast(starts), "part")
+    return placed.withColumn("id", F.lit(first).cast("bigint") + F.col("start") + position).drop("part", "start", STAGED_ROW)
+
+
+def reserve_ids(spark: SparkSession, location: str, count: int, at_least: int = 1) -> int:
+    """Reserve ``count`` ids that no other load of the table has; returns the first."""
+    claims = Folder(spark, f"{location}/_ids")
+    ranges = lambda: {name: tuple(map(int, name.split("-")[:2])) for name in claims.names() if "-" in name}
+    while True:
+        first = max([at_least, *(end for _, end in ranges().values())])
+        own = f"{first}-{first + count}-{uuid.uuid4().hex}"
+        claims.create_empty_file(own)
+        others = [r for name, r in ranges().items() if name != own]
+        if not any(start < first + count and first < end for start, end in others):
+            return first
+        time.sleep(random.uniform(0, 0.5))

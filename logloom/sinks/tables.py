@@ -2,21 +2,25 @@
 
 Stored tables are Parquet datasets partitioned by ``event_date`` (UTC date of
 the row's time; the anomaly history has none) and ``load_id`` (one value per
-load or stream batch). Appends never deduplicate. Every write is one
-distributed job; rows are sorted by time within each file so Parquet min/max
-statistics let time-range reads skip row groups.
+load or stream batch). Appends never deduplicate. Rows are dealt to files by
+time and sorted within them, so a day has few files and Parquet min/max
+statistics let time-range reads skip row groups. A load replaces what its own
+``load_id`` has stored before, so repeating a load that broke off completes it.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .. import schemas
-from ..sources.tables import STORED_SCHEMAS, read_stored, stored_exists
-from .ids import next_id_after, with_dense_ids
+from ..session import new_work_dir
+from ..sources.tables import STORED_SCHEMAS, read_stored
+from ..storage import Folder
+from .ids import reserve_ids, with_new_ids, with_staged_row
 
 TABLES = ("access_logs", "system_logs", "anomalies")
 
@@ -31,8 +35,9 @@ def new_load_id() -> str:
     return uuid.uuid4().hex
 
 
-def _event_date(ts: str = "timestamp"):
-    return F.to_date(F.col(ts))
+def _event_date() -> Column:
+    """The UTC date of a row's time, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds("timestamp") / 86400).cast("int"))
 
 
 def _typed(df: DataFrame, table: str) -> DataFrame:
@@ -42,23 +47,40 @@ def _typed(df: DataFrame, table: str) -> DataFrame:
 
 def create_if_missing(spark: SparkSession, location: str, table: str) -> None:
     """Create an empty stored table at ``location`` unless one is there."""
-    if not stored_exists(spark, location):
-        empty = spark.createDataFrame([], STORED_SCHEMAS[table])
-        empty.write.mode("append").partitionBy(*_partitions(table)).parquet(location)
+    if not Folder(spark, location).exists():
+        _write_empty(spark, location, table)
+
+
+def _write_empty(spark: SparkSession, location: str, table: str) -> None:
+    """Replace ``location`` by one file without rows, which carries the table's columns."""
+    columns = [f for f in STORED_SCHEMAS[table].fields if f.name in BASE_COLUMNS[table]]
+    empty = spark.createDataFrame([], T.StructType(columns)).coalesce(1)
+    empty.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(location)
 
 
 def _partitions(table: str) -> list[str]:
     return ["load_id"] if table == "anomalies" else ["event_date", "load_id"]
 
 
+def _store(df: DataFrame, location: str, table: str, load_id: str) -> None:
+    rows, order = df.withColumn("load_id", F.lit(load_id)), "detected_at"
+    if table != "anomalies":
+        rows, order = rows.withColumn("event_date", _event_date()), "timestamp"
+    rows = _typed(rows, table).repartitionByRange(*_partitions(table), order, "id")
+    rows = rows.sortWithinPartitions(*_partitions(table), order)
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*_partitions(table)).parquet(location)
+
+
 def append_rows(df: DataFrame, location: str, table: str, load_id: str) -> None:
     """Append rows carrying all of the table's columns (ids as given) as one load."""
-    rows = df.withColumn("load_id", F.lit(load_id))
-    if table != "anomalies":
-        rows = rows.withColumn("event_date", _event_date())
-    rows = _typed(rows, table)
-    order = "detected_at" if table == "anomalies" else "timestamp"
-    rows.sortWithinPartitions(order).write.mode("append").partitionBy(*_partitions(table)).parquet(location)
+    spark = df.sparkSession
+    create_if_missing(spark, location, table)
+    _store(df, location, table, load_id)
+    own = read_stored(spark, location, table).where(F.col("load_id") == load_id)
+    last = own.agg(F.max("id")).first()[0]
+    if last is not None:  # later loads number their rows from here
+        reserve_ids(spark, location, 0, at_least=last + 1)
 
 
 def write_access(df: DataFrame, location: str, load_id: str | None = None) -> str:
@@ -75,67 +97,27 @@ def write_system(df: DataFrame, location: str, load_id: str | None = None) -> st
     return load_id
 
 
-_FOOTER_CONF = {
-    # The file-source v2 reader answers MAX from Parquet footer statistics.
-    "spark.sql.sources.useV1SourceList": "avro,csv,json,kafka,orc,text",
-    "spark.sql.parquet.aggregatePushdown": "true",
-}
-
-
-def next_id(spark: SparkSession, location: str, table: str) -> int:
-    """One past the largest stored id, read from Parquet footers only.
-
-    The maximum is pushed into the scan, so only row-group statistics are
-    read, whatever the table's size. Files without statistics fall back to
-    scanning the ``id`` column.
-    """
-    previous = {key: spark.conf.get(key, None) for key in _FOOTER_CONF}
-    try:
-        for key, value in _FOOTER_CONF.items():
-            spark.conf.set(key, value)
-        try:
-            return int(next_id_after(read_stored(spark, location, table).select("id")).first()["_first_id"])
-        except Exception:
-            _restore(spark, previous)
-            return int(next_id_after(read_stored(spark, location, table).select("id")).first()["_first_id"])
-    finally:
-        _restore(spark, previous)
-
-
-def _restore(spark: SparkSession, previous: dict) -> None:
-    for key, value in previous.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
-
-
-def load_stored(spark: SparkSession, location: str, table: str, load_id: str) -> bool:
-    """True when the stored table already holds rows of ``load_id`` (a partition lookup)."""
-    rows = read_stored(spark, location, table).filter(F.col("load_id") == load_id)
-    return bool(rows.limit(1).count())
+def append_staged(spark: SparkSession, staged: DataFrame, location: str, table: str, load_id: str) -> None:
+    """Append stored rows that carry a staged row number, giving them new ids."""
+    create_if_missing(spark, location, table)
+    _store(with_new_ids(spark, staged, location), location, table, load_id)
 
 
 def append_with_new_ids(
-    spark: SparkSession, df: DataFrame, location: str, table: str, load_id: str | None = None,
-    skip_if_loaded: bool = False,
+    spark: SparkSession, df: DataFrame, location: str, table: str, load_id: str | None = None
 ) -> str:
     """Append rows to a stored table, giving them ids that continue the table's.
 
-    The table is created first when missing. ``df`` is read twice (row
-    counts per partition, then the rows), so it should be persisted when
-    expensive. With ``skip_if_loaded`` a load whose id is already stored is
-    not written again, which makes replaying a stream batch harmless.
+    The rows are written to a staging folder first: they are computed once, and
+    every one of them is stored. The table is created when missing.
     """
     load_id = load_id or new_load_id()
-    create_if_missing(spark, location, table)
-    if skip_if_loaded and load_stored(spark, location, table, load_id):
-        return load_id
-    # A single scalar, read from footers before the write.
-    first_id = next_id(spark, location, table)
-    columns = [c for c in BASE_COLUMNS[table] if c != "id"]
-    rows = with_dense_ids(df.select(*columns), first_id)
-    append_rows(rows, location, table, load_id)
+    folder = new_work_dir(spark, "staged-rows")
+    with_staged_row(df.select(*[c for c in BASE_COLUMNS[table] if c != "id"])).write.parquet(folder)
+    try:
+        append_staged(spark, spark.read.parquet(folder), location, table, load_id)
+    finally:
+        Folder(spark, folder).delete()
     return load_id
 
 
@@ -175,10 +157,6 @@ def reset_tables(spark: SparkSession, locations: dict[str, str]) -> DataFrame:
         if table not in locations:
             continue
         location = locations[table]
-        empty = spark.createDataFrame([], STORED_SCHEMAS[table])
-        # Static overwrite: the whole location is replaced, every load included.
-        empty.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
-            *_partitions(table)
-        ).parquet(location)
+        _write_empty(spark, location, table)
         counts.append((table, read_stored(spark, location, table).count()))
     return spark.createDataFrame(counts, "table string, rows bigint")

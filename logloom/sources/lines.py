@@ -7,27 +7,6 @@ from pyspark.sql import functions as F
 
 from ..functions.text import is_blank, repair_utf8, strip_line
 
-# Above this many scan partitions the per-split line offsets are joined
-# without a broadcast.
-BROADCAST_SPLITS = 1_000_000
-
-
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a batch input that arrives in fewer partitions than the session has cores.
-
-    Parsing costs far more per row than reading, so a small table stored as
-    one or two row groups would otherwise be parsed by one or two tasks. A
-    large input already has many partitions and is left as it is, so this
-    never adds a shuffle at scale. Streaming inputs are left alone.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_log_lines(lines: DataFrame) -> DataFrame:
     """Non-blank lines with surrounding Unicode white space stripped.
 
@@ -37,6 +16,20 @@ def read_log_lines(lines: DataFrame) -> DataFrame:
     return stripped.filter(~is_blank(F.col("value")))
 
 
+def read_text_stream(spark: SparkSession, folder: str, max_files_per_trigger: int) -> DataFrame:
+    """Text files arriving in a folder as a stream of ``file, line_no, value, received_at``.
+
+    Lines are read as by :func:`read_text_logs`, but not numbered: ``line_no`` is null.
+    """
+    arriving = spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger).text(folder)
+    return arriving.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.lit(None).cast("bigint").alias("line_no"),
+        repair_utf8(F.col("value")).alias("value"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+    )
+
+
 def read_text_logs(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Plain text log files as ``file, line_no, value, received_at``.
 
@@ -64,9 +57,6 @@ def read_text_logs(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         "file", "block", "_first_mid",
         (F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) + F.lit(1)).alias("_first_line"),
     )
-    # One row per scan split; broadcast while the split count is modest.
-    if raw.rdd.getNumPartitions() <= BROADCAST_SPLITS:
-        starts = F.broadcast(starts)
     numbered = raw.join(starts, ["file", "block"]).select(
         "file",
         (F.col("_first_line") + F.col("_mid") - F.col("_first_mid")).cast("bigint").alias("line_no"),

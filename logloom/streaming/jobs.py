@@ -1,16 +1,17 @@
 """Structured Streaming jobs over arriving log lines.
 
-The source is a folder (or glob) of Parquet files in the ``log_lines``
-layout; Spark's file source picks up each new file once and records its
-progress in the checkpoint, so a stopped query resumes where it left off.
+The source is a folder (or glob) of Parquet files in the ``log_lines`` layout, or
+of plain text files; Spark's file source picks up each new file once and records
+its progress in the checkpoint, so a stopped query resumes where it left off.
 Every job here keeps its state and offsets in a checkpoint location that the
 caller names and that must sit on storage every executor can reach.
 
 * :func:`start_stream_logs` parses lines as they arrive into a Parquet sink,
   whose commit log makes each batch appear exactly once.
 * :func:`start_stream_ingest` appends each batch to the access and system
-  tables under the ``load_id`` of its batch id. A batch replayed after a
-  failure finds its ``load_id`` already stored and adds nothing.
+  tables under a ``load_id`` made of the checkpoint's own identity and the
+  batch number. A batch replayed after a failure replaces whatever part of it
+  was stored, and streams with other checkpoints never share a ``load_id``.
 * :func:`start_stream_traffic` keeps hourly request counts in the state
   store with no watermark, so a line is counted however late it arrives.
   Each batch appends the hours it changed, tagged with the batch id; the
@@ -20,23 +21,26 @@ caller names and that must sit on storage every executor can reach.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from .. import schemas
 from ..operators import parsing
+from ..plans.loads import store_lines
 from ..session import configure
-from ..sinks.tables import append_with_new_ids
-from ..sources.lines import spread_small_input
+from ..sources.lines import read_text_stream
 
+FILES_PER_BATCH = 1000
 
-def read_line_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Arriving ``log_lines`` files as a streaming DataFrame."""
-    reader = spark.readStream.schema(schemas.LOG_LINES)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+
+def read_line_stream(
+    spark: SparkSession, source: str, max_files_per_trigger: int = FILES_PER_BATCH, text: bool = False
+) -> DataFrame:
+    """Arriving files as a streaming DataFrame in the ``log_lines`` layout, some files at a time."""
+    if text:
+        return read_text_stream(spark, source, max_files_per_trigger)
+    reader = spark.readStream.schema(schemas.LOG_LINES).option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source)
 
 
@@ -66,53 +70,51 @@ def start_stream_logs(
     syslog_year: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_PER_BATCH,
+    text: bool = False,
 ) -> StreamingQuery:
-    """Parse arriving lines into a Parquet folder; rejected and blank lines give nothing."""
+    """Parse arriving lines into a Parquet folder; rejected and blank lines give nothing.
+
+    With ``text``, the source holds plain text files, and ``since`` skips files last
+    modified at or before it.
+    """
     configure(spark)
-    parsed = parse_stream(read_line_stream(spark, source, max_files_per_trigger), since, syslog_year)
+    parsed = parse_stream(read_line_stream(spark, source, max_files_per_trigger, text), since, syslog_year)
     writer = parsed.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     return _trigger(writer, available_now, processing_time).start(sink)
 
 
+def stream_identity(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gave the query when it made the checkpoint, kept across restarts."""
+    return spark.read.text(f"{checkpoint}/metadata").select(F.get_json_object("value", "$.id")).first()[0]
+
+
 def start_stream_ingest(
     spark: SparkSession,
     source: str,
     access_location: str,
     system_location: str,
     checkpoint: str,
-    name: str = "ingest",
     since=None,
     syslog_year: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_PER_BATCH,
+    text: bool = False,
 ) -> StreamingQuery:
     """Append every batch of arriving lines to the access and system tables until stopped.
 
-    Each micro-batch is parsed inside the batch function, where it is an
-    ordinary DataFrame: a small batch is spread over all cores first, and the
-    parsed rows are kept for the two appends.
+    Each batch is one load: parsed once into a staging folder, then appended to both
+    tables. Its ``load_id`` is the same whenever the batch is repeated.
     """
     configure(spark)
-    lines = read_line_stream(spark, source, max_files_per_trigger)
+    lines = read_line_stream(spark, source, max_files_per_trigger, text)
     if since is not None:
         lines = lines.filter(F.col("received_at") > F.lit(since).cast("timestamp"))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        load_id = f"{name}-{batch_id:012d}"
-        rows = parsing.parse_logs(spread_small_input(batch), syslog_year).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            access = rows.filter(F.col("kind") == parsing.ACCESS).select(
-                *[c for c in schemas.ACCESS_COLUMNS if c != "id"]
-            )
-            system = rows.filter(F.col("kind") == parsing.SYSTEM).select(
-                *[c for c in schemas.SYSTEM_COLUMNS if c != "id"]
-            )
-            append_with_new_ids(spark, access, access_location, "access_logs", load_id, skip_if_loaded=True)
-            append_with_new_ids(spark, system, system_location, "system_logs", load_id, skip_if_loaded=True)
-        finally:
-            rows.unpersist()
+        load_id = f"{stream_identity(spark, checkpoint)}-{batch_id:012d}"
+        store_lines(spark, batch, access_location, system_location, syslog_year, load_id)
 
     writer = lines.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, processing_time).start()
@@ -138,7 +140,7 @@ def start_stream_traffic(
     syslog_year: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Keep ``(timestamp, count)`` per UTC hour of access lines up to date in ``sink``.
 

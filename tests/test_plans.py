@@ -73,24 +73,6 @@ def test_topk_is_take_ordered(spark, sf001):
     assert "TakeOrderedAndProject" in plan
 
 
-def test_next_id_reads_only_footers(spark, sf0001, scratch):
-    from logloom.sinks import tables as sinks
-
-    location = f"{scratch}/access"
-    sinks.write_access(tables.access_logs(spark, sf0001), location)
-    previous = {k: spark.conf.get(k, None) for k in sinks._FOOTER_CONF}
-    for k, v in sinks._FOOTER_CONF.items():
-        spark.conf.set(k, v)
-    try:
-        probe = tables.read_stored(spark, location, "access_logs").select("id").agg({"id": "max"})
-        assert "PushedAggregation: [MAX(id)]" in _plan(probe)
-    finally:
-        sinks._restore(spark, previous)
-    expected = tables.access_logs(spark, sf0001).agg({"id": "max"}).first()[0] + 1
-    assert sinks.next_id(spark, location, "access_logs") == expected
-    assert spark.conf.get("spark.sql.parquet.aggregatePushdown", None) == previous["spark.sql.parquet.aggregatePushdown"]
-
-
 def test_dashboard_panels_read_the_checkpointed_aggregate(spark, sf001):
     from logloom.operators import dashboards
 

@@ -4,15 +4,19 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-from collections import Counter
+from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from logloom import schemas
+from logloom.operators import anomalies as detectors
 from logloom.operators import parsing
 from logloom.plans import loads
 from logloom.sinks import tables as sinks
+from logloom.sinks.ids import reserve_ids
 from logloom.sources import tables
 from logloom.streaming import jobs as streams
 
@@ -41,6 +45,61 @@ def test_new_ids_are_dense_and_continue(spark, sf0001, scratch):
     assert sorted(ids) == list(range(1, 2 * n + 1))
 
 
+def test_appends_keep_rows_that_shuffles_deal_differently(spark, scratch):
+    """Adaptive execution may merge partitions in another way each time a plan runs."""
+    rows = spark.range(10_000).select(
+        F.lit("10.0.0.1").alias("ip"), F.timestamp_seconds(F.col("id") * 60).alias("timestamp"), F.lit(0).alias("utc_offset_sec"),
+        F.lit("GET").alias("method"), F.concat(F.lit("/"), F.col("id")).alias("path"), F.lit(200).alias("status"),
+        F.lit(1).alias("size"), F.lit("-").alias("referer"), F.lit("-").alias("user_agent"),
+    )
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    try:
+        spark.conf.set(size, "2k")
+        for _ in range(2):
+            sinks.append_with_new_ids(spark, rows.distinct(), f"{scratch}/a", "access_logs")
+    finally:
+        spark.conf.set(size, before)
+    stored = tables.read_stored(spark, f"{scratch}/a", "access_logs")
+    assert stored.groupBy("path").count().where("count = 2").count() == 10_000
+    assert stored.select("id").distinct().count() == 20_000
+
+
+def test_loads_at_the_same_time_share_no_ids(spark, scratch):
+    with ThreadPoolExecutor(8) as pool:
+        firsts = list(pool.map(lambda _: reserve_ids(spark, f"{scratch}/t", 10), range(24)))
+    assert all(b - a >= 10 for a, b in zip(sorted(firsts), sorted(firsts)[1:]))
+
+
+def test_ids_go_on_after_given_ones(spark, sf0001, scratch):
+    access = tables.access_logs(spark, sf0001)
+    sinks.write_access(access, f"{scratch}/a")
+    load = sinks.append_with_new_ids(spark, access.limit(5), f"{scratch}/a", "access_logs")
+    stored = tables.read_stored(spark, f"{scratch}/a", "access_logs")
+    last = access.agg(F.max("id")).first()[0]
+    assert sorted(r.id for r in stored.where(F.col("load_id") == load).collect()) == [last + k for k in range(1, 6)]
+
+
+def test_files_are_few_and_sorted_by_time(spark, sf001, scratch):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    access = tables.access_logs(spark, sf001)
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        sinks.write_access(access.repartition(20), f"{scratch}/a")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    stored = tables.read_stored(spark, f"{scratch}/a", "access_logs")
+    assert stored.where(F.col("event_date") != F.to_date("timestamp")).count() == 0
+    files = defaultdict(list)
+    for folder, _, names in os.walk(f"{scratch}/a/"):
+        for name in names:
+            if name.endswith(".parquet") and "event_date=" in folder:
+                files[folder].append(pq.ParquetFile(f"{folder}/{name}").read(["timestamp"]).column(0).to_pylist())
+    days = access.select(F.to_date("timestamp")).distinct().count()
+    assert len(files) == days and sum(map(len, files.values())) <= days + 20
+    assert all(times == sorted(times) for day in files.values() for times in day)
+
+
 def _staging_folders(spark):
     from logloom.session import checkpoint_root
 
@@ -88,6 +147,30 @@ def test_reset_tables_empties_and_creates(spark, sf0001, scratch):
     assert tables.read_stored(spark, locs["system_logs"], "system_logs").schema == tables.STORED_SCHEMAS["system_logs"]
 
 
+def test_reset_tables_keep_their_columns(spark, sf0001, scratch):
+    locs = {t: f"{scratch}/{t}" for t in sinks.TABLES}
+    sinks.write_system(tables.system_logs(spark, sf0001), locs["system_logs"])
+    sinks.reset_tables(spark, locs)
+    for table, location in locs.items():
+        back = spark.read.parquet(location)
+        assert back.count() == 0
+        assert back.columns[: len(schemas.TABLE_SCHEMAS[table])] == schemas.TABLE_SCHEMAS[table].names
+    sinks.write_system(tables.system_logs(spark, sf0001), locs["system_logs"])
+    assert spark.read.parquet(locs["system_logs"]).count() == tables.system_logs(spark, sf0001).count()
+
+
+def test_detected_anomalies_are_added_to_the_history(spark, sf001, scratch):
+    access, system = tables.access_logs(spark, sf001), tables.system_logs(spark, sf001)
+    findings = detectors.detect_all(access, system)
+    columns = ["type", "timestamp", "ip", "description", "value", "z_score"]
+    sinks.write_anomalies(spark, findings, f"{scratch}/anomalies")
+    history = rows_of(tables.read_stored(spark, f"{scratch}/anomalies", "anomalies"))
+    load = sinks.write_anomalies(spark, findings, f"{scratch}/anomalies")
+    stored = tables.read_stored(spark, f"{scratch}/anomalies", "anomalies")
+    assert_same(rows_of(stored.where(F.col("load_id") == load).select(columns)), rows_of(findings.select(columns)))
+    assert_same(rows_of(stored.where(F.col("load_id") != load)), history)
+
+
 def test_write_anomalies_stamps_and_numbers(spark, sf0001, scratch):
     loc = f"{scratch}/anomalies"
     history = tables.anomalies(spark, sf0001)
@@ -152,12 +235,7 @@ def test_stream_ingest_restart_and_replay_add_no_duplicates(spark, sf0001, scrat
     for part in parts:
         _arrive(part, source)
         streams.start_stream_ingest(spark, source, a_loc, s_loc, ck, syslog_year=YEAR).awaitTermination()
-    # Forget that the last batch was committed: the restart replays it.
-    commits = sorted(int(n) for n in os.listdir(f"{ck}/commits") if n.isdigit())
-    os.remove(f"{ck}/commits/{commits[-1]}")
-    crc = f"{ck}/commits/.{commits[-1]}.crc"
-    if os.path.exists(crc):
-        os.remove(crc)
+    _forget_last_commit(ck)
     streams.start_stream_ingest(spark, source, a_loc, s_loc, ck, syslog_year=YEAR).awaitTermination()
     lines = tables.log_lines(spark, sf0001)
     stored_a = tables.read_stored(spark, a_loc, "access_logs")
@@ -167,6 +245,55 @@ def test_stream_ingest_restart_and_replay_add_no_duplicates(spark, sf0001, scrat
     assert stored_a.select("id").distinct().count() == stored_a.count()
 
 
+def _forget_last_commit(checkpoint):
+    """Make the restarted stream repeat its last batch."""
+    last = max(int(n) for n in os.listdir(f"{checkpoint}/commits") if n.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        if os.path.exists(f"{checkpoint}/commits/{name}"):
+            os.remove(f"{checkpoint}/commits/{name}")
+
+
+def test_stream_completes_a_batch_that_was_partly_stored(spark, sf0001, scratch):
+    source, ck, a_loc = f"{scratch}/incoming", f"{scratch}/ck", f"{scratch}/a"
+    tables.log_lines(spark, sf0001).coalesce(1).write.parquet(source)
+    run = lambda: streams.start_stream_ingest(spark, source, a_loc, f"{scratch}/s", ck, syslog_year=YEAR).awaitTermination()
+    run()
+    cols = [c for c in schemas.ACCESS_COLUMNS if c != "id"]
+    whole = rows_of(tables.read_stored(spark, a_loc, "access_logs").select(cols))
+    day = sorted(n for n in os.listdir(a_loc) if n.startswith("event_date="))[0]
+    os.rename(f"{a_loc}/{day}", f"{scratch}/lost-day")
+    _forget_last_commit(ck)
+    run()
+    assert_same(rows_of(tables.read_stored(spark, a_loc, "access_logs").select(cols)), whole)
+
+
+def test_two_streams_into_the_same_tables(spark, sf0001, scratch):
+    source = f"{scratch}/incoming"
+    lines = tables.log_lines(spark, sf0001)
+    lines.coalesce(1).write.parquet(source)
+    for name in ("one", "two"):
+        streams.start_stream_ingest(spark, source, f"{scratch}/a", f"{scratch}/s", f"{scratch}/{name}", syslog_year=YEAR).awaitTermination()
+    stored = tables.read_stored(spark, f"{scratch}/a", "access_logs")
+    assert stored.count() == 2 * parsing.parsed_access_rows(lines, YEAR).count() == stored.select("id").distinct().count()
+
+
+def test_stopped_stream_goes_on_with_text_files(spark, sf0001, scratch):
+    """Plain text files in two deliveries, the stream running, then stopped and restarted."""
+    lines = tables.log_lines(spark, sf0001).withColumn("value", F.regexp_replace("value", "^\ufeff", ""))
+    parts = [lines.where(F.abs(F.hash("file", "line_no")) % 2 == k) for k in range(2)]
+    source, sink = f"{scratch}/incoming", f"{scratch}/sink"
+    for part in parts:
+        part.select("value").write.mode("append").text(source)
+        query = streams.start_stream_logs(
+            spark, source, sink, f"{scratch}/ck", syslog_year=YEAR, available_now=False, processing_time="1 second", text=True
+        )
+        query.processAllAvailable()
+        query.stop()
+    columns = [c for c in schemas.PARSED_COLUMNS if c not in ("file", "line_no")]
+    want = parsing.parse_logs(lines, YEAR).select(columns)
+    assert_same(rows_of(streams.read_stream_sink(spark, sink).select(columns)), rows_of(want))
+
+
 def test_stream_traffic_counts_late_lines(spark, sf0001, scratch):
     parts = _split_lines(spark, sf0001, f"{scratch}/prepared", parts=3)
     source, ck, sink = f"{scratch}/incoming", f"{scratch}/ck", f"{scratch}/traffic"
@@ -187,12 +314,7 @@ def test_stream_traffic_replay_does_not_double_count(spark, sf0001, scratch):
     for part in parts:
         _arrive(part, source)
         streams.start_stream_traffic(spark, source, sink, ck, syslog_year=YEAR).awaitTermination()
-    # Forget that the last batch was committed: the restart replays it.
-    commits = sorted(int(n) for n in os.listdir(f"{ck}/commits") if n.isdigit())
-    os.remove(f"{ck}/commits/{commits[-1]}")
-    crc = f"{ck}/commits/.{commits[-1]}.crc"
-    if os.path.exists(crc):
-        os.remove(crc)
+    _forget_last_commit(ck)
     streams.start_stream_traffic(spark, source, sink, ck, syslog_year=YEAR).awaitTermination()
     access = parsing.parsed_access_rows(tables.log_lines(spark, sf0001), YEAR)
     want = access.groupBy(F.date_trunc("hour", "timestamp").alias("timestamp")).count()
