@@ -150,9 +150,13 @@ def learn_parts(sample: np.ndarray, n_parts: int, k: int) -> Router:
 
 def _true_neighbours(queries: np.ndarray, vectors: np.ndarray, k: int) -> np.ndarray:
     k = min(k, len(vectors))
-    slices = (queries[a : a + 500] @ vectors.T for a in range(0, len(queries), 500))
-    best = [(s, np.argpartition(-s, k - 1, axis=1)[:, :k]) for s in slices]
-    return np.concatenate([np.take_along_axis(b, np.argsort(-np.take_along_axis(s, b, 1), axis=1), 1) for s, b in best])
+    found = []
+    for start in range(0, len(queries), 250):
+        scores = queries[start : start + 250] @ vectors.T
+        best = np.argpartition(-scores, k - 1, axis=1)[:, :k]
+        order = np.argsort(-np.take_along_axis(scores, best, 1), axis=1)
+        found.append(np.take_along_axis(best, order, 1))
+    return np.concatenate(found)
 
 
 def balanced_parts(sample: np.ndarray, near: np.ndarray, n_parts: int, rounds: int = 15) -> np.ndarray:
