@@ -1,12 +1,11 @@
-"""All panels of a dashboard or report from one aggregation pass per table.
+"""All panels of a dashboard or report from few aggregation passes per table.
 
-Each table is scanned once into a ``GROUPING SETS`` aggregate: one grouping
-per panel (client, path, status, local hour, time grain, nothing), each with a
-map-side partial step, so one shuffle serves every panel. That aggregate is
-small (one row per distinct key of each grouping) and is checkpointed to the
-shared checkpoint folder, so the panels read it instead of each pruning the
-plan differently and scanning the table again. Calling a panel function
-therefore runs that one aggregation job.
+The groupings whose keys are few (status, level, hour, time grain, nothing) come
+from one ``GROUPING SETS`` aggregate with a map-side partial step. It is
+checkpointed to the shared checkpoint folder, and the panels read it there instead
+of scanning the table again; calling a panel function runs that one job. Clients,
+paths, sources and hosts may be as many as the rows: they are counted when the
+result is read, and only the ranked ones and their number leave the aggregation.
 
 Dashboards come out in a long layout, ``(panel, key, timestamp, value)``;
 the summary report as text, ``(section, item, value)``.
@@ -49,6 +48,10 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
+def _counted(df: DataFrame, key: str) -> DataFrame:
+    return df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+
+
 def _ranked(df: DataFrame, key: str, top: int | None) -> DataFrame:
     ranked = df.orderBy(F.col("n").desc(), F.col(key).asc())
     return ranked if top is None else ranked.limit(top)
@@ -62,11 +65,11 @@ def access_panels(access: DataFrame, interval: str = "1h", top: int = DASHBOARD_
     """Summary, top clients, status counts, local-hour pattern and the traffic,
     error-rate and bandwidth series of the access table."""
     spec = parse_interval(interval)
-    cols = ["ip", "status", "hour", "g"]
-    sets = [["ip"], ["status"], ["hour"], ["g"], []]
-    by_ip, by_status, by_hour, by_grain, overall = _grouping_ids(cols, sets)
+    cols = ["status", "hour", "g"]
+    sets = [["status"], ["hour"], ["g"], []]
+    by_status, by_hour, by_grain, overall = _grouping_ids(cols, sets)
     base = access.select(
-        "ip", "status", "size", "timestamp",
+        "status", "size", "timestamp",
         _local_hour(access).alias("hour"),
         grain_column(spec).alias("g"),
     )
@@ -79,7 +82,7 @@ def access_panels(access: DataFrame, interval: str = "1h", top: int = DASHBOARD_
         F.grouping_id().alias("gid"),
     ).checkpoint(eager=True)
     total = agg.filter(F.col("gid") == overall).filter(F.col("n") > 0)
-    ips = agg.filter(F.col("gid") == by_ip)
+    ips = _counted(access, "ip")
     series = from_grains(
         agg.filter(F.col("gid") == by_grain).select("g", F.col("n").alias("requests"), "errors", "bytes"),
         ["requests", "errors", "bytes"],
@@ -107,11 +110,11 @@ def system_panels(system: DataFrame, interval: str = "1h", top: int = DASHBOARD_
     """Summary, top sources, level counts, hourly pattern and the event and
     error series of the system table."""
     spec = parse_interval(interval)
-    cols = ["source", "hostname", "level", "hour", "g"]
-    sets = [["source"], ["hostname"], ["level"], ["hour"], ["g"], []]
-    by_source, by_host, by_level, by_hour, by_grain, overall = _grouping_ids(cols, sets)
+    cols = ["level", "hour", "g"]
+    sets = [["level"], ["hour"], ["g"], []]
+    by_level, by_hour, by_grain, overall = _grouping_ids(cols, sets)
     base = system.select(
-        "source", "hostname", "level", "timestamp",
+        "level", "timestamp",
         hour_of_day(epoch_seconds(F.col("timestamp"))).alias("hour"),
         grain_column(spec).alias("g"),
     )
@@ -123,8 +126,8 @@ def system_panels(system: DataFrame, interval: str = "1h", top: int = DASHBOARD_
         F.grouping_id().alias("gid"),
     ).checkpoint(eager=True)
     total = agg.filter(F.col("gid") == overall).filter(F.col("n") > 0)
-    sources = agg.filter(F.col("gid") == by_source)
-    hosts = agg.filter((F.col("gid") == by_host) & F.col("hostname").isNotNull())
+    sources = _counted(system, "source")
+    hosts = _counted(system.filter(F.col("hostname").isNotNull()), "hostname")
     grains = agg.filter(F.col("gid") == by_grain)
     events = from_grains(grains.select("g", "n"), ["n"], spec)
     # The error series spans the first to the last error only.
@@ -164,30 +167,30 @@ def summary_report(access: DataFrame, system: DataFrame, top: int = REPORT_TOP)
 
     Sections of a table appear only when it has rows.
     """
-    a_cols = ["ip", "path", "status", "hour"]
-    a_sets = [["ip"], ["path"], ["status"], ["hour"], []]
-    a_ip, a_path, a_status, a_hour, a_all = _grouping_ids(a_cols, a_sets)
-    a = access.select("ip", "path", "status", "size", "timestamp", _local_hour(access).alias("hour"))
+    a_cols = ["status", "hour"]
+    a_sets = [["status"], ["hour"], []]
+    a_status, a_hour, a_all = _grouping_ids(a_cols, a_sets)
+    a = access.select("status", "size", "timestamp", _local_hour(access).alias("hour"))
     a_agg = a.groupingSets(a_sets, *a_cols).agg(
         F.count(F.lit(1)).alias("n"), F.sum("size").alias("bytes"),
         F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi"), F.grouping_id().alias("gid"),
     ).checkpoint(eager=True)
     a_total = a_agg.filter((F.col("gid") == a_all) & (F.col("n") > 0))
-    a_ips = a_agg.filter(F.col("gid") == a_ip)
+    a_ips = _counted(access, "ip")
     a_unique = a_ips.agg(F.count(F.lit(1)).alias("u")).crossJoin(a_total.select())
 
-    s_cols = ["source", "hostname", "level", "hour"]
-    s_sets = [["source"], ["hostname"], ["level"], ["hour"], []]
-    s_source, s_host, s_level, s_hour, s_all = _grouping_ids(s_cols, s_sets)
-    s = system.select("source", "hostname", "level", "timestamp",
+    s_cols = ["level", "hour"]
+    s_sets = [["level"], ["hour"], []]
+    s_level, s_hour, s_all = _grouping_ids(s_cols, s_sets)
+    s = system.select("level", "timestamp",
                       hour_of_day(epoch_seconds(F.col("timestamp"))).alias("hour"))
     s_agg = s.groupingSets(s_sets, *s_cols).agg(
         F.count(F.lit(1)).alias("n"), F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi"),
         F.grouping_id().alias("gid"),
     ).checkpoint(eager=True)
     s_total = s_agg.filter((F.col("gid") == s_all) & (F.col("n") > 0))
-    s_sources = s_agg.filter(F.col("gid") == s_source)
-    s_hosts = s_agg.filter((F.col("gid") == s_host) & F.col("hostname").isNotNull())
+    s_sources = _counted(system, "source")
+    s_hosts = _counted(system.filter(F.col("hostname").isNotNull()), "hostname")
     s_unique_sources = s_sources.agg(F.count(F.lit(1)).alias("u")).crossJoin(s_total.select())
     s_unique_hosts = s_hosts.agg(F.count(F.lit(1)).alias("u")).crossJoin(s_total.select())
 
@@ -199,7 +202,7 @@ def summary_report(access: DataFrame, system: DataFrame, top: int = REPORT_TOP)
             _rows(a_total, "access", F.lit("last_entry"), _time_text(F.col("hi"))),
             _rows(a_total, "access", F.lit("total_bytes"), _text(F.col("bytes"))),
             _rows(_ranked(a_ips, "ip", top), "top_ips", F.col("ip"), _text(F.col("n"))),
-            _rows(_ranked(a_agg.filter(F.col("gid") == a_path), "path", top), "top_paths", F.col("path"), _text(F.col("n"))),
+            _rows(_ranked(_counted(access, "path"), "path", top), "top_paths", F.col("path"), _text(F.col("n"))),
             _rows(a_agg.filter(F.col("gid") == a_status), "status", F.col("status"), _text(F.col("n"))),
             _rows(a_agg.filter(F.col("gid") == a_hour), "access_hours", F.col("hour"), _text(F.col("n"))),
             _rows(s_total, "system", F.lit("total"), _text(F.col("n"))),

@@ -77,4 +77,6 @@ def test_dashboard_panels_read_the_checkpointed_aggregate(spark, sf001):
     from logloom.operators import dashboards
 
     panels = dashboards.access_panels(tables.access_logs(spark, sf001))
-    assert "FileScan parquet" not in _plan(panels)
+    # Only the clients, who may be many, are counted from the table itself.
+    scans = [line for line in _plan(panels).splitlines() if "FileScan parquet" in line]
+    assert scans and all("ReadSchema: struct<ip:string>" in scan for scan in scans)
