@@ -40,10 +40,10 @@ _MINSEC = rf"([0-5]{_D}|{_D})"
 _MON = r"([A-Za-z]{3})"
 _YEAR = rf"({_D}{{4}})"
 
-# d/Mon/yyyy:H:M:S then +hhmm, +hh:mm (optionally with seconds) or Z.
+# d/Mon/yyyy:H:M:S then +hhmm, +hh:mm or Z.
 ACCESS_TIME = (
     rf"(?U)^{_DAY}/{_MON}/{_YEAR}:{_HOUR}:{_MINSEC}:{_MINSEC}{_WS}+"
-    rf"(Z|[+-]{_D}{_D}:?[0-5]{_D}(?::?[0-5]{_D})?)$"
+    rf"(Z|[+-]{_D}{_D}:?[0-5]{_D})$"
 )
 # Dow Mon d H:M:S yyyy; the weekday must be a real abbreviation.
 APACHE_ERROR_TIME = (
@@ -119,13 +119,9 @@ def expand_year(two_digits: Column) -> Column:
 
 
 def offset_seconds(zone: Column) -> Column:
-    """Seconds east of UTC for ``Z``, ``+hhmm``, ``+hh:mm`` or with seconds; NULL from 24 hours on."""
+    """Seconds east of UTC for ``Z``, ``+hhmm`` or ``+hh:mm``; NULL from 24 hours on."""
     digits = ascii_digits(F.translate(zone, "+:-", ""))
-    magnitude = (
-        _int(F.substring(digits, 1, 2)) * 3600
-        + _int(F.substring(digits, 3, 2)) * 60
-        + F.coalesce(_int(F.nullif(F.substring(digits, 5, 2), F.lit(""))), F.lit(0))
-    )
+    magnitude = _int(F.substring(digits, 1, 2)) * 3600 + _int(F.substring(digits, 3, 2)) * 60
     hours_ok = _int(F.substring(digits, 1, 2)) < 24
     return (
         F.when(zone == "Z", F.lit(0))

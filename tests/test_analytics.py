@@ -89,25 +89,28 @@ def _access_rows(spark, specs):
     return spark.createDataFrame(rows, schemas.ACCESS_LOGS)
 
 
+# One outlier among n otherwise equal values has z = (n - 1) / sqrt(n), whatever its size.
+
+
 def test_planted_traffic_spike(spark):
-    access = _access_rows(spark, [(h, 10, 200, "1.1.1.1") for h in range(20)] + [(21, 200, 200, "1.1.1.1")])
+    access = _access_rows(spark, [(h, 4, 200, "7.7.7.7") for h in range(15)] + [(15, 64, 200, "7.7.7.7")])
     found = anomalies.traffic_spikes(access).collect()
-    assert [(f["timestamp"], f["value"], f["z_score"]) for f in found] == [(dt.datetime(2024, 1, 15, 21), 200, 4.47)]
-    assert found[0]["description"] == "Traffic spike: 200 requests (z=4.47)"
-    assert timeseries.traffic_over_time(access).count() == 22
+    assert [(f["timestamp"], f["value"], f["z_score"]) for f in found] == [(dt.datetime(2024, 1, 15, 15), 64, 3.75)]
+    assert found[0]["description"] == "Traffic spike: 64 requests (z=3.75)"
+    assert timeseries.traffic_over_time(access).count() == 16
 
 
 def test_planted_error_spike(spark):
-    access = _access_rows(spark, [(h, 10, 200, "1.1.1.1") for h in range(20)] + [(21, 50, 500, "1.1.1.1")])
+    access = _access_rows(spark, [(h, 5, 204, "7.7.7.7") for h in range(8)] + [(8, 30, 503, "7.7.7.7")])
     found = anomalies.error_spikes(access).collect()
-    assert [(f["timestamp"], f["value"], f["z_score"]) for f in found] == [(dt.datetime(2024, 1, 15, 21), 50, 4.48)]
+    assert [(f["timestamp"], f["value"], f["z_score"]) for f in found] == [(dt.datetime(2024, 1, 15, 8), 30, 2.67)]
 
 
 def test_planted_suspicious_ip(spark):
-    specs = [(0, 5, 200, f"10.0.0.{i}") for i in range(20)] + [(1, 200, 200, "45.33.32.156")]
+    specs = [(k % 3, 3, 200, f"198.18.0.{k}") for k in range(15)] + [(2, 90, 200, "2001:db8::99")]
     found = anomalies.suspicious_ips(_access_rows(spark, specs), min_requests=50).collect()
-    assert [(f["ip"], f["value"], f["z_score"], f["timestamp"]) for f in found] == [("45.33.32.156", 200, 4.36, None)]
-    assert found[0]["description"] == "Suspicious IP 45.33.32.156: 200 requests (z=4.36)"
+    assert [(f["ip"], f["value"], f["z_score"], f["timestamp"]) for f in found] == [("2001:db8::99", 90, 3.75, None)]
+    assert found[0]["description"] == "Suspicious IP 2001:db8::99: 90 requests (z=3.75)"
 
 
 def test_constant_single_and_empty_series_find_nothing(spark):
