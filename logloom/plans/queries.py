@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import anomalies as det
-from ..operators import dashboards, filters, parsing, summaries, timeseries
+from ..operators import dashboards, filters, investigation, parsing, summaries, timeseries
 from ..session import configure
 from ..sources import lines as line_sources
 from ..sources import tables
@@ -265,3 +265,27 @@ def system_dashboard(spark: SparkSession, tables_dir: str, interval: str = "1h")
 
 def log_summary_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboards.summary_report(_access(spark, tables_dir), _system(spark, tables_dir))
+
+
+# --- investigation -----------------------------------------------------------------
+
+def detect_all_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return investigation.detect_all_intervals(_access(spark, tables_dir), _system(spark, tables_dir))
+
+
+def explain_error_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return investigation.explain_error_spikes(_access(spark, tables_dir), _system(spark, tables_dir))
+
+
+def client_visits(spark: SparkSession, tables_dir: str, gap: str = "30 minutes") -> DataFrame:
+    return investigation.client_visits(_access(spark, tables_dir), gap)
+
+
+def message_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return investigation.message_patterns(_system(spark, tables_dir))
+
+
+def search_logs(
+    spark: SparkSession, tables_dir: str, words: tuple[str, ...] = ("admin",), start=None, end=None
+) -> DataFrame:
+    return investigation.search_logs(_access(spark, tables_dir), _system(spark, tables_dir), words, start, end)
