@@ -152,29 +152,28 @@ def _blocks(measured: DataFrame, points: DataFrame) -> DataFrame:
     """The members of all blocks that hold more than one set, with their points."""
     spark = measured.sparkSession
     keyed = measured.select(F.explode("keys").alias("key"), "content")
-    shared = keyed.repartition("key").sortWithinPartitions("key", "content").mapInArrow(_in_company, "key long, content long")
+    shared = keyed.repartition("key").sortWithinPartitions("key", "content").mapInArrow(_in_company, "key long, content long").distinct()
     path = new_work_dir(spark, "blocks")
     shared.join(points, "content").write.parquet(path)
     return spark.read.parquet(path)
 
 
 def _in_company(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by key and content, those whose key has other contents too, once each."""
-    last_key, last_content, alone = None, None, False
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        key, content = batch.column("key").to_numpy(), batch.column("content").to_numpy()
-        same_key = np.append(key[0] == last_key, key[1:] == key[:-1])
-        fresh = ~(same_key & np.append(content[0] == last_content, content[1:] == content[:-1]))
-        key, content, follows = key[fresh], content[fresh], same_key[fresh]
-        if not len(key):
-            continue
-        company = follows | np.append(follows[1:], False)
-        if alone and follows[0]:  # the last row of the batch before now has company
-            yield pa.record_batch([pa.array([last_key]), pa.array([last_content])], ["key", "content"])
-        yield pa.record_batch([pa.array(key[company]), pa.array(content[company])], ["key", "content"])
-        last_key, last_content, alone = key[-1], content[-1], not company[-1]
+    """The members of keys that several contents have, from rows sorted by key and content.
+
+    Copies share most of their keys. So that keys with the same members make one block,
+    a block is named after its members.
+    """
+    for rows in _whole_blocks(batches):
+        key, content = rows.column("key").to_numpy(), rows.column("content").to_numpy()
+        same_key = np.append(False, key[1:] == key[:-1])
+        fresh = ~(same_key & np.append(False, content[1:] == content[:-1]))
+        starts = np.flatnonzero(~same_key[fresh])
+        content = content[fresh]
+        sizes = np.diff(np.append(starts, len(content)))
+        members = np.add.reduceat(_mixed(content.view(np.uint64)), starts).view(np.int64)
+        company = np.repeat(sizes > 1, sizes)
+        yield pa.record_batch([pa.array(np.repeat(members, sizes)[company]), pa.array(content[company])], ["key", "content"])
 
 
 def _candidates(blocks: DataFrame, percent: int, all_pairs: bool) -> DataFrame:
