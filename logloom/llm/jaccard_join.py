@@ -29,7 +29,7 @@ from logloom.llm.components import connected_components
 from logloom.llm.tables import texts
 from logloom.session import new_work_dir
 
-COORDINATES = 64
+COORDINATES = 256
 LEAF = 64
 FEWEST_GROUPS = 10
 
@@ -140,7 +140,7 @@ def _measure(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Ite
                 if content not in seen:
                     seen.add(content)
                     keys = group_keys(hashes, percent)
-                    counts = np.bincount((hashes >> np.uint64(58)).astype(np.int64), minlength=COORDINATES).astype("<u4").tobytes()
+                    counts = np.bincount((hashes >> np.uint64(56)).astype(np.int64), minlength=COORDINATES).astype("<u4").tobytes()
             rows.append((len(hashes), content, keys, counts))
         if rows:
             n, content, keys, counts = zip(*rows)
@@ -225,7 +225,8 @@ def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 def _tree_pairs(counts: np.ndarray, n: np.ndarray, root: np.ndarray, percent: int, all_pairs: bool) -> np.ndarray:
     """Pairs of points that may share enough, found leaf by leaf.
 
-    Points near the block's middle come first: they are the likeliest partners.
+    Points near the block's middle come first. Without ``all_pairs``, each point gets
+    the earlier one that it may share most with, its likeliest partner.
     """
     far = np.abs(counts - counts.mean(axis=0)).sum(axis=1)
     order = np.argsort(far, kind="stable")
@@ -233,21 +234,28 @@ def _tree_pairs(counts: np.ndarray, n: np.ndarray, root: np.ndarray, percent: in
     starts = np.arange(0, len(n), LEAF)
     top, fewest = np.maximum.reduceat(counts, starts), np.minimum.reduceat(n, starts)
     enough = lambda shared, sizes: (100 + percent) * shared >= percent * sizes
-    found, partnered = [], np.zeros(len(n), bool)
+    found = []
+    nearest, partner = np.zeros(len(n)), np.zeros(len(n), np.int64)
     for i, start in enumerate(starts):
-        own = slice(start, start + LEAF)
+        own = slice(start, min(start + LEAF, len(n)))
         for j in np.flatnonzero(enough(np.minimum(top[i], top[: i + 1]).sum(axis=1), fewest[i] + fewest[: i + 1])):
             other = slice(starts[j], starts[j] + LEAF)
             shared = np.minimum(counts[own, None], counts[None, other]).sum(axis=2)
-            fits = enough(shared, n[own, None] + n[None, other]) & (root[own, None] != root[None, other])
+            sizes = n[own, None] + n[None, other]
+            fits = enough(shared, sizes) & (root[own, None] != root[None, other])
             if i == j:
                 fits = np.tril(fits, -1)
-            if not all_pairs:  # the first partner of those that have none yet
-                fits &= ~partnered[own, None]
-                fits &= np.cumsum(fits, axis=1) == 1
-                partnered[own] |= fits.any(axis=1)
-            a, b = np.nonzero(fits)
-            found.append(np.stack([a + start, b + starts[j]]))
+            if all_pairs:
+                a, b = np.nonzero(fits)
+                found.append(np.stack([a + start, b + starts[j]]))
+            else:
+                share = np.where(fits, shared / sizes, 0)
+                best = share.argmax(axis=1)
+                nearer = share.max(axis=1) > nearest[own]
+                partner[own] = np.where(nearer, best + starts[j], partner[own])
+                nearest[own] = np.maximum(nearest[own], share.max(axis=1))
+    if not all_pairs:
+        found.append(np.stack([np.flatnonzero(nearest), partner[nearest > 0]]))
     return order[np.concatenate(found, axis=1)] if found else np.zeros((2, 0), np.int64)
 
 
