@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame
 
 from logloom.llm.tables import texts
 
-#: Largest share of word characters inside n-grams found twice or more, by n.
-NGRAM_LIMITS = {5: 0.20, 6: 0.19, 7: 0.18, 8: 0.17, 9: 0.16, 10: 0.15}
+#: Largest share of word characters inside n-grams found twice or more, by n. A longer
+#: text may well quote one of its own passages.
+NGRAM_LIMITS = dict.fromkeys(range(5, 11), 0.25)
 #: Largest share of characters inside lines that repeat an earlier line.
 LINE_LIMIT = 0.30
 MIN_WORDS = 10
