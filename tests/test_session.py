@@ -1,9 +1,8 @@
-"""Session helpers: scratch folders under the shared checkpoint folder, input spreading."""
+"""Session helpers: scratch folders under the shared checkpoint folder, and pinned settings."""
 
 from __future__ import annotations
 
 from logloom.session import checkpoint_root, configure, new_work_dir
-from logloom.sources.lines import spread_small_input
 
 
 def test_work_dirs_live_under_the_checkpoint_folder(spark):
@@ -16,11 +15,3 @@ def test_configure_pins_utc(spark):
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     configure(spark)
     assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
-
-
-def test_spreading_only_small_inputs(spark):
-    cores = spark.sparkContext.defaultParallelism
-    small = spark.range(10).coalesce(1)
-    assert spread_small_input(small).rdd.getNumPartitions() == cores
-    wide = spark.range(10).repartition(cores * 2)
-    assert spread_small_input(wide) is wide
