@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from logloom.llm.components import connected_components
 from logloom.llm.tables import texts
 from logloom.session import new_work_dir
+from logloom.storage import Folder
 
 COORDINATES = 256
 LEAF = 64
@@ -53,10 +54,10 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     measure = partial(_measure, words=words, percent=percent)
     texts(docs).mapInArrow(measure, "doc_id long, n long, content long, keys array<long>, counts binary").write.parquet(path)
     measured = spark.read.parquet(path)
-    contents = measured.where("content IS NOT NULL").groupBy("content").agg(F.min("doc_id").alias("first_id"))
-
     points = measured.where("size(keys) > 0").groupBy("content").agg(F.first("n").alias("n"), F.first("counts").alias("counts"))
     blocks = _blocks(measured, points)
+    measured = _without_keys(measured, path)
+    contents = measured.where("content IS NOT NULL").groupBy("content").agg(F.min("doc_id").alias("first_id"))
     compare = partial(_links, docs=docs, contents=contents, words=words, percent=percent)
     links = compare(_candidates(blocks.withColumn("root", F.col("content")), percent, all_pairs=False))
     roots = connected_components(links).withColumnRenamed("node", "content")
@@ -158,6 +159,15 @@ def _blocks(measured: DataFrame, points: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _without_keys(measured: DataFrame, path: str) -> DataFrame:
+    """The few columns that are still needed; the keys, most of the table, are deleted."""
+    spark = measured.sparkSession
+    kept = new_work_dir(spark, "documents")
+    measured.select("doc_id", "n", "content").write.parquet(kept)
+    Folder(spark, path).delete()
+    return spark.read.parquet(kept)
+
+
 def _in_company(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The members of keys that several contents have, from rows sorted by key and content.
 
@@ -284,10 +294,11 @@ def _links(pairs: DataFrame, docs: DataFrame, contents: DataFrame, words: int, p
                 keep.append(100 * shared >= percent * (len(one) + len(other) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    path = new_work_dir(spark, "sets")
-    chosen.mapInArrow(hashed, "content long, hashes binary").dropDuplicates(["content"]).write.parquet(path)
-    side = lambda key, name: spark.read.parquet(path).select(F.col("content").alias(key), F.col("hashes").alias(name))
+    sets = new_work_dir(spark, "sets")
+    chosen.mapInArrow(hashed, "content long, hashes binary").dropDuplicates(["content"]).write.parquet(sets)
+    side = lambda key, name: spark.read.parquet(sets).select(F.col("content").alias(key), F.col("hashes").alias(name))
     linked = pairs.join(side("a", "one"), "a").join(side("b", "other"), "b").mapInArrow(similar, "a long, b long")
     path = new_work_dir(spark, "links")
     linked.write.parquet(path)
+    Folder(spark, sets).delete()
     return spark.read.parquet(path)
