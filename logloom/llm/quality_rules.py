@@ -2,7 +2,9 @@
 
 Words are hashed once per document; rolling hashes of several n-gram lengths then
 show which n-grams occur more than once, and the share of characters that lie
-inside them decides, together with the share inside repeated lines.
+inside them decides, together with the share inside repeated lines. Shorter n-grams
+also recur by chance, the more the longer a text is, so those only count when they
+repeat something said shortly before.
 """
 
 from __future__ import annotations
@@ -19,6 +21,12 @@ from logloom.llm.tables import texts
 #: Largest share of word characters inside n-grams found twice or more, by n. A longer
 #: text may well quote one of its own passages.
 NGRAM_LIMITS = dict.fromkeys(range(5, 11), 0.25)
+#: How many words back an n-gram of fewer words counts as an echo of itself, by n. The
+#: shorter it is, the sooner it recurs by chance.
+ECHO_REACH = {1: 1, 2: 100, 3: 1000, 4: 10000}
+#: Largest share of word characters inside echoes of one length. Only what is said again
+#: counts, so a text may have a heading of few words twice.
+ECHO_LIMIT = 0.40
 #: Largest share of characters inside lines that repeat an earlier line.
 LINE_LIMIT = 0.30
 MIN_WORDS = 10
@@ -44,7 +52,8 @@ def quality_rules(docs: DataFrame) -> DataFrame:
     n-grams over the lengths in :data:`NGRAM_LIMITS`, ``repeated_line_share`` the
     share of characters in repeated lines. Documents of fewer than ten words, null
     and empty texts among them, fail, as do those where more than a fifth of the
-    words lie in repeated five-word windows. Rows are judged one by one, so repeated
+    words lie in repeated five-word windows. Texts that mostly repeat single words or
+    short phrases are not kept either. Rows are judged one by one, so repeated
     rows get equal verdicts, and nothing is shuffled.
     """
 
@@ -78,27 +87,48 @@ def judge_text(text: str) -> tuple:
     n_lines, line_share = _repeated_lines(text)
     failed = len(words) < MIN_WORDS or 100 * n_repeat > MAX_REPEATED_WORDS_PERCENT * len(words)
     kept = not failed and line_share <= LINE_LIMIT and all(shares[n] <= limit for n, limit in NGRAM_LIMITS.items())
+    kept = kept and all(lengths[echo].sum() <= ECHO_LIMIT * chars for echo in echoed_words(words, ECHO_REACH).values())
     symbols = sum(map(len, _SYMBOL.findall(text)))
     return len(words), chars, symbols, n_lines, n_repeat, failed, kept, float(max(shares.values())), line_share
 
 
 def repeated_words(words: list[str], sizes: tuple[int, ...]) -> dict[int, np.ndarray]:
     """For each n, which words lie in an n-word window that occurs twice or more."""
+    result = {}
+    for n, rolling in _windows(words, sizes):
+        order = np.argsort(rolling)
+        same = np.concatenate([[False], np.diff(rolling[order]) == 0, [False]])
+        result[n] = _covered(order[(same[1:] | same[:-1])[: len(order)]], n, len(words))
+    return result
+
+
+def echoed_words(words: list[str], reach: dict[int, int]) -> dict[int, np.ndarray]:
+    """For each n, which words lie in an n-word window that also starts up to ``reach[n]`` words before."""
+    result = {}
+    for n, rolling in _windows(words, tuple(reach)):
+        order = np.argsort(rolling, kind="stable")  # equal windows stay in the text's order
+        again = (np.diff(rolling[order]) == 0) & (np.diff(order) <= reach[n])
+        result[n] = _covered(order[1:][again], n, len(words))
+    return result
+
+
+def _windows(words: list[str], sizes: tuple[int, ...]) -> Iterator[tuple[int, np.ndarray]]:
+    """Each n with the hashes of all n-word windows."""
     codes = np.fromiter(map(hash, words), np.int64, len(words)).view(np.uint64)
-    rolling, done, result = codes, 1, {}
+    rolling, done = codes, 1
     for n in sorted(set(sizes)):
-        covered = np.zeros(len(words) + 1, np.int64)
         while done < n and len(rolling):
             rolling = rolling[:-1] * _FACTOR + codes[done:]  # wraps around at 64 bits
             done += 1
-        if len(rolling) > 1:
-            order = np.argsort(rolling)
-            same = np.diff(rolling[order]) == 0
-            starts = order[np.append(same, False) | np.append(False, same)]
-            np.add.at(covered, starts, 1)
-            np.add.at(covered, starts + n, -1)
-        result[n] = np.cumsum(covered)[:-1] > 0
-    return result
+        yield n, rolling
+
+
+def _covered(starts: np.ndarray, n: int, n_words: int) -> np.ndarray:
+    """Which words lie in one of the n-word windows with these starts."""
+    covered = np.zeros(n_words + 1, np.int64)
+    np.add.at(covered, starts, 1)
+    np.add.at(covered, starts + n, -1)
+    return np.cumsum(covered)[:-1] > 0
 
 
 def _repeated_lines(text: str) -> tuple[int, float]:

@@ -1,7 +1,8 @@
+import random
 import re
 from collections import Counter
 
-from logloom.llm.quality_rules import quality_rules, repeated_words
+from logloom.llm.quality_rules import KEPT, echoed_words, judge_text, quality_rules, repeated_words
 
 
 def by_hand(words, n):
@@ -18,6 +19,36 @@ def test_repeated_windows_match_a_direct_count():
             assert found[n].tolist() == (by_hand(some, n) if len(some) >= n else [False] * len(some))
 
 
+def test_echoes_count_within_reach_only():
+    words = "a b c a b d d d e a b".split()
+    found = echoed_words(words, {1: 1, 2: 4, 3: 9})
+    assert [[i for i, again in enumerate(found[n]) if again] for n in (1, 2, 3)] == [[6, 7], [3, 4, 6, 7], []]
+    assert echoed_words([], {1: 1, 2: 4})[2].tolist() == []
+
+
+def test_texts_of_short_repeats_are_dropped():
+    """Made-up junk: no five words in a row occur twice."""
+    for size, times in [(1, 2), (1, 3), (1, 5), (2, 2), (3, 2), (4, 2)]:
+        phrases = [[f"w{k}x{i}" for i in range(size)] for k in range(12)]
+        words = [word for phrase in phrases for word in phrase * times]
+        assert not repeated_words(words, (5,))[5].any()
+        assert not judge_text(" ".join(words))[KEPT]
+
+
+def test_long_clean_texts_are_kept():
+    """Short n-grams recur by chance: here nearly half of the words lie in repeated pairs."""
+    rng = random.Random(9)
+    vocabulary = [f"word{i}" for i in range(20_000)]
+    weights = [1 / (i + 3) for i in range(len(vocabulary))]
+    words = rng.choices(vocabulary, weights, k=300_000)
+    assert repeated_words(words, (2,))[2].mean() > 0.4
+    assert judge_text(" ".join(words))[KEPT]
+
+
+def test_short_texts_may_repeat_their_heading():
+    assert judge_text("Notes of the week\nnine quite different words stand between the two headings\nNotes of the week")[KEPT]
+
+
 def test_figures_and_verdicts(make_docs, odd_texts):
     plain = " ".join(f"word{i}" for i in range(60))
     lines = "\n".join([f"line number {i} says {i * i}" for i in range(12)] + ["the very same line again"] * 9)
