@@ -22,7 +22,7 @@ from math import floor, log
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.llm.components import connected_components
@@ -49,15 +49,52 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     count as lower case. Repeated rows are copies of each other; rows without an id are linked
     with nothing.
     """
+    component_id = F.coalesce("first.doc_id", "doc_id").alias("component_id")
+    return _grouped(docs, words, percent).select("doc_id", F.col("n").alias("n_shingles"), component_id)
+
+
+def drop_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """The rows, with all their columns, but of each group of near copies only one.
+
+    It has the group's smallest id. An id may stand at several rows: each text is judged
+    by itself, and of rows with equal ids and texts any one is kept. Rows that
+    :func:`similar_documents` links with nothing all stay.
+    """
+    spark = docs.sparkSession
+    path = new_work_dir(spark, "copies")
+    is_first = (F.col("doc_id") == F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key"))
+    rows = _grouped(docs, words, percent).where("first IS NOT NULL").select("doc_id", "text_key", is_first.alias("is_first"))
+    counted = rows.groupBy("doc_id", "text_key", "is_first").agg(F.count("*").alias("n_rows"))
+    counted.where("NOT is_first OR n_rows > 1").write.parquet(path)
+    copies = spark.read.parquet(path)
+    same = (docs["doc_id"].cast("long") == copies["doc_id"]) & (_text_key(docs["text"]) == copies["text_key"])
+    kept = docs.join(copies, same, "left_anti")
+    if copies.where("is_first").isEmpty():  # saves a second look at all texts
+        return kept
+    return kept.union(docs.join(copies.where("is_first"), same, "left_semi").dropDuplicates(["doc_id", "text"]))
+
+
+def _text_key(text: Column) -> Column:
+    """Tells texts under one id apart."""
+    return F.xxhash64(text)
+
+
+def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """``doc_id``, ``text_key``, ``n`` and ``first``, one row per document.
+
+    ``first`` has the smallest id in the document's component and the key of its text;
+    it is null for documents that can't be linked.
+    """
     spark = docs.sparkSession
     path = new_work_dir(spark, "shingles")
     measure = partial(_measure, words=words, percent=percent)
-    texts(docs).mapInArrow(measure, "doc_id long, n long, content long, keys array<long>, counts binary").write.parquet(path)
+    keyed = texts(docs).withColumn("text_key", _text_key(F.col("text")))
+    keyed.mapInArrow(measure, "doc_id long, text_key long, n long, content long, keys array<long>, counts binary").write.parquet(path)
     measured = spark.read.parquet(path)
     points = measured.where("size(keys) > 0").groupBy("content").agg(F.first("n").alias("n"), F.first("counts").alias("counts"))
     blocks = _blocks(measured, points)
     measured = _without_keys(measured, path)
-    contents = measured.where("content IS NOT NULL").groupBy("content").agg(F.min("doc_id").alias("first_id"))
+    contents = measured.where("content IS NOT NULL").groupBy("content").agg(F.min(F.struct("doc_id", "text_key")).alias("first"))
     compare = partial(_links, docs=docs, contents=contents, words=words, percent=percent)
     links = compare(_candidates(blocks.withColumn("root", F.col("content")), percent, all_pairs=False))
     roots = connected_components(links).withColumnRenamed("node", "content")
@@ -66,16 +103,9 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
 
     roots = connected_components(links).withColumnRenamed("node", "content")
     rooted = contents.join(roots, "content", "left").withColumn("root", F.coalesce("root", "content"))
-    components = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    found = rooted.join(components, "root").select("content", "component_id")
-    joined = measured.select("doc_id", "n", "content").join(found, "content", "left")
-    return joined.select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
-
-
-def drop_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """The rows, with all their columns, without the near copies of documents with smaller ids."""
-    copies = similar_documents(docs, words, percent).where("component_id < doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    components = rooted.groupBy("root").agg(F.min("first").alias("first"))
+    found = rooted.select("content", "root").join(components, "root").select("content", "first")
+    return measured.join(found, "content", "left").select("doc_id", "text_key", "n", "first")
 
 
 def shingles(text: str, words: int) -> np.ndarray:
@@ -146,7 +176,7 @@ def _measure(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Ite
         if rows:
             n, content, keys, counts = zip(*rows)
             columns = [pa.array(n, pa.int64()), pa.array(content, pa.int64()), pa.array(keys, pa.list_(pa.int64())), pa.array(counts, pa.binary())]
-            yield pa.record_batch([batch.column("doc_id"), *columns], ["doc_id", "n", "content", "keys", "counts"])
+            yield pa.record_batch([batch.column("doc_id"), batch.column("text_key"), *columns], ["doc_id", "text_key", "n", "content", "keys", "counts"])
 
 
 def _blocks(measured: DataFrame, points: DataFrame) -> DataFrame:
@@ -163,7 +193,7 @@ def _without_keys(measured: DataFrame, path: str) -> DataFrame:
     """The few columns that are still needed; the keys, most of the table, are deleted."""
     spark = measured.sparkSession
     kept = new_work_dir(spark, "documents")
-    measured.select("doc_id", "n", "content").write.parquet(kept)
+    measured.select("doc_id", "text_key", "n", "content").write.parquet(kept)
     Folder(spark, path).delete()
     return spark.read.parquet(kept)
 
@@ -276,7 +306,7 @@ def _links(pairs: DataFrame, docs: DataFrame, contents: DataFrame, words: int, p
     pairs.write.parquet(path)
     pairs = spark.read.parquet(path)
     needed = pairs.select(F.col("a").alias("content")).union(pairs.select("b")).distinct().join(contents, "content")
-    chosen = texts(docs).join(needed.select("content", F.col("first_id").alias("doc_id")), "doc_id").select("content", "text")
+    chosen = texts(docs).join(needed.select("content", F.col("first.doc_id").alias("doc_id")), "doc_id").select("content", "text")
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

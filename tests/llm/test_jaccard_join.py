@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from logloom.llm.components import connected_components
-from logloom.llm.jaccard_join import group_keys, shingles, similar_documents
+from logloom.llm.jaccard_join import drop_copies, group_keys, shingles, similar_documents
 
 
 def by_hand(texts, words, percent):
@@ -69,6 +69,20 @@ def test_repeated_and_missing_ids(make_docs):
     assert [r.component_id for r in rows if r.doc_id is None] == [None]
 
 
+def test_one_row_of_each_group_stays(make_docs):
+    """Ids repeat, as when a load is delivered twice."""
+    words = [f"w{i}" for i in range(60)]
+    text, near, nearer = " ".join(words), " ".join(words[:-1]), " ".join(words[:-2])
+    other = " ".join(f"x{i}" for i in range(60))
+    rows = [(4, text), (4, text), (9, near), (9, "only here"), (9, "only here"), (7, other), (7, other + " end"), (8, other), (None, text), (3, ""), (3, ""), (5, nearer)]
+    docs = make_docs([t for _, t in rows], [i for i, _ in rows])
+    kept = drop_copies(docs.repartition(3))
+    assert kept.columns == docs.columns
+    found = sorted((r.doc_id or -1, r.text) for r in kept.collect())
+    assert [r for r in found if r[0] != 7] == [(-1, text), (3, ""), (3, ""), (4, text), (9, "only here")]
+    assert len(found) == 6 and found[-2][1].startswith(other)
+
+
 def test_no_documents(make_docs):
     assert similar_documents(make_docs([])).count() == 0
 
