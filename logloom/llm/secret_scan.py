@@ -4,6 +4,7 @@ Long assigned values, access key ids and long hexadecimal strings are reported o
 their own. A short assigned value alone says little; next to an account name or an
 endpoint it completes a usable credential. Such values are linked with the
 identifiers and endpoints whose intervals lie within reach in the same paragraph.
+Lines of settings belong together however many there are, so they add no distance.
 """
 
 from __future__ import annotations
@@ -46,6 +47,9 @@ ENDPOINT = re.compile(
 )
 SCOPE_END = re.compile(r"\n[ \t\r]*\n")
 REACH = 400
+#: How a line of settings starts: a key, or a comment, section or bracket between keys.
+SETTING = re.compile(r"""[ \t]*(?:[#;\[\]{}]|//|(?:-[ \t]+|export[ \t]+)?["']?[\w.-]+["']?[ \t]*[:=])""")
+MOST_SETTING_WORDS = 8
 KINDS = (*STRONG, "linked")
 SPANS = "array<struct<kind:string,start:long,end:long>>"
 
@@ -114,7 +118,30 @@ def _linked(text: str, strong: list[Span]) -> list[Span]:
         alone[list(STRONG).index("access")],
     ]
     scope_ends = [m.start() for m in SCOPE_END.finditer(text)]
-    return [("linked", *span) for span in weak if any(_has_neighbour(span, parts, scope_ends) for parts in others)]
+    places = _places(text)
+    return [("linked", *span) for span in weak if any(_has_neighbour(span, parts, scope_ends, places) for parts in others)]
+
+
+def _places(text: str) -> tuple[list[int], list[int]]:
+    """The start of each line, and how many characters before it are not in lines of settings."""
+    starts, places, start, place = [], [], 0, 0
+    for line in text.split("\n"):
+        starts.append(start)
+        places.append(place)
+        start += len(line) + 1
+        comment = line.lstrip()[:1] in ("#", ";", "/")
+        if not (SETTING.match(line) and (comment or len(line.split(None, MOST_SETTING_WORDS)) <= MOST_SETTING_WORDS)):
+            place += len(line) + 1
+    return starts, places
+
+
+def _distance(end: int, start: int, places: tuple[list[int], list[int]]) -> int:
+    """Characters from ``end`` to a later ``start``, without the lines of settings between them."""
+    line, other = bisect_right(places[0], end) - 1, bisect_right(places[0], start) - 1
+    if line >= other:
+        return start - end
+    rest = min(places[0][line + 1] - end, places[1][line + 1] - places[1][line])  # none in a line of settings
+    return rest + places[1][other] - places[1][line + 1] + start - places[0][other]
 
 
 def _overlaps(span: tuple[int, int], parts: list[tuple[int, int]]) -> bool:
@@ -122,7 +149,7 @@ def _overlaps(span: tuple[int, int], parts: list[tuple[int, int]]) -> bool:
     return before >= 0 and parts[before][1] > span[0]
 
 
-def _has_neighbour(span: tuple[int, int], parts: list[tuple[int, int]], scope_ends: list[int]) -> bool:
+def _has_neighbour(span: tuple[int, int], parts: list[tuple[int, int]], scope_ends: list[int], places: tuple[list[int], list[int]]) -> bool:
     """Whether one of the parts, which don't overlap, lies near the span in its scope.
 
     Only the parts next to the span on either side need a look.
@@ -131,7 +158,7 @@ def _has_neighbour(span: tuple[int, int], parts: list[tuple[int, int]], scope_en
     scope = bisect_right(scope_ends, start)
     after = bisect_left(parts, (start, start))
     return any(
-        part_start - end <= REACH and start - part_end <= REACH and bisect_right(scope_ends, part_start) == scope
+        _distance(end, part_start, places) <= REACH and _distance(part_end, start, places) <= REACH and bisect_right(scope_ends, part_start) == scope
         for part_start, part_end in parts[max(0, after - 1) : after + 1]
     )
 
