@@ -3,40 +3,28 @@
 Each document's n-grams are hashed into groups. Two sets that are similar enough
 differ in fewer n-grams than there are groups, so at least one group holds the same
 n-grams in both: documents meet in blocks that share a group. Within a block, the
-counts per group are points in a tree. The sum of coordinate-wise minima bounds how
-many n-grams two points, or everything below two nodes, can share, and pairs that stay
-are compared exactly.
-
-Large blocks are mostly copies of one text, so not all of their pairs are compared.
-First every document is checked against one likely partner; afterwards only pairs
-whose ends are not connected yet.
+counts per cell are points in a tree of rectangles. The sum of coordinate-wise minima
+bounds how many n-grams two points, or everything below two nodes, can share; pairs
+that stay are compared exactly.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
 from functools import partial
 from math import floor, log
 
 import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logloom.llm.components import connected_components
-from logloom.llm.tables import texts
+from logloom.llm.counts import cell_counts, enough, read_counts
+from logloom.llm.linking import Method, linked_groups, mixed, text_key
 from logloom.session import new_work_dir
-from logloom.storage import Folder
-
-COORDINATES = 256
-LEAF = 64
-FEWEST_GROUPS = 10
 
-_WORD = re.compile(rb"[^\x20\x09-\x0D]+")
-_FACTOR = np.uint64(0x9E3779B97F4A7C15)
-_SECOND = np.uint64(0xC2B2AE3D27D4EB4F)
+FAN_OUT = 8
+FEWEST_GROUPS = 16
+MOST_KEYS = 64
+SMALL_SET = 24
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -50,7 +38,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     with nothing.
     """
     component_id = F.coalesce("first.doc_id", "doc_id").alias("component_id")
-    return _grouped(docs, words, percent).select("doc_id", F.col("n").alias("n_shingles"), component_id)
+    return linked_groups(docs, words, percent, jaccard_method(percent)).select("doc_id", F.col("n").alias("n_shingles"), component_id)
 
 
 def drop_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -63,71 +51,19 @@ def drop_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     spark = docs.sparkSession
     path = new_work_dir(spark, "copies")
     is_first = (F.col("doc_id") == F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key"))
-    rows = _grouped(docs, words, percent).where("first IS NOT NULL").select("doc_id", "text_key", is_first.alias("is_first"))
+    rows = linked_groups(docs, words, percent, jaccard_method(percent)).where("first IS NOT NULL").select("doc_id", "text_key", is_first.alias("is_first"))
     counted = rows.groupBy("doc_id", "text_key", "is_first").agg(F.count("*").alias("n_rows"))
     counted.where("NOT is_first OR n_rows > 1").write.parquet(path)
     copies = spark.read.parquet(path)
-    same = (docs["doc_id"].cast("long") == copies["doc_id"]) & (_text_key(docs["text"]) == copies["text_key"])
+    same = (docs["doc_id"].cast("long") == copies["doc_id"]) & (text_key(docs["text"]) == copies["text_key"])
     kept = docs.join(copies, same, "left_anti")
     if copies.where("is_first").isEmpty():  # saves a second look at all texts
         return kept
     return kept.union(docs.join(copies.where("is_first"), same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
-def _text_key(text: Column) -> Column:
-    """Tells texts under one id apart."""
-    return F.xxhash64(text)
-
-
-def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``doc_id``, ``text_key``, ``n`` and ``first``, one row per document.
-
-    ``first`` has the smallest id in the document's component and the key of its text;
-    it is null for documents that can't be linked.
-    """
-    spark = docs.sparkSession
-    path = new_work_dir(spark, "shingles")
-    measure = partial(_measure, words=words, percent=percent)
-    keyed = texts(docs).withColumn("text_key", _text_key(F.col("text")))
-    keyed.mapInArrow(measure, "doc_id long, text_key long, n long, content long, keys array<long>, counts binary").write.parquet(path)
-    measured = spark.read.parquet(path)
-    points = measured.where("size(keys) > 0").groupBy("content").agg(F.first("n").alias("n"), F.first("counts").alias("counts"))
-    blocks = _blocks(measured, points)
-    measured = _without_keys(measured, path)
-    contents = measured.where("content IS NOT NULL").groupBy("content").agg(F.min(F.struct("doc_id", "text_key")).alias("first"))
-    compare = partial(_links, docs=docs, contents=contents, words=words, percent=percent)
-    links = compare(_candidates(blocks.withColumn("root", F.col("content")), percent, all_pairs=False))
-    roots = connected_components(links).withColumnRenamed("node", "content")
-    rooted = blocks.join(roots, "content", "left").withColumn("root", F.coalesce("root", "content"))
-    links = links.unionByName(compare(_candidates(rooted, percent, all_pairs=True)))
-
-    roots = connected_components(links).withColumnRenamed("node", "content")
-    rooted = contents.join(roots, "content", "left").withColumn("root", F.coalesce("root", "content"))
-    components = rooted.groupBy("root").agg(F.min("first").alias("first"))
-    found = rooted.select("content", "root").join(components, "root").select("content", "first")
-    return measured.join(found, "content", "left").select("doc_id", "text_key", "n", "first")
-
-
-def shingles(text: str, words: int) -> np.ndarray:
-    """Sorted hashes of a text's distinct shingles."""
-    found = _WORD.findall(text.encode("utf-8", "replace").lower())  # bytes: only A to Z change
-    if not found:
-        return np.array([], np.uint64)
-    codes = pd.util.hash_array(np.array(found, object), categorize=False)
-    words = min(words, len(codes))
-    rolling = codes[: len(codes) - words + 1].copy()
-    for k in range(1, words):
-        rolling = rolling * _FACTOR + codes[k : len(codes) - words + 1 + k]
-    return np.unique(_mixed(rolling))
-
-
-def set_hash(hashes: np.ndarray) -> int:
-    return int(_mixed(hashes).sum(dtype=np.uint64).view(np.int64))
-
-
-def _mixed(values: np.ndarray) -> np.ndarray:
-    values = (values ^ (values >> np.uint64(31))) * _SECOND
-    return values ^ (values >> np.uint64(29))
+def jaccard_method(percent: int) -> Method:
+    return Method(partial(_describe, percent=percent), partial(_compare, percent=percent), partial(_tree_leaves, percent=percent))
 
 
 def group_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
@@ -136,8 +72,10 @@ def group_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
     Sizes fall into classes, each wider than the largest step between similar sets, so
     such sets lie in the same class or in neighbouring ones and meet under the higher.
     There, sets of ``size`` or less differ in at most ``(1 - similarity) / similarity *
-    size`` shingles. Empty groups say nothing and give no key; the spare groups make
-    it certain for all practical purposes that an equal group is not an empty one.
+    size`` shingles. With more groups than that, each group is the same in both sets with
+    a probability above a third. So 64 groups are enough for large sets: that all of them
+    differ has a probability below 1e-11. Empty groups say nothing and give no key; in
+    small sets nearly every shingle has a group of its own, so that no link hangs on one.
     """
     if not len(hashes):
         return np.array([], np.int64)
@@ -145,190 +83,43 @@ def group_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
     own = floor(log(len(hashes)) / log(step) + 1e-9)
     keys = []
     for size_class in (own, own + 1):
-        differing = floor((100 - percent) / percent * step ** (size_class + 1) + 1e-9)
-        n_groups = max(differing + 2, FEWEST_GROUPS)
-        group = (hashes % np.uint64(n_groups)).astype(np.int64)
-        sums, sizes = np.zeros(n_groups, np.uint64), np.bincount(group, minlength=n_groups)
-        np.add.at(sums, group, _mixed(hashes))
-        place = np.arange(n_groups, dtype=np.uint64) + np.uint64(size_class << 32)
-        keys.append(_mixed(sums + _mixed(place))[sizes > 0])
+        largest = step ** (size_class + 1)
+        differing = floor((100 - percent) / percent * largest + 1e-9)
+        n_groups = 1 << 20 if largest < SMALL_SET else max(differing + 2, FEWEST_GROUPS)
+        group = hashes % np.uint64(n_groups)
+        chosen = slice(None) if largest < SMALL_SET else group < MOST_KEYS
+        places, member = np.unique(group[chosen], return_inverse=True)
+        sums = np.zeros(len(places), np.uint64)
+        np.add.at(sums, member, mixed(hashes[chosen]))
+        keys.append(mixed(sums + mixed(places + np.uint64(size_class << 32))))
     return np.concatenate(keys).view(np.int64)
 
 
-def _measure(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """Each document's set size, a hash of the whole set, its keys and its counts.
-
-    Of equal sets in one task only the first gets keys.
-    """
-    seen: set[int] = set()
-    for batch in batches:
-        rows = []
-        for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
-            hashes = shingles(text.as_py(), words)
-            content, keys, counts = None, np.array([], np.int64), None
-            if len(hashes) and doc_id.is_valid:
-                content = set_hash(hashes)
-                if content not in seen:
-                    seen.add(content)
-                    keys = group_keys(hashes, percent)
-                    counts = np.bincount((hashes >> np.uint64(56)).astype(np.int64), minlength=COORDINATES).astype("<u4").tobytes()
-            rows.append((len(hashes), content, keys, counts))
-        if rows:
-            n, content, keys, counts = zip(*rows)
-            columns = [pa.array(n, pa.int64()), pa.array(content, pa.int64()), pa.array(keys, pa.list_(pa.int64())), pa.array(counts, pa.binary())]
-            yield pa.record_batch([batch.column("doc_id"), batch.column("text_key"), *columns], ["doc_id", "text_key", "n", "content", "keys", "counts"])
-
-
-def _blocks(measured: DataFrame, points: DataFrame) -> DataFrame:
-    """The members of all blocks that hold more than one set, with their points."""
-    spark = measured.sparkSession
-    keyed = measured.select(F.explode("keys").alias("key"), "content")
-    shared = keyed.repartition("key").sortWithinPartitions("key", "content").mapInArrow(_in_company, "key long, content long").distinct()
-    path = new_work_dir(spark, "blocks")
-    shared.join(points, "content").write.parquet(path)
-    return spark.read.parquet(path)
+def _describe(hashes: np.ndarray, percent: int) -> tuple[np.ndarray, bytes]:
+    return group_keys(hashes, percent), cell_counts(hashes)
 
 
-def _without_keys(measured: DataFrame, path: str) -> DataFrame:
-    """The few columns that are still needed; the keys, most of the table, are deleted."""
-    spark = measured.sparkSession
-    kept = new_work_dir(spark, "documents")
-    measured.select("doc_id", "text_key", "n", "content").write.parquet(kept)
-    Folder(spark, path).delete()
-    return spark.read.parquet(kept)
+def _compare(points: np.ndarray, others: np.ndarray, n: np.ndarray, other_n: np.ndarray, percent: int) -> np.ndarray:
+    counts, other_counts, sizes = read_counts(points), read_counts(others), n[:, None] + other_n
+    shared = np.stack([np.minimum(row, other_counts).sum(axis=1, dtype=np.int64) for row in counts])
+    return np.where(enough(shared, sizes, percent), shared / sizes, 0)
 
 
-def _in_company(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The members of keys that several contents have, from rows sorted by key and content.
+def _tree_leaves(points: np.ndarray, n: np.ndarray, starts: np.ndarray, percent: int) -> np.ndarray:
+    """Pairs of leaves whose rectangles may hold similar sets, found from the root of the tree.
 
-    Copies share most of their keys. So that keys with the same members make one block,
-    a block is named after its members.
+    A node keeps the largest count of each cell and the smallest set size below it.
     """
-    for rows in _whole_blocks(batches):
-        key, content = rows.column("key").to_numpy(), rows.column("content").to_numpy()
-        same_key = np.append(False, key[1:] == key[:-1])
-        fresh = ~(same_key & np.append(False, content[1:] == content[:-1]))
-        starts = np.flatnonzero(~same_key[fresh])
-        content = content[fresh]
-        sizes = np.diff(np.append(starts, len(content)))
-        members = np.add.reduceat(_mixed(content.view(np.uint64)), starts).view(np.int64)
-        company = np.repeat(sizes > 1, sizes)
-        yield pa.record_batch([pa.array(np.repeat(members, sizes)[company]), pa.array(content[company])], ["key", "content"])
-
-
-def _candidates(blocks: DataFrame, percent: int, all_pairs: bool) -> DataFrame:
-    """Distinct pairs of sets in a block that their points don't rule out.
-
-    Without ``all_pairs``, each set comes with one partner per block; with them, all
-    pairs whose roots differ.
-    """
-    search = partial(_search, percent=percent, all_pairs=all_pairs)
-    if all_pairs:  # blocks with a single root are done
-        open_keys = blocks.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-        blocks = blocks.join(open_keys.select("key"), "key", "left_semi")
-    ordered = blocks.select("key", "content", "root", "n", "counts").repartition("key").sortWithinPartitions("key")
-    return ordered.mapInArrow(search, "a long, b long").distinct()
-
-
-def _search(batches: Iterator[pa.RecordBatch], percent: int, all_pairs: bool) -> Iterator[pa.RecordBatch]:
-    for block in _whole_blocks(batches):
-        keys = block.column("key").to_numpy()
-        bounds = np.concatenate([[0], np.flatnonzero(np.diff(keys)) + 1, [len(keys)]])
-        content, root, n = (block.column(c).to_numpy() for c in ("content", "root", "n"))
-        counts = np.frombuffer(b"".join(block.column("counts").to_pylist()), "<u4").reshape(-1, COORDINATES).astype(np.int32)
-        found = set()
-        for a, b in zip(bounds[:-1], bounds[1:]):
-            pairs = _tree_pairs(counts[a:b], n[a:b], root[a:b], percent, all_pairs) + a
-            found.update(zip(np.minimum(content[pairs[0]], content[pairs[1]]).tolist(), np.maximum(content[pairs[0]], content[pairs[1]]).tolist()))
-        if found:
-            yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*found)], ["a", "b"])
-
-
-def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Regroup sorted batches so that no key is split between two."""
-    waiting: list[pa.RecordBatch] = []
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        keys = batch.column("key").to_numpy()
-        cut = int(np.searchsorted(keys == keys[-1], True))
-        if waiting and (cut or keys[0] != waiting[-1].column("key")[-1].as_py()):
-            yield pa.Table.from_batches([*waiting, batch.slice(0, cut)]).combine_chunks()
-            waiting = []
-        elif cut:
-            yield pa.Table.from_batches([batch.slice(0, cut)])
-        waiting.append(batch.slice(cut))
-    if waiting:
-        yield pa.Table.from_batches(waiting).combine_chunks()
-
-
-def _tree_pairs(counts: np.ndarray, n: np.ndarray, root: np.ndarray, percent: int, all_pairs: bool) -> np.ndarray:
-    """Pairs of points that may share enough, found leaf by leaf.
-
-    Points near the block's middle come first. Without ``all_pairs``, each point gets
-    the earlier one that it may share most with, its likeliest partner.
-    """
-    far = np.abs(counts - counts.mean(axis=0)).sum(axis=1)
-    order = np.argsort(far, kind="stable")
-    counts, n, root = counts[order], n[order], root[order]
-    starts = np.arange(0, len(n), LEAF)
-    top, fewest = np.maximum.reduceat(counts, starts), np.minimum.reduceat(n, starts)
-    enough = lambda shared, sizes: (100 + percent) * shared >= percent * sizes
-    found = []
-    nearest, partner = np.zeros(len(n)), np.zeros(len(n), np.int64)
-    for i, start in enumerate(starts):
-        own = slice(start, min(start + LEAF, len(n)))
-        for j in np.flatnonzero(enough(np.minimum(top[i], top[: i + 1]).sum(axis=1), fewest[i] + fewest[: i + 1])):
-            other = slice(starts[j], starts[j] + LEAF)
-            shared = np.minimum(counts[own, None], counts[None, other]).sum(axis=2)
-            sizes = n[own, None] + n[None, other]
-            fits = enough(shared, sizes) & (root[own, None] != root[None, other])
-            if i == j:
-                fits = np.tril(fits, -1)
-            if all_pairs:
-                a, b = np.nonzero(fits)
-                found.append(np.stack([a + start, b + starts[j]]))
-            else:
-                share = np.where(fits, shared / sizes, 0)
-                best = share.argmax(axis=1)
-                nearer = share.max(axis=1) > nearest[own]
-                partner[own] = np.where(nearer, best + starts[j], partner[own])
-                nearest[own] = np.maximum(nearest[own], share.max(axis=1))
-    if not all_pairs:
-        found.append(np.stack([np.flatnonzero(nearest), partner[nearest > 0]]))
-    return order[np.concatenate(found, axis=1)] if found else np.zeros((2, 0), np.int64)
-
-
-def _links(pairs: DataFrame, docs: DataFrame, contents: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs whose sets are similar, compared in full."""
-    spark = docs.sparkSession
-    path = new_work_dir(spark, "pairs")
-    pairs.write.parquet(path)
-    pairs = spark.read.parquet(path)
-    needed = pairs.select(F.col("a").alias("content")).union(pairs.select("b")).distinct().join(contents, "content")
-    chosen = texts(docs).join(needed.select("content", F.col("first.doc_id").alias("doc_id")), "doc_id").select("content", "text")
-
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [shingles(text.as_py(), words) for text in batch.column("text")]
-            found = pa.record_batch([batch.column("content"), pa.array([s.tobytes() for s in sets], pa.binary())], ["content", "hashes"])
-            # An id may stand at several texts; only one of them is meant.
-            yield found.filter(pa.array([c == set_hash(s) for c, s in zip(batch.column("content").to_pylist(), sets)], pa.bool_()))
-
-    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for one, other in zip(batch.column("one"), batch.column("other")):
-                one, other = np.frombuffer(one.as_py(), np.uint64), np.frombuffer(other.as_py(), np.uint64)
-                shared = len(np.intersect1d(one, other, assume_unique=True))
-                keep.append(100 * shared >= percent * (len(one) + len(other) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    sets = new_work_dir(spark, "sets")
-    chosen.mapInArrow(hashed, "content long, hashes binary").dropDuplicates(["content"]).write.parquet(sets)
-    side = lambda key, name: spark.read.parquet(sets).select(F.col("content").alias(key), F.col("hashes").alias(name))
-    linked = pairs.join(side("a", "one"), "a").join(side("b", "other"), "b").mapInArrow(similar, "a long, b long")
-    path = new_work_dir(spark, "links")
-    linked.write.parquet(path)
-    Folder(spark, sets).delete()
-    return spark.read.parquet(path)
+    if len(starts) == 1:
+        return np.zeros((1, 2), np.int64)
+    levels = [(np.maximum.reduceat(read_counts(points), starts), np.minimum.reduceat(n, starts))]
+    while len(levels[-1][1]) > 1:
+        heads = np.arange(0, len(levels[-1][1]), FAN_OUT)
+        levels.append((np.maximum.reduceat(levels[-1][0], heads), np.minimum.reduceat(levels[-1][1], heads)))
+    pairs, below = np.zeros((1, 2), np.int64), np.stack(np.indices((FAN_OUT, FAN_OUT)), axis=-1).reshape(-1, 2)
+    for top, fewest in levels[-2::-1]:
+        pairs = (pairs[:, None] * FAN_OUT + below).reshape(-1, 2)
+        pairs = pairs[(pairs[:, 1] <= pairs[:, 0]) & (pairs[:, 0] < len(fewest))]
+        shared = np.array([np.minimum(top[a], top[b]).sum(dtype=np.int64) for a, b in pairs])
+        pairs = pairs[enough(shared, fewest[pairs].sum(axis=1), percent)]
+    return pairs

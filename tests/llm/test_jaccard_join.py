@@ -5,7 +5,9 @@ import numpy as np
 import pytest
 
 from logloom.llm.components import connected_components
-from logloom.llm.jaccard_join import drop_copies, group_keys, shingles, similar_documents
+from logloom.llm import linking
+from logloom.llm.jaccard_join import drop_copies, group_keys, jaccard_method, similar_documents
+from logloom.llm.linking import block_pairs, shingles
 
 
 def by_hand(texts, words, percent):
@@ -52,7 +54,7 @@ def test_components_match_all_pairs(make_docs, odd_texts, words, percent):
 def test_similar_sets_share_a_key():
     """At the very edge of the allowed similarity, for all sizes."""
     rng = np.random.default_rng(6)
-    for size in [7, 8, 13, 20, 33, 50, 99, 150, 400, 1500]:
+    for size in [2, 3, 4, 5, 6, 7, 8, 13, 20, 33, 50, 99, 150, 400, 1500]:
         for percent in (80, 85):
             for _ in range(100):
                 union = np.unique(rng.integers(0, 2**63, size, dtype=np.uint64))
@@ -62,6 +64,27 @@ def test_similar_sets_share_a_key():
                 assert set(group_keys(one, percent).tolist()) & set(group_keys(other, percent).tolist())
 
 
+def test_near_misses_are_ruled_out_unseen():
+    """A family of texts that are all nearly similar enough gives no candidates, however large it is."""
+    rng = np.random.default_rng(3)
+    method = jaccard_method(80)
+    for size, members in [(300, 100), (300, 400), (2000, 100)]:
+        base = rng.integers(0, 2**63, size, dtype=np.uint64)
+        # Each member replaces 15 percent, so two of them share about 72 percent of the base.
+        sets = [np.sort(np.append(base[rng.permutation(size)[size * 15 // 100 :]], rng.integers(0, 2**63, size * 15 // 100, dtype=np.uint64))) for _ in range(members)]
+        points = np.array([method.describe(s)[1] for s in sets], object)
+        root = np.arange(members)
+        assert block_pairs(points, np.full(members, size), root, 0 * root, method, all_pairs=True).shape[1] == 0
+
+
+def test_large_blocks_are_parted(make_docs, monkeypatch):
+    monkeypatch.setattr(linking, "BLOCK", 20)
+    rng = random.Random(5)
+    texts = copies(rng, 2, 90, 100, 5)
+    rows = similar_documents(make_docs(texts)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == by_hand(texts, 5, 80)
+
+
 def test_repeated_and_missing_ids(make_docs):
     text = " ".join(f"w{i}" for i in range(40))
     rows = similar_documents(make_docs([text, text, "other words", text], [4, 9, 9, None])).collect()
