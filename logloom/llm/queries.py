@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from logloom.llm.chat_format import format_conversations, read_loss_texts, read_turns
 from logloom.llm.jaccard_join import similar_documents
 from logloom.llm.lexicon import decode_documents, encode_documents
+from logloom.llm.minhash import near_duplicates
 from logloom.llm.nearest import nearest_neighbours
 from logloom.llm.packing import pack_documents
 from logloom.llm.quality_classifier import score_quality
 from logloom.llm.quality_rules import quality_rules
+from logloom.llm.runs import collapse_runs
 from logloom.llm.secret_scan import STRONG, scan_secrets, span_list
 from logloom.llm.tables import read_table
 from logloom.llm.token_counts import token_counts
@@ -110,3 +112,22 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest rows of every twentieth vector."""
     found = nearest_neighbours(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
     return found.select("query_id", "rank", "vec_id", "score")
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The longest periodic run of every document, and digests of all runs and of what they leave."""
+    found = collapse_runs(docs)
+    best = F.array_sort("runs", lambda a, b: F.when(a["length"] != b["length"], b["length"] - a["length"])
+                        .when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(a["period"] - b["period"]).cast("int"))
+    found = found.withColumn("best", F.get(best, F.lit(0)))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", *(r[c].cast("string") for c in ("start", "length", "period"))), F.lit("\n")))
+    exponent = F.floor(1000 * F.col("best.length") / F.col("best.period")).alias("exponent_milli")
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period", exponent,
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def deduplicated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's group of near copies by MinHash, and whether it is the one to keep."""
+    return near_duplicates(read_table(spark, tables_dir, "documents"), words=5, percent=85)
