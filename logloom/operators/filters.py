@@ -2,13 +2,13 @@
 
 A missing, empty or zero bound means "no bound", both bounds are inclusive
 and compared as instants, and predicates are ANDed. When a table carries the
-``event_date`` partition column, the range is also stated on it so that
+``event_date`` partition column (a UTC date), the range is also stated on it so that
 Parquet partition pruning skips whole days before any file is opened.
 """
 
 from __future__ import annotations
 
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 from typing import Union
 
 from pyspark.sql import Column, DataFrame
@@ -24,23 +24,25 @@ def _absent(value: object) -> bool:
     return value is None or value == "" or value == 0
 
 
-def instant(value: Instant) -> Column | None:
-    """A bound as a timestamp literal, or None when it means no bound.
+def instant(value: Instant) -> datetime | None:
+    """A bound as an instant in UTC, or None when it means no bound.
 
-    Strings are ISO-8601 instants (an offset is honoured, none means UTC);
-    naive ``datetime`` values are taken as UTC.
+    Strings are ISO-8601 instants. An offset is honoured; without one, strings, dates
+    and ``datetime`` values mean UTC, whatever the session's time zone.
     """
     if _absent(value):
         return None
-    if isinstance(value, datetime):
-        if value.tzinfo is None:
-            value = value.replace(tzinfo=timezone.utc)
-        return F.lit(value.astimezone(timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp")
-    if isinstance(value, date):
-        return F.lit(value.isoformat()).cast("timestamp")
     if isinstance(value, str):
-        return F.lit(value).cast("timestamp")
-    raise TypeError(f"unsupported time bound {value!r}")
+        value = datetime.fromisoformat(value.strip())
+    elif isinstance(value, date) and not isinstance(value, datetime):
+        value = datetime(value.year, value.month, value.day)
+    elif not isinstance(value, datetime):
+        raise TypeError(f"unsupported time bound {value!r}")
+    return value.replace(tzinfo=timezone.utc) if value.tzinfo is None else value.astimezone(timezone.utc)
+
+
+def _literal(moment: datetime) -> Column:
+    return F.timestamp_micros(F.lit((moment - datetime(1970, 1, 1, tzinfo=timezone.utc)) // timedelta(microseconds=1)))
 
 
 def check_limit(limit: int | None) -> int | None:
@@ -52,19 +54,14 @@ def check_limit(limit: int | None) -> int | None:
 def time_range(df: DataFrame, start: Instant = None, end: Instant = None, column: str = "timestamp") -> DataFrame:
     """Rows whose ``column`` lies in the inclusive range; unordered, unlimited."""
     lo, hi = instant(start), instant(end)
-    cond = None
+    dated = column == "timestamp" and "event_date" in df.columns
     if lo is not None:
-        cond = F.col(column) >= lo
+        df = df.filter(F.col(column) >= _literal(lo))
+        df = df.filter(F.col("event_date") >= F.lit(lo.date())) if dated else df
     if hi is not None:
-        cond = (F.col(column) <= hi) if cond is None else cond & (F.col(column) <= hi)
-    if cond is None:
-        return df
-    if "event_date" in df.columns:
-        if lo is not None:
-            cond = cond & (F.col("event_date") >= F.to_date(lo))
-        if hi is not None:
-            cond = cond & (F.col("event_date") <= F.to_date(hi))
-    return df.filter(cond)
+        df = df.filter(F.col(column) <= _literal(hi))
+        df = df.filter(F.col("event_date") <= F.lit(hi.date())) if dated else df
+    return df
 
 
 def _ordered(df: DataFrame, limit: int | None) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import anomalies as det
+from ..operators import anomalies as det, audience, incidents
 from ..operators import dashboards, filters, investigation, parsing, summaries, timeseries
 from ..session import configure
 from ..sources import lines as line_sources
@@ -289,3 +289,17 @@ def search_logs(
     spark: SparkSession, tables_dir: str, words: tuple[str, ...] = ("admin",), start=None, end=None
 ) -> DataFrame:
     return investigation.search_logs(_access(spark, tables_dir), _system(spark, tables_dir), words, start, end)
+
+
+def related_incidents(spark: SparkSession, tables_dir: str, threshold: float = 2.0) -> DataFrame:
+    return incidents.related_incidents(_access(spark, tables_dir), _system(spark, tables_dir), threshold)
+
+
+# --- audience ----------------------------------------------------------------------
+
+def active_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audience.active_clients(_access(spark, tables_dir))
+
+
+def request_funnel(spark: SparkSession, tables_dir: str, pages: tuple[str, ...] = audience.SHOP_PAGES) -> DataFrame:
+    return audience.request_funnel(_access(spark, tables_dir), pages)

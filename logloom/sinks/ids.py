@@ -4,7 +4,9 @@ Rows get ids once they are stored in a staging table, so that the positions they
 are derived from cannot change between two evaluations of a plan. A load then
 reserves as many ids as it needs with an empty file, named after the range, in the
 table's ``_ids`` folder. Of loads that reserve at the same time, each one that sees
-an overlapping range gives its own up and tries again.
+an overlapping range gives its own up and tries again. A process deletes the files
+that it made itself once it has reserved a later range, so a stream leaves one file
+behind, however many batches it stores.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 from ..storage import Folder
 
 STAGED_ROW = "staged_row"
+_own_claims: dict[str, set[str]] = {}
 _POSITION_BITS = 33  # of monotonically_increasing_id; the partition stands above them
 
 
@@ -43,13 +46,17 @@ def with_new_ids(spark: SparkSession, staged: DataFrame, location: str) -> DataF
 
 def reserve_ids(spark: SparkSession, location: str, count: int, at_least: int = 1) -> int:
     """Reserve ``count`` ids that no other load of the table has; returns the first."""
-    claims = Folder(spark, f"{location}/_ids")
+    claims, made_here = Folder(spark, f"{location}/_ids"), _own_claims.setdefault(location, set())
     ranges = lambda: {name: tuple(map(int, name.split("-")[:2])) for name in claims.names() if "-" in name}
     while True:
         first = max([at_least, *(end for _, end in ranges().values())])
         own = f"{first}-{first + count}-{uuid.uuid4().hex}"
         claims.create_empty_file(own)
+        made_here.add(own)
         others = [r for name, r in ranges().items() if name != own]
         if not any(start < first + count and first < end for start, end in others):
+            for name in [n for n in list(made_here) if n != own and int(n.split("-")[1]) <= first]:
+                claims.delete_file(name)
+                made_here.discard(name)
             return first
         time.sleep(random.uniform(0, 0.5))

@@ -1,15 +1,16 @@
 """Writing the stored access, system and anomaly tables.
 
-Stored tables are Parquet datasets partitioned by ``event_date`` (UTC date of
-the row's time; the anomaly history has none) and ``load_id`` (one value per
-load or stream batch). Appends never deduplicate. Rows are dealt to files by
+Stored tables are Parquet datasets partitioned by ``load_id`` (one value per
+load or stream batch) and ``event_date`` (UTC date of the row's time; the
+anomaly history has none). Appends never deduplicate. Rows are dealt to files by
 time and sorted within them, so a day has few files and Parquet min/max
-statistics let time-range reads skip row groups. A load replaces what its own
+statistics let time-range reads skip row groups. A load replaces all that its own
 ``load_id`` has stored before, so repeating a load that broke off completes it.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +19,7 @@ from pyspark.sql import types as T
 
 from .. import schemas
 from ..session import new_work_dir
-from ..sources.tables import STORED_SCHEMAS, read_stored
+from ..sources.tables import SOURCE_LINE, STORED_SCHEMAS, read_stored
 from ..storage import Folder
 from .ids import reserve_ids, with_new_ids, with_staged_row
 
@@ -28,7 +29,10 @@ BASE_COLUMNS = {
     "access_logs": schemas.ACCESS_COLUMNS,
     "system_logs": schemas.SYSTEM_COLUMNS,
     "anomalies": [f.name for f in schemas.ANOMALY_HISTORY.fields],
+    "access_lines": [*schemas.ACCESS_COLUMNS, *SOURCE_LINE],
+    "system_lines": [*schemas.SYSTEM_COLUMNS, *SOURCE_LINE],
 }
+_PLAIN_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 
 
 def new_load_id() -> str:
@@ -58,18 +62,15 @@ def _write_empty(spark: SparkSession, location: str, table: str) -> None:
     empty.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(location)
 
 
-def _partitions(table: str) -> list[str]:
-    return ["load_id"] if table == "anomalies" else ["event_date", "load_id"]
-
-
 def _store(df: DataFrame, location: str, table: str, load_id: str) -> None:
-    rows, order = df.withColumn("load_id", F.lit(load_id)), "detected_at"
-    if table != "anomalies":
-        rows, order = rows.withColumn("event_date", _event_date()), "timestamp"
-    rows = _typed(rows, table).repartitionByRange(*_partitions(table), order, "id")
-    rows = rows.sortWithinPartitions(*_partitions(table), order)
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*_partitions(table)).parquet(location)
+    """Write one load to its own folder, replacing what the folder held."""
+    if not _PLAIN_NAME.fullmatch(load_id):
+        raise ValueError(f"a load id may hold letters, digits, '_', '.' and '-': {load_id!r}")
+    dates, order = ([], "detected_at") if table == "anomalies" else (["event_date"], "timestamp")
+    rows = df.withColumn("load_id", F.lit(load_id)).withColumn("event_date", _event_date())
+    rows = _typed(rows, table).drop("load_id").repartitionByRange(*dates, order, "id").sortWithinPartitions(*dates, order)
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*dates).parquet(f"{location}/load_id={load_id}")
 
 
 def append_rows(df: DataFrame, location: str, table: str, load_id: str) -> None:

@@ -5,7 +5,7 @@ Two layouts are read:
 * a *table folder* holding one Parquet dataset per table, named
   ``<table>.parquet`` (how exported tables are delivered);
 * a *stored table* written by :mod:`logloom.sinks.tables`: Parquet files
-  partitioned by ``event_date`` and ``load_id``. Reading it exposes both
+  partitioned by ``load_id`` and ``event_date``. Reading it exposes both
   partition columns, so range filters prune whole days.
 """
 
@@ -23,10 +23,18 @@ PARTITION_FIELDS = {
     "anomalies": [T.StructField("load_id", T.StringType())],
 }
 
+# Where a row stood in the raw logs; tables that keep each source line once carry it.
+SOURCE_LINE_FIELDS = [
+    T.StructField("file", T.StringType()), T.StructField("line_no", T.LongType()), T.StructField("line_hash", T.LongType())
+]
+SOURCE_LINE = [f.name for f in SOURCE_LINE_FIELDS]
+
 STORED_SCHEMAS = {
     "access_logs": T.StructType(schemas.ACCESS_LOGS.fields + PARTITION_FIELDS["access_logs"]),
     "system_logs": T.StructType(schemas.SYSTEM_LOGS.fields + PARTITION_FIELDS["system_logs"]),
     "anomalies": T.StructType(schemas.ANOMALY_HISTORY.fields + PARTITION_FIELDS["anomalies"]),
+    "access_lines": T.StructType(schemas.ACCESS_LOGS.fields + SOURCE_LINE_FIELDS + PARTITION_FIELDS["access_logs"]),
+    "system_lines": T.StructType(schemas.SYSTEM_LOGS.fields + SOURCE_LINE_FIELDS + PARTITION_FIELDS["system_logs"]),
 }
 
 

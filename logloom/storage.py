@@ -22,5 +22,8 @@ class Folder:
     def create_empty_file(self, name: str) -> None:
         self._system.create(self._path_class(self._path, name), False).close()
 
+    def delete_file(self, name: str) -> None:
+        self._system.delete(self._path_class(self._path, name), False)
+
     def delete(self) -> None:
         self._system.delete(self._path, True)

@@ -17,6 +17,8 @@ caller names and that must sit on storage every executor can reach.
   Each batch appends the hours it changed, tagged with the batch id; the
   reader takes each hour's count from its latest batch, so a replayed batch
   changes nothing.
+* :func:`start_stream_error_alarms` compares each hour's web errors with all hours
+  before it and keeps the list of alarms current.
 """
 
 from __future__ import annotations
@@ -27,9 +29,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from .. import schemas
 from ..operators import parsing
+from ..operators.incidents import error_alarms, hourly_errors
 from ..plans.loads import store_lines
 from ..session import configure
 from ..sources.lines import read_text_stream
+from ..storage import Folder
 
 FILES_PER_BATCH = 1000
 
@@ -160,6 +164,44 @@ def start_stream_traffic(
     return _trigger(writer, available_now, processing_time).start()
 
 
+def start_stream_error_alarms(
+    spark: SparkSession,
+    source: str,
+    sink: str,
+    checkpoint: str,
+    threshold: float = 2.0,
+    syslog_year: int | None = None,
+    available_now: bool = True,
+    processing_time: str | None = None,
+    max_files_per_trigger: int = FILES_PER_BATCH,
+) -> StreamingQuery:
+    """Keep the hours with unusually many web errors up to date in ``sink``.
+
+    The errors of every hour live in the state store of ``checkpoint``. Each batch writes
+    the alarms that hold after it, so late lines can add or withdraw some, and a batch that
+    is repeated after a stop replaces what it wrote. Read them with :func:`read_error_alarms`.
+    """
+    configure(spark)
+    parsed = parse_stream(read_line_stream(spark, source, max_files_per_trigger), None, syslog_year, system_formats=[])
+
+    def publish(hours: DataFrame, batch_id: int) -> None:
+        error_alarms(hours, threshold).coalesce(1).write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+
+    counts = hourly_errors(parsed.filter(F.col("kind") == parsing.ACCESS))
+    writer = counts.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, processing_time).start()
+
+
+def read_error_alarms(spark: SparkSession, sink: str) -> DataFrame:
+    """The alarms that hold after the latest batch; none before the first one."""
+    batches = [int(name.split("=")[1]) for name in Folder(spark, sink).names() if name.startswith("batch=")]
+    schema = "timestamp timestamp, errors bigint, usual double, z_score double"
+    for batch in sorted(batches, reverse=True):
+        if Folder(spark, f"{sink}/batch={batch}/_SUCCESS").exists():  # one being written isn't complete
+            return spark.read.schema(schema).parquet(f"{sink}/batch={batch}")
+    return spark.createDataFrame([], schema)
+
+
 def read_stream_sink(spark: SparkSession, sink: str) -> DataFrame:
     """The parsed rows a :func:`start_stream_logs` query has committed so far."""
     return spark.read.schema(schemas.PARSED).parquet(sink)
@@ -178,6 +220,8 @@ __all__ = [
     "start_stream_ingest",
     "hourly_access_counts",
     "start_stream_traffic",
+    "start_stream_error_alarms",
+    "read_error_alarms",
     "read_stream_sink",
     "read_traffic_sink",
 ]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import statistics
 from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
 
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from logloom import schemas
 from logloom.operators import anomalies as detectors
 from logloom.operators import parsing
+from logloom.operators.filters import time_range
 from logloom.plans import loads
 from logloom.sinks import tables as sinks
 from logloom.sinks.ids import reserve_ids
@@ -260,8 +262,9 @@ def test_stream_completes_a_batch_that_was_partly_stored(spark, sf0001, scratch)
     run()
     cols = [c for c in schemas.ACCESS_COLUMNS if c != "id"]
     whole = rows_of(tables.read_stored(spark, a_loc, "access_logs").select(cols))
-    day = sorted(n for n in os.listdir(a_loc) if n.startswith("event_date="))[0]
-    os.rename(f"{a_loc}/{day}", f"{scratch}/lost-day")
+    load = next(n for n in os.listdir(a_loc) if n.startswith("load_id="))
+    day = sorted(n for n in os.listdir(f"{a_loc}/{load}") if n.startswith("event_date="))[0]
+    os.rename(f"{a_loc}/{load}/{day}", f"{scratch}/lost-day")
     _forget_last_commit(ck)
     run()
     assert_same(rows_of(tables.read_stored(spark, a_loc, "access_logs").select(cols)), whole)
@@ -319,3 +322,81 @@ def test_stream_traffic_replay_does_not_double_count(spark, sf0001, scratch):
     access = parsing.parsed_access_rows(tables.log_lines(spark, sf0001), YEAR)
     want = access.groupBy(F.date_trunc("hour", "timestamp").alias("timestamp")).count()
     assert_same(rows_of(streams.read_traffic_sink(spark, sink)), rows_of(want))
+
+
+def test_repeated_load_replaces_all_its_days(spark, sf0001, scratch):
+    access = tables.access_logs(spark, sf0001)
+    some = access.where("timestamp < '2026-03-10'")
+    sinks.write_access(access, f"{scratch}/a", "other")
+    sinks.write_access(access, f"{scratch}/a", "nightly")
+    sinks.write_access(some, f"{scratch}/a", "nightly")
+    stored = tables.read_stored(spark, f"{scratch}/a", "access_logs")
+    assert_same(rows_of(stored.where("load_id = 'nightly'").select(access.columns)), rows_of(some))
+    assert stored.where("load_id = 'other'").count() == access.count()
+    with pytest.raises(ValueError, match="load id"):
+        sinks.write_access(some, f"{scratch}/a", "../elsewhere")
+
+
+def test_one_process_leaves_one_id_claim(spark, scratch):
+    for k in range(5):
+        assert reserve_ids(spark, f"{scratch}/t", 10) == 1 + 10 * k
+    assert len([n for n in os.listdir(f"{scratch}/t/_ids") if not n.startswith(".")]) == 1
+
+
+def test_range_reads_find_all_rows_in_any_time_zone(spark, sf0001, scratch):
+    access = tables.access_logs(spark, sf0001)
+    sinks.write_access(access, f"{scratch}/a")
+    start, end = "2026-03-05T22:00:00", dt.datetime(2026, 3, 9, 3)
+    expected = access.where("timestamp BETWEEN '2026-03-05 22:00:00' AND '2026-03-09 03:00:00'").count()
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for other in ("America/New_York", "Asia/Tokyo", "UTC"):
+            spark.conf.set("spark.sql.session.timeZone", other)
+            stored = tables.read_stored(spark, f"{scratch}/a", "access_logs")
+            assert time_range(stored, start, end).count() == expected > 0
+            assert time_range(stored, "2026-03-05T17:00:00-05:00", "2026-03-09T03:00:00Z").count() == expected
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_source_lines_are_stored_once(spark, tables_dir, scratch):
+    lines = tables.log_lines(spark, tables_dir)
+    locations = f"{scratch}/a", f"{scratch}/s"
+    first = loads.load_lines_once(spark, lines.where("line_no % 3 > 0"), *locations, YEAR).collect()
+    second = {r.file: r for r in loads.load_lines_once(spark, lines, *locations, YEAR).collect()}
+    parsed = parsing.parse_logs(lines.select("file", "line_no", "value").distinct(), YEAR)
+    stored = {kind: tables.read_stored(spark, loc, f"{kind}_lines") for kind, loc in zip(("access", "system"), locations)}
+    for kind, columns in (("access", schemas.ACCESS_COLUMNS), ("system", schemas.SYSTEM_COLUMNS)):
+        columns = ["file", "line_no", *(c for c in columns if c != "id")]
+        assert_same(rows_of(stored[kind].select(columns)), rows_of(parsed.where(F.col("kind") == kind).select(columns)))
+        assert stored[kind].select("id").distinct().count() == stored[kind].count()
+    assert sum(r.access_lines + r.system_lines for r in [*first, *second.values()]) == parsed.count()
+    stats = {r.file: r for r in parsing.parse_stats(lines, YEAR).collect()}
+    assert stats.keys() == second.keys()
+    for file, r in second.items():
+        assert r.access_lines + r.system_lines + r.repeated_lines == stats[file].access_lines + stats[file].system_lines
+        assert r.failed_lines == stats[file].failed_lines
+    again = loads.load_lines_once(spark, lines, *locations, YEAR).collect()
+    assert sum(r.access_lines + r.system_lines for r in again) == 0
+
+
+def test_error_alarms_follow_the_stream(spark, sf001, scratch):
+    """Lines arrive out of order in two deliveries, with a stop between them."""
+    lines = tables.log_lines(spark, sf001)
+    hours = {}
+    for r in parsing.parsed_access_rows(lines, YEAR).select("timestamp", "status").collect():
+        hour = r.timestamp.replace(minute=0, second=0, microsecond=0)
+        hours[hour] = hours.get(hour, 0) + (r.status >= 400)
+    expected, before, hour = [], [], min(hours)
+    while hour <= max(hours):
+        errors = hours.get(hour, 0)
+        if len(before) >= 24 and (spread := statistics.stdev(before)) and (errors - statistics.mean(before)) / spread > 2:
+            expected.append((hour, errors))
+        before.append(errors)
+        hour += dt.timedelta(hours=1)
+    for k in range(2):
+        lines.where(F.abs(F.hash("file", "line_no")) % 2 == k).write.mode("append").parquet(f"{scratch}/incoming")
+        streams.start_stream_error_alarms(spark, f"{scratch}/incoming", f"{scratch}/alarms", f"{scratch}/ck", syslog_year=YEAR).awaitTermination()
+    found = streams.read_error_alarms(spark, f"{scratch}/alarms").collect()
+    assert sorted((r.timestamp, r.errors) for r in found) == expected != []
+    assert all(r.z_score >= 2 and r.usual < r.errors for r in found)
