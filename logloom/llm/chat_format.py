@@ -38,12 +38,12 @@ def format_conversations(turns: DataFrame, trained_role: str = "assistant") -> D
     an array of :data:`PART` that then takes the place of ``text``. Turns are ordered
     by number, equal numbers by role and text; repeated rows are turns of their own.
     Null roles and texts are empty, as are turns without parts. Unknown part types
-    count as text. ``loss_spans`` are the starts and ends, in characters of
+    count as text, and texts that follow each other are one part. ``loss_spans`` are the starts and ends, in characters of
     ``formatted``, of the text that the trained role wrote. ``attachments`` lists each
     placeholder's position, type, reference and expanded number of tokens.
     """
     if "parts" in turns.columns:
-        parts = F.coalesce(F.col("parts").cast(f"array<{PART}>"), F.array().cast(f"array<{PART}>"))
+        parts = _texts_joined(F.coalesce(F.col("parts").cast(f"array<{PART}>"), F.array().cast(f"array<{PART}>")))
     else:
         parts = F.array(F.from_json(F.lit("{}"), PART).withField("text", F.col("text")))
     role = F.coalesce("role", F.lit(""))
@@ -94,6 +94,19 @@ def read_loss_texts(formatted: Column, loss_spans: Column) -> Column:
     return F.transform(loss_spans, lambda s: unescape(part(s)))
 
 
+def _texts_joined(parts: Column) -> Column:
+    """Neighbouring texts as one, so that no control string arises where two of them meet."""
+    is_text = lambda p: ~F.coalesce(p["type"].isin(*PLACEHOLDERS), F.lit(False))
+    text = lambda p: F.coalesce(p["text"], F.lit(""))
+
+    def add(done: Column, part: Column) -> Column:
+        last = F.get(done, F.size(done) - 1)
+        longer = F.concat(F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(0))), F.array(last.withField("text", F.concat(text(last), text(part)))))
+        return F.when((F.size(done) > 0) & is_text(last) & is_text(part), longer).otherwise(F.concat(done, F.array(part)))
+
+    return F.aggregate(parts, F.array().cast(f"array<{PART}>"), add)
+
+
 def _visit(part: Column) -> Column:
     """Write one part out; parts that are not text get their number of tokens."""
     image = F.ceil(part["width"] / IMAGE_PATCH) * F.ceil(part["height"] / IMAGE_PATCH)

@@ -19,12 +19,13 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logloom.llm.pieces import byte_letters, cut, library_ids, load_tokenizer, share_tokenizer, special_strings, spread
 from logloom.llm.tables import texts
 from logloom.session import new_work_dir
+from logloom.storage import Folder
 
 LEXICON_WORDS = 1 << 16
 
@@ -32,8 +33,13 @@ Ids = tuple[int, ...]
 
 
 def frequent_words(docs: DataFrame, limit: int, tokenizer: str | None = None) -> list[str]:
-    """The corpus's most frequent words, counted over all of its texts."""
-    shared = share_tokenizer(docs.sparkSession, tokenizer)
+    """The corpus's most frequent words, counted over all of its texts.
+
+    The driver only gets words that are frequent enough to be chosen, about ``limit``,
+    however many tasks counted them.
+    """
+    spark = docs.sparkSession
+    shared = share_tokenizer(spark, tokenizer)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         specials = special_strings(load_tokenizer(shared.value))
@@ -43,7 +49,15 @@ def frequent_words(docs: DataFrame, limit: int, tokenizer: str | None = None) ->
                 yield pa.record_batch([pa.array(pieces.distinct, pa.string()), pa.array(counts)], ["word", "n"])
 
     counted = texts(docs).select("text").mapInArrow(count, "word string, n long").where("word != ''").groupBy("word")
-    return [r.word for r in counted.agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(limit).collect()]
+    path = new_work_dir(spark, "words")
+    counted.agg(F.sum("n").alias("n")).write.parquet(path)
+    words = spark.read.parquet(path)
+    so_far = F.sum("words").over(Window.orderBy(F.desc("n")))  # a row for each frequency that occurs
+    frequencies = words.groupBy("n").agg(F.count("*").alias("words")).withColumn("so_far", so_far)
+    least = frequencies.where(F.col("so_far") >= limit).agg(F.max("n")).first()[0] or 0
+    chosen = words.where(F.col("n") >= least).orderBy(F.desc("n"), "word").limit(limit).collect()
+    Folder(spark, path).delete()
+    return [r.word for r in chosen]
 
 
 def encode_documents(docs: DataFrame, lexicon_words: int = LEXICON_WORDS, tokenizer: str | None = None) -> DataFrame:

@@ -39,11 +39,13 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
 
     ``vectors`` has ``vec_id`` and ``embedding``; ``is_query`` chooses its queries. The
     score is the inner product in double precision; ties go to the smaller id. Null,
-    zero and non-finite vectors, and those whose length is not the most common one,
-    take no part. Small tables have a single part, which makes the search exact.
+    zero and non-finite vectors, those whose length is not the most common one, and rows
+    without ``vec_id`` take no part. Ids should be unique: queries that share one get a
+    ranking in common, and no row is a neighbour of its own id. Small tables have a single
+    part, which makes the search exact; tables without usable vectors give no rows.
     """
     spark = vectors.sparkSession
-    known = vectors.where(usable(F.col("embedding"))).select(
+    known = vectors.where(F.col("vec_id").isNotNull() & usable(F.col("embedding"))).select(
         F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("embedding"), is_query.alias("is_query")
     )
     sizes = known.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").limit(1).collect()

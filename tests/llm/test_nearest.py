@@ -30,8 +30,8 @@ def test_small_tables_are_searched_exactly(spark):
     rng = np.random.default_rng(1)
     rows = [(i, rng.normal(size=8).tolist()) for i in range(200)]
     rows += [(200 + i, rows[7][1]) for i in range(30)]  # ties
-    rows += [(300, None), (310, [0.0] * 8), (320, [float("nan")] * 8), (330, [None] * 8), (340, []), (350, [1.0, 2.0])]
-    assert search(spark, rows, 10) == brute_force(rows[:-1], range(0, 400, 10), 20)
+    rows += [(300, None), (310, [0.0] * 8), (320, [float("nan")] * 8), (330, [None] * 8), (340, []), (None, rows[3][1]), (350, [1.0, 2.0])]
+    assert search(spark, rows, 10) == brute_force([r for r in rows[:-1] if r[0] is not None], range(0, 400, 10), 20)
 
 
 def test_fewer_candidates_than_asked_for(spark):
