@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from logloom import schemas
-from logloom.operators import anomalies, filters, summaries, timeseries
+from logloom.operators import anomalies, filters, investigation, summaries, timeseries
 from logloom.sources import tables
 
 from .helpers import assert_same, norm, rows_of
@@ -187,3 +187,10 @@ def test_random_fixed_widths_match_pandas(spark, sf001, access_pdf, n, unit):
     access = tables.access_logs(spark, sf001)
     got = [tuple(norm(v) for v in r) for r in timeseries.traffic_over_time(access, interval).collect()]
     assert got == _pandas_series(access_pdf, interval, "count")
+
+
+def test_search_folds_both_small_sigmas(spark):
+    rows = [(k, dt.datetime(2026, 3, 2), "info", "app", text, None, None) for k, text in enumerate(["ΟΔΟΣΑ", "οδος", "οδοσ", "odos"])]
+    system = spark.createDataFrame(rows, schemas.SYSTEM_LOGS)
+    found = investigation.search_logs(spark.createDataFrame([], schemas.ACCESS_LOGS), system, ("ΟΔΟΣ",))
+    assert sorted(r.id for r in found.collect()) == [0, 1, 2]
