@@ -1,7 +1,10 @@
-"""Periods of trouble: which ones coincide, and which hours stand out from those before."""
+"""Periods of trouble: which ones coincide, which hours stand out from those before, and which hosts went silent."""
 
 from __future__ import annotations
 
+import string
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -76,3 +79,24 @@ def error_alarms(hours: DataFrame, threshold: float = 2.0) -> DataFrame:
 def _exact(n: Column, squares: str, total: str) -> Column:
     whole = lambda c: F.col(c).cast("decimal(19,0)")
     return n.cast("decimal(18,0)") * whole(squares) - whole(total) * whole(total)
+
+
+def silent_hosts(system: DataFrame, silence: timedelta = timedelta(hours=24)) -> DataFrame:
+    """``host``, ``last_seen``, ``back`` and ``seconds`` of every stretch longer than ``silence`` without an event.
+
+    Hosts that never came back have no ``back``; their silence lasts up to the latest row
+    of the table, whichever host it is from. Host names differ by more than the case of
+    A-Z; rows without one belong to no host. No silence fits between two events of the same
+    period of that length, so only each period's first and last event are compared, and a
+    host with very many events costs no more than others.
+    """
+    longest = silence // timedelta(microseconds=1)
+    time = F.unix_micros("timestamp")
+    host = F.translate("hostname", string.ascii_uppercase, string.ascii_lowercase).alias("host")
+    periods = system.where("hostname IS NOT NULL AND timestamp IS NOT NULL").groupBy(host, F.floor(time / longest).alias("period"))
+    seen = periods.agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last_seen"))
+    back = F.lead("first").over(Window.partitionBy("host").orderBy("period")).alias("back")
+    latest = system.agg(F.max("timestamp").alias("latest"))
+    stretches = seen.select("host", "last_seen", back).crossJoin(F.broadcast(latest))  # a single row
+    lasted = F.unix_micros(F.coalesce("back", "latest")) - F.unix_micros("last_seen")
+    return stretches.where(lasted > longest).select("host", "last_seen", "back", F.floor(lasted / 1_000_000).alias("seconds"))

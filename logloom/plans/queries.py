@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import anomalies as det, audience, incidents
-from ..operators import dashboards, filters, investigation, parsing, summaries, timeseries
+from ..operators import dashboards, filters, forecast, investigation, parsing, summaries, timeseries, traces
 from ..session import configure
 from ..sources import lines as line_sources
 from ..sources import tables
@@ -295,6 +295,14 @@ def related_incidents(spark: SparkSession, tables_dir: str, threshold: float = 2
     return incidents.related_incidents(_access(spark, tables_dir), _system(spark, tables_dir), threshold)
 
 
+def silent_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return incidents.silent_hosts(_system(spark, tables_dir))
+
+
+def collect_stack_traces(spark: SparkSession, tables_dir: str, syslog_year: int = FLEET_SYSLOG_YEAR) -> DataFrame:
+    return traces.collect_stack_traces(_lines(spark, tables_dir), syslog_year)
+
+
 # --- audience ----------------------------------------------------------------------
 
 def active_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -303,3 +311,7 @@ def active_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def request_funnel(spark: SparkSession, tables_dir: str, pages: tuple[str, ...] = audience.SHOP_PAGES) -> DataFrame:
     return audience.request_funnel(_access(spark, tables_dir), pages)
+
+
+def forecast_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.forecast_traffic(_access(spark, tables_dir))

@@ -27,3 +27,9 @@ class Folder:
 
     def delete(self) -> None:
         self._system.delete(self._path, True)
+
+    def move(self, name: str, target: Folder, new_name: str | None = None) -> None:
+        """Move a file or folder from here into another folder of the same storage, in one step."""
+        self._system.mkdirs(target._path)
+        if not self._system.rename(self._path_class(self._path, name), self._path_class(target._path, new_name or name)):
+            raise OSError(f"could not move {name!r} from {self._path} to {target._path}")

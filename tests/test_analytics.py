@@ -8,9 +8,10 @@ import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from logloom import schemas
-from logloom.operators import anomalies, filters, investigation, summaries, timeseries
+from logloom.operators import anomalies, filters, forecast, incidents, investigation, summaries, timeseries
 from logloom.sources import tables
 
 from .helpers import assert_same, norm, rows_of
@@ -194,3 +195,43 @@ def test_search_folds_both_small_sigmas(spark):
     system = spark.createDataFrame(rows, schemas.SYSTEM_LOGS)
     found = investigation.search_logs(spark.createDataFrame([], schemas.ACCESS_LOGS), system, ("ΟΔΟΣ",))
     assert sorted(r.id for r in found.collect()) == [0, 1, 2]
+
+
+def _requests(spark, counts, start=dt.datetime(2026, 3, 2, 5)):
+    """Access rows with the given number of requests in each hour."""
+    hours = spark.createDataFrame(list(enumerate(counts)), "hour int, n int").select("hour", F.explode(F.expr("array_repeat(0, n)")))
+    return hours.select((F.lit(start) + F.make_dt_interval(hours="hour")).alias("timestamp"))
+
+
+def test_forecast_beats_last_week(spark, tables_dir):
+    access = tables.access_logs(spark, tables_dir)
+    counts = [r["count"] for r in timeseries.traffic_over_time(access).orderBy("timestamp").collect()]
+    rows = forecast.forecast_traffic(access).orderBy("timestamp").collect()
+    assert [r.requests for r in rows] == counts[-168:] + [None] * 168
+    assert all(b.timestamp - a.timestamp == dt.timedelta(hours=1) for a, b in zip(rows, rows[1:]))
+    assert all(r.expected >= 0 for r in rows)
+    off = sum(abs(r.expected - r.requests) for r in rows[:168])
+    assert off < 0.9 * sum(abs(a - b) for a, b in zip(counts[-168:], counts[-336:-168]))
+
+
+def test_forecast_follows_growth_and_forgets_spikes(spark):
+    flat = [20 * 2 ** week for week in range(4) for _ in range(168)]
+    spiked = [n + 5000 * (k == 400) for k, n in enumerate(flat)]
+    rows = forecast.forecast_traffic(_requests(spark, spiked)).orderBy("timestamp").collect()
+    assert [r.expected for r in rows[2:166]] == [80] * 164 and [r.expected for r in rows[170:334]] == [160] * 164
+
+
+def test_forecast_needs_two_weeks(spark):
+    assert forecast.forecast_traffic(_requests(spark, [1] * 335)).count() == 0
+    assert forecast.forecast_traffic(_requests(spark, [1] * 336)).count() == 336
+    assert forecast.forecast_traffic(spark.createDataFrame([], schemas.ACCESS_LOGS)).count() == 0
+
+
+def test_silence_must_last_longer_than_its_limit(spark):
+    day, first = dt.timedelta(days=1), dt.datetime(2026, 3, 2, 7)
+    times = {"a": [0 * day, 1 * day], "B": [0 * day, 1.00001 * day], "b": [3.5 * day], None: [5 * day]}
+    rows = [(1, first + t, "info", "app", "", host, None) for host, seen in times.items() for t in seen]
+    found = incidents.silent_hosts(spark.createDataFrame(rows, schemas.SYSTEM_LOGS)).collect()
+    assert sorted((r.host, (r.last_seen - first) / day, r.back is None, r.seconds) for r in found) == [
+        ("a", 1, True, 4 * 86400), ("b", 0, False, 86400), ("b", pytest.approx(1.00001), False, 215999), ("b", 3.5, True, 129600),
+    ]

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logloom import schemas
-from logloom.operators import parsing
+from logloom.operators import parsing, traces
 from logloom.sources import lines as line_sources
 from logloom.sources import tables
 
@@ -192,3 +192,46 @@ def test_text_file_source_numbers_lines(spark, scratch):
         fh.write(b"first\nsecond\r\nthird\rfourth\xff\xfe bad bytes\n\nlast\n")
     got = sorted((r["line_no"], r["value"]) for r in line_sources.read_text_logs(spark, path).collect())
     assert got == [(1, "first"), (2, "second"), (3, "third"), (4, "fourth bad bytes"), (5, ""), (6, "last")]
+
+
+def _traces_by_hand(spark, lines):
+    first = {}
+    for r in sorted(lines.collect(), key=lambda r: r.received_at):
+        first.setdefault((r.file, r.line_no), r.value)
+    rows = spark.createDataFrame([(*k, v) for k, v in first.items()], "file string, line_no long, value string")
+    parsed = {(r.file, r.line_no): r for r in parsing.parse_logs(rows, YEAR).collect()}
+    found, above = {}, {}
+    for (file, line_no), value in sorted(first.items()):
+        if not value.strip():
+            continue
+        if (file, line_no) not in parsed and (value[0].isspace() or value.startswith("Caused by:")):
+            if above.get(file) and above[file].kind == "system":
+                found.setdefault((file, above[file].line_no), []).append(value)
+        else:
+            above[file] = parsed.get((file, line_no))
+    return Counter(
+        (file, line_no, *(norm(parsed[file, line_no][c]) for c in ("timestamp", "level", "source", "message")), len(trace), "\n".join(trace))
+        for (file, line_no), trace in found.items()
+    )
+
+
+@pytest.mark.parametrize("block_lines", [7, 100_000])
+def test_stack_traces_match_a_plain_scan(spark, tables_dir, block_lines):
+    lines = tables.log_lines(spark, tables_dir)
+    expected = _traces_by_hand(spark, lines)
+    assert_same(rows_of(traces.collect_stack_traces(lines, YEAR, block_lines)), expected)
+    assert expected
+
+
+@pytest.mark.parametrize("block_lines", [1, 2, 5, 100])
+def test_traces_cross_blocks_and_skip_later_deliveries(spark, block_lines):
+    # Made-up lines: a trace after an event, one after a request, and one after a line of no format.
+    event = "2026-03-04 10:11:12,345 - ERROR [main:Store@7] - flush failed"
+    request = '10.0.0.1 - - [04/Mar/2026:10:11:12 +0000] "GET / HTTP/1.1" 200 5'
+    values = ["\tat nowhere", event, "\tat a.B.c", "", "  ", "Caused by: d", "\u3000... 3 more", request, "\tat e", "no format", " at f", event, event, " g"]
+    at = dt.datetime(2026, 3, 4)
+    rows = [("x", 3 * k, v, at) for k, v in enumerate(values)] + [("x", 6, "no format", at + dt.timedelta(1)), ("y", 4, " at h", at)]
+    found = traces.collect_stack_traces(spark.createDataFrame(rows, schemas.LOG_LINES), YEAR, block_lines).collect()
+    assert sorted((r.file, r.line_no, r.trace_lines, r.trace) for r in found) == [
+        ("x", 3, 3, "\tat a.B.c\nCaused by: d\n\u3000... 3 more"), ("x", 36, 1, " g"),
+    ]
