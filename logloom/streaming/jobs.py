@@ -57,12 +57,13 @@ def parse_stream(
     return parsing.parse_logs(lines, syslog_year, system_formats=system_formats)
 
 
-def _trigger(writer, available_now: bool, processing_time: str | None):
+def start_writer(writer, available_now: bool, processing_time: str | None, sink: str | None = None) -> StreamingQuery:
+    """Start a stream that stops once all is read, that runs at intervals, or that never waits."""
     if available_now:
-        return writer.trigger(availableNow=True)
-    if processing_time:
-        return writer.trigger(processingTime=processing_time)
-    return writer
+        writer = writer.trigger(availableNow=True)
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.start(sink)
 
 
 def start_stream_logs(
@@ -85,7 +86,7 @@ def start_stream_logs(
     configure(spark)
     parsed = parse_stream(read_line_stream(spark, source, max_files_per_trigger, text), since, syslog_year)
     writer = parsed.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
-    return _trigger(writer, available_now, processing_time).start(sink)
+    return start_writer(writer, available_now, processing_time, sink)
 
 
 def stream_identity(spark: SparkSession, checkpoint: str) -> str:
@@ -121,7 +122,7 @@ def start_stream_ingest(
         store_lines(spark, batch, access_location, system_location, syslog_year, load_id)
 
     writer = lines.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, processing_time).start()
+    return start_writer(writer, available_now, processing_time)
 
 
 def hourly_access_counts(parsed: DataFrame) -> DataFrame:
@@ -161,7 +162,7 @@ def start_stream_traffic(
         batch.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(sink)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, processing_time).start()
+    return start_writer(writer, available_now, processing_time)
 
 
 def start_stream_error_alarms(
@@ -189,7 +190,7 @@ def start_stream_error_alarms(
 
     counts = hourly_errors(parsed.filter(F.col("kind") == parsing.ACCESS))
     writer = counts.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, processing_time).start()
+    return start_writer(writer, available_now, processing_time)
 
 
 def read_error_alarms(spark: SparkSession, sink: str) -> DataFrame:
@@ -216,6 +217,7 @@ def read_traffic_sink(spark: SparkSession, sink: str) -> DataFrame:
 __all__ = [
     "read_line_stream",
     "parse_stream",
+    "start_writer",
     "start_stream_logs",
     "start_stream_ingest",
     "hourly_access_counts",
