@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from logloom.session import new_work_dir
 
-SAMPLE = 8_000
+#: Fewest sampled vectors for each part, so that its border can be learned.
+LEARNED_FROM = 16
 GRAPH_NEIGHBOURS = 10
 #: Share of true neighbours in the parts searched, measured on the sample.
 TARGET_RECALL = 0.94
@@ -34,7 +35,7 @@ def usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, sample_size: int = 8_000) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score``: each query's k nearest other rows.
 
     ``vectors`` has ``vec_id`` and ``embedding``; ``is_query`` chooses its queries. The
@@ -43,6 +44,11 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
     without ``vec_id`` take no part. Ids should be unique: queries that share one get a
     ranking in common, and no row is a neighbour of its own id. Small tables have a single
     part, which makes the search exact; tables without usable vectors give no rows.
+
+    ``sample_size`` bounds the sample that the parts are learned from, on the driver, and
+    with it their number, a sixteenth of it. Every vector is filed and searched all the
+    same. Beyond 60 million vectors, parts only get larger unless the sample grows as the
+    root of their number does.
     """
     spark = vectors.sparkSession
     known = vectors.where(F.col("vec_id").isNotNull() & usable(F.col("embedding"))).select(
@@ -52,8 +58,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
     length, total = sizes[0] if sizes else (0, 0)
     known = known.where(F.size("embedding") == length)
     place = F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) / 1_000_000
-    sample = known.where(place < SAMPLE / max(total, 1)).select("embedding").toArrow().column("embedding")
-    router = learn_parts(sample.combine_chunks().flatten().to_numpy().reshape(-1, max(length, 1)), count_parts(total), k)
+    sample = known.where(place < sample_size / max(total, 1)).select("embedding").toArrow().column("embedding")
+    router = learn_parts(sample.combine_chunks().flatten().to_numpy().reshape(-1, max(length, 1)), count_parts(total, sample_size), k)
 
     def file_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -114,9 +120,9 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy().reshape(len(column), -1) if len(column) else np.zeros((0, 1))
 
 
-def count_parts(total: int) -> int:
-    """Parts for a table of this size: their number grows as the root of the rows."""
-    return max(1, min(512, int(np.sqrt(total) / 16)))
+def count_parts(total: int, sample_size: int) -> int:
+    """Parts for a table of this size: their number grows as the root of the rows, as far as they can be learned."""
+    return max(1, min(sample_size // LEARNED_FROM, int(np.sqrt(total) / 16)))
 
 
 @dataclass

@@ -2,8 +2,8 @@
 
 Windows are filled online. Each document goes into the fill level that keeps the
 sum of squares of the counts of partly filled windows smallest, which leaves few
-windows open; documents are cut only where they exceed a window and, at the end
-of a task, to fill the gaps that are left.
+windows open; documents are cut only where they exceed a window and to fill the
+gaps that are left at the end of a task or when too many windows are open.
 """
 
 from __future__ import annotations
@@ -29,10 +29,11 @@ SCHEMA = pa.schema(
         ("offset", pa.int64()),
     ]
 )
-MAX_OPEN = 2048
 
 
-def pack_documents(docs: DataFrame, window: int = 1024, end_id: int = 0, tokenizer: str | None = None) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, window: int = 1024, end_id: int = 0, tokenizer: str | None = None, max_open: int = 2048
+) -> DataFrame:
     """One row per piece of a document, placed in a window.
 
     A document's tokens are its text's ids and ``end_id``; an empty or null text
@@ -42,11 +43,15 @@ def pack_documents(docs: DataFrame, window: int = 1024, end_id: int = 0, tokeniz
     lengths are powers of two. Each task packs the documents it reads: nothing is
     shuffled, and a repeated task gives the same windows. Repeated rows are packed
     as often as they occur; an empty table gives no rows.
+
+    ``max_open`` bounds a task's memory: beyond that many partly filled windows, which
+    texts of a little over half a window leave, the emptier half is cut up to fill the
+    other. No token is lost, and a larger value means fewer cuts.
     """
     shared = share_tokenizer(docs.sparkSession, tokenizer)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer = WindowPacker(window, TaskContext.get().partitionId() << 32)
+        packer = WindowPacker(window, TaskContext.get().partitionId() << 32, max_open)
         for batch in batches:
             doc_ids = batch.column("doc_id").to_pylist()
             for rows, ids, bounds in encode(batch.column("text"), shared.value):
@@ -62,8 +67,9 @@ def pack_documents(docs: DataFrame, window: int = 1024, end_id: int = 0, tokeniz
 class WindowPacker:
     """Open windows of one task, by fill level."""
 
-    def __init__(self, size: int, first_id: int):
+    def __init__(self, size: int, first_id: int, max_open: int = 2048):
         self.size = size
+        self.max_open = max_open
         self.next_id = first_id
         self.counts = np.zeros(size + 1, np.int64)  # open windows at each level
         self.levels: list[list[list[tuple]]] = [[] for _ in range(size)]
@@ -89,8 +95,8 @@ class WindowPacker:
             return
         self.levels[level + length].append(pieces)
         self.counts[level + length] += 1
-        if self.counts.sum() > MAX_OPEN:
-            self._fill_gaps(keep=MAX_OPEN // 2)
+        if self.counts.sum() > self.max_open:
+            self._fill_gaps(keep=self.max_open // 2)
 
     def _best_level(self, length: int) -> int:
         """The level, 0 for a new window, from which adding this length grows the sum of squares least."""

@@ -46,7 +46,6 @@ ENDPOINT = re.compile(
     re.IGNORECASE | re.ASCII,
 )
 SCOPE_END = re.compile(r"\n[ \t\r]*\n")
-REACH = 400
 #: How a line of settings starts: a key, or a comment, section or bracket between keys.
 SETTING = re.compile(r"""[ \t]*(?:[#;\[\]{}]|//|(?:-[ \t]+|export[ \t]+)?["']?[\w.-]+["']?[ \t]*[:=])""")
 MOST_SETTING_WORDS = 8
@@ -56,33 +55,35 @@ SPANS = "array<struct<kind:string,start:long,end:long>>"
 Span = tuple[str, int, int]
 
 
-def scan_secrets(docs: DataFrame) -> DataFrame:
+def scan_secrets(docs: DataFrame, reach: int | None = 400) -> DataFrame:
     """``doc_id`` and ``spans``: kind, start and end (exclusive) in characters, by start.
 
-    Kinds are ``assign``, ``access``, ``hex`` and, for weak values with their other
-    parts nearby, ``linked``. Null and empty texts have no spans; repeated rows give
+    Kinds are ``assign``, ``access``, ``hex`` and, for weak values with another part in
+    their paragraph, ``linked``. At most ``reach`` characters of prose may lie between the
+    two, and any number of settings; without ``reach``, the paragraph is the only bound. Null and empty texts have no spans; repeated rows give
     equal rows. Each text is scanned where it is read: nothing is shuffled.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
         for batch in batches:
-            spans = [[dict(zip(("kind", "start", "end"), s)) for s in find_secrets(t.as_py())] for t in batch.column("text")]
+            spans = [[dict(zip(("kind", "start", "end"), s)) for s in find_secrets(t.as_py(), reach)] for t in batch.column("text")]
             yield pa.record_batch([batch.column("doc_id"), pa.array(spans, kind)], ["doc_id", "spans"])
 
     return texts(docs).mapInArrow(scan, f"doc_id long, spans {SPANS}")
 
 
-def mask_secrets(docs: DataFrame, mask: str = "[SECRET]") -> DataFrame:
+def mask_secrets(docs: DataFrame, mask: str = "[SECRET]", reach: int | None = 400) -> DataFrame:
     """The same rows and columns, with every secret in ``text`` replaced by ``mask``.
 
-    Spans that touch or overlap become one mask. Null texts stay null.
+    Spans that touch or overlap become one mask. Null texts stay null. ``reach`` is that
+    of :func:`scan_secrets`.
     """
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             place = batch.schema.get_field_index("text")
-            masked = pa.array([_masked(t.as_py(), mask) for t in batch.column(place)], pa.string())
+            masked = pa.array([_masked(t.as_py(), mask, reach) for t in batch.column(place)], pa.string())
             yield batch.set_column(place, batch.schema.field(place), masked)
 
     return docs.mapInArrow(replace, docs.schema)
@@ -94,18 +95,18 @@ def span_list(spans: Column, *kinds: str) -> Column:
     return F.array_join(F.transform(chosen, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def find_secrets(text: str) -> list[Span]:
+def find_secrets(text: str, reach: int | None = 400) -> list[Span]:
     found = [
         (kind, m.start(), m.end())
         for kind, (pattern, group, least) in STRONG.items()
         for m in pattern.finditer(text)
         if m.end(group) - m.start(group) >= least
     ]
-    found += _linked(text, found)
+    found += _linked(text, found, reach)
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-def _linked(text: str, strong: list[Span]) -> list[Span]:
+def _linked(text: str, strong: list[Span], reach: int | None) -> list[Span]:
     """Weak values with an identifier or endpoint within reach in their paragraph."""
     weak = [m.span() for m in WEAK_SECRET.finditer(text)]
     alone = [[(start, end) for k, start, end in strong if k == kind] for kind in STRONG]
@@ -118,8 +119,8 @@ def _linked(text: str, strong: list[Span]) -> list[Span]:
         alone[list(STRONG).index("access")],
     ]
     scope_ends = [m.start() for m in SCOPE_END.finditer(text)]
-    places = _places(text)
-    return [("linked", *span) for span in weak if any(_has_neighbour(span, parts, scope_ends, places) for parts in others)]
+    places, most = _places(text), len(text) if reach is None else reach
+    return [("linked", *span) for span in weak if any(_has_neighbour(span, parts, scope_ends, places, most) for parts in others)]
 
 
 def _places(text: str) -> tuple[list[int], list[int]]:
@@ -149,7 +150,9 @@ def _overlaps(span: tuple[int, int], parts: list[tuple[int, int]]) -> bool:
     return before >= 0 and parts[before][1] > span[0]
 
 
-def _has_neighbour(span: tuple[int, int], parts: list[tuple[int, int]], scope_ends: list[int], places: tuple[list[int], list[int]]) -> bool:
+def _has_neighbour(
+    span: tuple[int, int], parts: list[tuple[int, int]], scope_ends: list[int], places: tuple[list[int], list[int]], reach: int
+) -> bool:
     """Whether one of the parts, which don't overlap, lies near the span in its scope.
 
     Only the parts next to the span on either side need a look.
@@ -158,16 +161,16 @@ def _has_neighbour(span: tuple[int, int], parts: list[tuple[int, int]], scope_en
     scope = bisect_right(scope_ends, start)
     after = bisect_left(parts, (start, start))
     return any(
-        _distance(end, part_start, places) <= REACH and _distance(part_end, start, places) <= REACH and bisect_right(scope_ends, part_start) == scope
+        _distance(end, part_start, places) <= reach and _distance(part_end, start, places) <= reach and bisect_right(scope_ends, part_start) == scope
         for part_start, part_end in parts[max(0, after - 1) : after + 1]
     )
 
 
-def _masked(text: str | None, mask: str) -> str | None:
+def _masked(text: str | None, mask: str, reach: int | None) -> str | None:
     if not text:
         return text
     kept, done, open_mask = [], 0, False
-    for _, start, end in find_secrets(text):
+    for _, start, end in find_secrets(text, reach):
         if not open_mask or start > done:
             kept += [text[done:start], mask]
             open_mask = True

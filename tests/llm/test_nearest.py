@@ -51,6 +51,25 @@ def test_recall_with_many_parts_and_blocks(spark, monkeypatch):
     assert all(len(f) == 20 for f in found.values())
 
 
+def test_clustered_vectors_need_few_parts():
+    """The search is learned from some vectors and measured on others."""
+    rng = np.random.default_rng(4)
+    centres = rng.normal(size=(200, 32))
+    vectors = centres[rng.integers(200, size=12_000)] + 0.3 * rng.normal(size=(12_000, 32))
+    router = nearest.learn_parts(vectors[:4000], 40, 20)
+    assert router.searched <= 10
+    home = router.ranked_parts(vectors)[:, 0]
+    asked = np.arange(4000, 12_000, 40)
+    near = nearest._true_neighbours(vectors[asked], vectors, 21)[:, 1:]
+    searched = router.ranked_parts(vectors[asked])[:, : router.searched]
+    assert (home[near][:, :, None] == searched[:, None]).any(axis=2).mean() > 0.9
+
+
+def test_more_parts_need_a_larger_sample():
+    assert [nearest.count_parts(n, 8000) for n in (0, 100_000, 10**12)] == [1, 19, 500]
+    assert nearest.count_parts(10**12, 160_000) == 10_000
+
+
 def test_parts_are_balanced():
     x = np.random.default_rng(3).normal(size=(1000, 8))
     sizes = np.bincount(balanced_parts(x, nearest._true_neighbours(x, x, 6)[:, 1:], 7))

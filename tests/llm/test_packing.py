@@ -50,5 +50,25 @@ def test_the_level_with_most_waiting_windows_is_filled_first():
     assert packer.counts[7] == 2 and packer.counts[6] == 1
 
 
+def test_documents_stay_whole_while_windows_may_stay_open():
+    """Texts of 60 tokens never share a window of 100, so each one keeps a window open."""
+
+    def pieces(max_open):
+        packer = WindowPacker(100, 0, max_open)
+        for doc_id in range(300):
+            packer.add(doc_id, np.full(60, doc_id, np.uint32))
+        early = len(packer.finished)
+        packer.close()
+        found = {}
+        for doc_id, start, length, ids, *_ in packer.finished:
+            found.setdefault(doc_id, {})[start] = ids
+        assert {d: b"".join(parts[s] for s in sorted(parts)) for d, parts in found.items()} == {
+            d: np.full(60, d, "<u4").tobytes() for d in range(300)
+        }
+        return early
+
+    assert pieces(300) == 0 and pieces(50) > 0
+
+
 def test_no_documents(make_docs):
     assert pack_documents(make_docs([])).count() == 0
