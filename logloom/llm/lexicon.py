@@ -28,6 +28,8 @@ from logloom.session import new_work_dir
 from logloom.storage import Folder
 
 LEXICON_WORDS = 1 << 16
+#: Words outside the lexicon are rare, so that keeping more of them costs memory and saves little.
+RARE_WORDS = 100_000
 
 Ids = tuple[int, ...]
 
@@ -72,7 +74,7 @@ def encode_documents(docs: DataFrame, lexicon_words: int = LEXICON_WORDS, tokeni
     name = ship(spark, compile_lexicon(entries))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicon, merged = open_lexicon(SparkFiles.get(name)), library_ids(shared.value)
+        lexicon, merged = open_lexicon(SparkFiles.get(name)), library_ids(shared.value, RARE_WORDS)
         specials = special_strings(load_tokenizer(shared.value))
         for batch in batches:
             for pieces in cut(batch.column("text"), specials):

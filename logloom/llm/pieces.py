@@ -139,14 +139,15 @@ def _cut_odd(rows: np.ndarray, texts: pa.Array, specials: tuple[str, ...]) -> Pi
 class PieceCache(dict):
     """Results by piece, computed on first use; emptied when it holds too many."""
 
-    def __init__(self, compute: Callable[[str], bytes]):
+    def __init__(self, compute: Callable[[str], bytes], most: int = CACHED_PIECES):
         super().__init__()
         self.compute = compute
+        self.most = most
 
     def __missing__(self, piece: str) -> bytes:
         value = self.compute(piece)
         if len(piece) <= LONGEST_CACHED:
-            if len(self) >= CACHED_PIECES:
+            if len(self) >= self.most:
                 self.clear()
             self[piece] = value
         return value
@@ -168,7 +169,8 @@ def spread(pieces: Pieces, values: list[bytes], kind: str) -> tuple[np.ndarray,
 
 
 @lru_cache(maxsize=2)
-def library_ids(tokenizer_text: str) -> PieceCache:
+def library_ids(tokenizer_text: str, most: int = CACHED_PIECES) -> PieceCache:
+    """The ids of any piece, of which up to ``most`` are kept (some 400 bytes each)."""
     tokenizer = load_tokenizer(tokenizer_text)
     merged = tokenizer.model.tokenize
 
@@ -183,7 +185,7 @@ def library_ids(tokenizer_text: str) -> PieceCache:
             found = tokenizer.encode(piece, add_special_tokens=False).ids
         return array("I", found).tobytes()
 
-    return PieceCache(ids)
+    return PieceCache(ids, most)
 
 
 def encode(texts: pa.Array, tokenizer_text: str) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
