@@ -15,6 +15,7 @@ import os
 import uuid
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,14 +23,16 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logloom.llm.pieces import byte_letters, cut, library_ids, load_tokenizer, share_tokenizer, special_strings, spread
+from logloom.llm.pieces import by_size, byte_letters, cut, library_ids, load_tokenizer, share_tokenizer, special_strings, spread
 from logloom.llm.tables import texts
 from logloom.session import new_work_dir
 from logloom.storage import Folder
 
 LEXICON_WORDS = 1 << 16
 #: Words outside the lexicon are rare, so that keeping more of them costs memory and saves little.
-RARE_WORDS = 100_000
+RARE_WORDS = 20_000
+#: Encoding and decoding run side by side in every task, so each works on small parts of what it gets.
+PART_BYTES = 1 << 20
 
 Ids = tuple[int, ...]
 
@@ -69,17 +72,20 @@ def encode_documents(docs: DataFrame, lexicon_words: int = LEXICON_WORDS, tokeni
     """
     spark = docs.sparkSession
     shared = share_tokenizer(spark, tokenizer)
-    known = library_ids(shared.value)
-    entries = ((w, tuple(np.frombuffer(known[w], "<u4").tolist())) for w in frequent_words(docs, lexicon_words, tokenizer))
+    words = frequent_words(docs, lexicon_words, tokenizer)
+    found = library_ids(shared.value).find(words)
+    entries = ((word, tuple(np.frombuffer(ids, "<u4").tolist())) for word, ids in zip(words, found))
     name = ship(spark, compile_lexicon(entries))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon, merged = open_lexicon(SparkFiles.get(name)), library_ids(shared.value, RARE_WORDS)
         specials = special_strings(load_tokenizer(shared.value))
         for batch in batches:
-            for pieces in cut(batch.column("text"), specials):
-                found = lexicon.find(pieces.distinct)
-                values = [merged[word] if ids is None else ids for word, ids in zip(pieces.distinct, found)]
+            for pieces in cut(batch.column("text"), specials, PART_BYTES):
+                values = lexicon.find(pieces.distinct)
+                unknown = [k for k, ids in enumerate(values) if ids is None]
+                for k, ids in zip(unknown, merged.find([pieces.distinct[k] for k in unknown])):
+                    values[k] = ids
                 ids, bounds = spread(pieces, values, "<u4")
                 column = pa.array([ids[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())
                 yield pa.record_batch([batch.column("doc_id").take(pa.array(pieces.rows)), column], ["doc_id", "ids"])
@@ -89,17 +95,24 @@ def encode_documents(docs: DataFrame, lexicon_words: int = LEXICON_WORDS, tokeni
 
 def decode_documents(encoded: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """The rows of :func:`encode_documents` with their ``text``; bytes that are no UTF-8 become U+FFFD."""
-    shared = share_tokenizer(encoded.sparkSession, tokenizer)
+    spark = encoded.sparkSession
+    shared = spark.sparkContext.broadcast(token_bytes(share_tokenizer(spark, tokenizer).value))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = token_bytes(shared.value)
-        for batch in batches:
-            decoded = [b"".join([words[i] for i in np.frombuffer(ids.as_py(), "<u4").tolist()]).decode("utf-8", "replace") for ids in batch.column("ids")]
-            yield pa.record_batch([*batch.columns, pa.array(decoded, pa.string())], [*batch.schema.names, "text"])
+        words = shared.value
+        for part in chain.from_iterable(map(small_parts, batches)):
+            decoded = [b"".join([words[i] for i in np.frombuffer(ids.as_py(), "<u4").tolist()]).decode("utf-8", "replace") for ids in part.column("ids")]
+            yield pa.record_batch([*part.columns, pa.array(decoded, pa.string())], [*part.schema.names, "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids binary, text string")
 
 
+def small_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch, in order, about :data:`PART_BYTES` of ids at a time."""
+    for rows in by_size(batch.column("ids"), PART_BYTES):
+        yield batch.slice(rows[0], len(rows))
+
+
 @lru_cache(maxsize=2)
 def token_bytes(tokenizer_text: str) -> dict[int, bytes]:
     """The bytes that each id stands for."""

@@ -33,6 +33,11 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 SLICE_BYTES = 4 << 20
 CACHED_PIECES = 500_000
 LONGEST_CACHED = 64
+JOINED_CHARS = 20_000
+
+#: Bytes that UTF-8 never uses mark the ends of words and of pieces.
+INNER, END = 0xFE, 0xFF
+_END = "\udcff"  # encoded as that byte
 
 _CUT = re.compile(r" (?<=\S )(?=\S)")
 _BLANK = r"[\x09-\x0d\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
@@ -89,13 +94,16 @@ class Pieces(NamedTuple):
     starts: np.ndarray  # each text's first piece, then the number of pieces
 
 
-def cut(texts: pa.Array, specials: tuple[str, ...]) -> Iterator[Pieces]:
+def by_size(values: pa.Array, most: int) -> list[np.ndarray]:
+    """Positions of non-null strings or bytes, in groups of neighbours with about ``most`` bytes each."""
+    sizes = pc.binary_length(values).to_numpy(zero_copy_only=False).astype(np.int64)
+    groups = (np.cumsum(sizes) - sizes) // most
+    return np.split(np.arange(len(values)), np.flatnonzero(np.diff(groups)) + 1) if len(values) else []
+
+
+def cut(texts: pa.Array, specials: tuple[str, ...], slice_bytes: int = SLICE_BYTES) -> Iterator[Pieces]:
     """Cut non-null texts, a few megabytes at a time; every text has one piece at least."""
-    sizes = pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)
-    groups = (np.cumsum(sizes) - sizes) // SLICE_BYTES
-    for rows in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(groups)) + 1):
-        if not len(rows):
-            continue
+    for rows in by_size(texts, slice_bytes):
         part = texts.slice(rows[0], len(rows))
         odd = pc.match_substring_regex(part, _BESIDE_BLANK)
         for special in specials:
@@ -168,28 +176,102 @@ def spread(pieces: Pieces, values: list[bytes], kind: str) -> tuple[np.ndarray,
     return flat, np.concatenate([[0], ends])[pieces.starts]
 
 
-@lru_cache(maxsize=2)
-def library_ids(tokenizer_text: str, most: int = CACHED_PIECES) -> PieceCache:
-    """The ids of any piece, of which up to ``most`` are kept (some 400 bytes each)."""
-    tokenizer = load_tokenizer(tokenizer_text)
-    merged = tokenizer.model.tokenize
+class LibraryIds(dict):
+    """The tokenizer's ids of any pieces, of which up to ``most`` are kept (some 250 bytes each).
 
-    def ids(piece: str) -> bytes:
-        # A lone word, or one with marks behind it, needs no splitting by the library.
-        word = piece.rstrip(string.punctuation)
-        if word[:1] == " " and word[1:].isalpha():
-            found = [t.id for t in merged(letters_of(word))]
-            if len(word) < len(piece):
-                found += [t.id for t in merged(piece[len(word) :])]
-        else:
-            found = tokenizer.encode(piece, add_special_tokens=False).ids
-        return array("I", found).tobytes()
+    Unknown pieces are joined, some thousand at a time, and merged by the library in one call.
+    Between their words stand bytes that no text holds, so nothing merges across them.
+    """
 
-    return PieceCache(ids, most)
+    def __init__(self, tokenizer: Tokenizer, most: int):
+        super().__init__()
+        self.most = most
+        self.tokenizer = tokenizer
+        self.merger = Tokenizer(tokenizer.model)  # merges what it gets as one word
+        self.inner, self.end = (self.merger.token_to_id(byte_letters().get(b, chr(b))) for b in (INNER, END))
+
+    def find(self, pieces: list[str]) -> list[bytes]:
+        """Each piece's ids as little-endian unsigned 32-bit integers."""
+        values = list(map(self.get, pieces))
+        unknown = [k for k, value in enumerate(values) if value is None]
+        groups = np.cumsum([len(pieces[k]) for k in unknown], dtype=np.int64) // JOINED_CHARS
+        bounds = [0, *(np.flatnonzero(np.diff(groups)) + 1).tolist(), len(unknown)]
+        for a, b in zip(bounds[:-1], bounds[1:]):
+            part = unknown[a:b]
+            names = [pieces[k] for k in part]
+            if len(self) + len(names) > self.most:
+                self.clear()
+            for k, name, value in zip(part, names, self._merge(names)):
+                values[k] = value
+                if len(name) <= LONGEST_CACHED:
+                    self[name] = value
+        return values
+
+    def _merge(self, pieces: list[str]) -> list[bytes]:
+        data, unclear = _joined(pieces)
+        letters = _letter_codes()[data].tobytes().decode("utf-16-le")
+        ids = np.array(self.merger.encode_batch_fast([letters], add_special_tokens=False)[0].ids, "<u4")
+        ids = ids[ids != self.inner]
+        ends, found = (4 * np.flatnonzero(ids == self.end)).tolist(), ids.tobytes()
+        values = [found[a + 4 : b] for a, b in zip(ends[:-1], ends[1:])]
+        for k in unclear:
+            values[k] = array("I", self.tokenizer.encode(pieces[k], add_special_tokens=False).ids).tobytes()
+        return values
+
+
+def _joined(pieces: list[str]) -> tuple[np.ndarray, list[int]]:
+    """The bytes of all pieces with marks around each and between its words.
+
+    Also returns the pieces whose words only the tokenizer can tell. Letters, digits, marks
+    behind them and single line breaks are clear.
+    """
+    text = _END.join(["", *pieces, ""])
+    if strange := [c for c in set(text) if c > "\x7f" and c != _END and not c.isalpha()]:
+        text = re.sub(f"[{re.escape(''.join(strange))}]", "\0", text)
+    data = np.frombuffer(text.encode("utf-8", "surrogateescape"), np.uint8)
+    kinds = _KINDS[data]
+    steps = _STEPS[kinds[:-1], kinds[1:]]
+    unclear = np.searchsorted(np.flatnonzero(data == END), np.flatnonzero(steps == 2), "right") - 1
+    return np.insert(data, np.flatnonzero(steps == 1) + 1, INNER), np.unique(unclear).tolist()
+
+
+def _kinds_and_steps() -> tuple[np.ndarray, np.ndarray]:
+    """The kind of each byte, and what lies between two kinds: 0 nothing, 1 a new word, 2 unclear."""
+    end, space, line, letter, digit, mark, other = range(7)
+    kinds = np.full(256, other, np.uint8)
+    for kind, members in ((space, b" "), (line, b"\n"), (letter, string.ascii_letters.encode()), (digit, string.digits.encode()), (mark, string.punctuation.encode())):
+        kinds[list(members)] = kind
+    kinds[128:] = letter
+    kinds[END] = end
+    steps = np.full((7, 7), 2, np.uint8)
+    for before, joined, cut_off in (
+        (end, (end, space, letter, digit, mark), ()),
+        (space, (letter, digit, mark), ()),
+        (line, (), (space, letter, digit, mark)),
+        (letter, (end, letter), (digit, mark, line)),
+        (digit, (end, digit), (letter, mark, line)),
+        (mark, (end, mark), (line,)),
+    ):
+        steps[before, joined], steps[before, cut_off] = 0, 1
+    return kinds, steps
+
+
+_KINDS, _STEPS = _kinds_and_steps()
+
+
+@lru_cache(maxsize=1)
+def _letter_codes() -> np.ndarray:
+    """For each byte, the character that stands for it in a byte-level vocabulary."""
+    return np.array([ord(byte_letters().get(b, chr(b))) for b in range(256)], "<u2")
+
+
+@lru_cache(maxsize=2)
+def library_ids(tokenizer_text: str, most: int = CACHED_PIECES) -> LibraryIds:
+    return LibraryIds(load_tokenizer(tokenizer_text), most)
 
 
 def encode(texts: pa.Array, tokenizer_text: str) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """The tokenizer's ids for whole texts: rows of the batch, ids of all of them, bounds."""
     known = library_ids(tokenizer_text)
     for pieces in cut(texts, special_strings(load_tokenizer(tokenizer_text))):
-        yield pieces.rows, *spread(pieces, [known[p] for p in pieces.distinct], "<u4")
+        yield pieces.rows, *spread(pieces, known.find(pieces.distinct), "<u4")

@@ -1,10 +1,11 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from logloom.llm.lexicon import Lexicon, compile_lexicon, decode_documents, encode_documents, frequent_words
+from logloom.llm.lexicon import PART_BYTES, Lexicon, compile_lexicon, decode_documents, encode_documents, frequent_words, small_parts
 from logloom.llm.pieces import load_tokenizer, share_tokenizer
 
 
@@ -50,3 +51,12 @@ def test_frequent_words_come_from_all_texts(make_docs):
 
 def test_no_documents(make_docs):
     assert encode_documents(make_docs([])).count() == 0
+
+
+def test_large_batches_are_decoded_in_parts():
+    ids = [b"1234" * (k * 997 % 3000) for k in range(2000)]
+    batch = pa.record_batch([pa.array(range(2000)), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+    parts = list(small_parts(batch))
+    assert pa.Table.from_batches(parts).to_pydict() == batch.to_pydict()
+    assert max(sum(map(len, part.column("ids").to_pylist())) for part in parts) < PART_BYTES + max(map(len, ids))
+    assert list(small_parts(batch.slice(0, 0))) == []
